@@ -16,6 +16,15 @@ Layout:
 * ``streaming``  Structured Streaming jobs over the event feeds
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from plantlens.config import ANALYSIS_PERIOD, Period
 
+# Ship the package's functions (pandas UDFs, grouped-map functions) to Python
+# workers by value, so they run even where the package is not installed on
+# the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["ANALYSIS_PERIOD", "Period"]

@@ -3,21 +3,15 @@
 from __future__ import annotations
 
 import re
-import sys
 import unicodedata
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 _EDGE_SPACE = r"^\s+|\s+$"
 
-# Ship this module's functions to Python workers by value, so UDFs work even
-# where the package is not installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
