@@ -89,3 +89,19 @@ def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence
     return (df.join(totals, part, "left")
               .withColumn(out, F.col("_seq_in") + F.col("_seq_before"))
               .drop("_seq_in", "_seq_before"))
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str | Column],
+                       value: Column, out: str) -> DataFrame:
+    """Add ``out`` = the largest ``value`` among rows of the same ``keys`` strictly before this row."""
+    part = [*keys, bucket]
+    w = (Window.partitionBy(*part).orderBy(*_cols(order))
+         .rowsBetween(Window.unboundedPreceding, -1))
+    df = df.withColumn("_seq_in", F.max(value).over(w))
+    tops = df.groupBy(*part).agg(F.max(value).alias("_seq_top"))
+    wb = (Window.partitionBy(*keys).orderBy(bucket)
+          .rowsBetween(Window.unboundedPreceding, -1))
+    tops = tops.select(*part, F.max("_seq_top").over(wb).alias("_seq_before"))
+    return (df.join(tops, part, "left")
+              .withColumn(out, F.greatest(F.col("_seq_in"), F.col("_seq_before")))
+              .drop("_seq_in", "_seq_before"))

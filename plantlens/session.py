@@ -10,11 +10,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def local_session(app: str = "plantlens", cores: int = 8, shuffle_partitions: int | None = None,
-                  memory: str = "8g") -> SparkSession:
-    """A local session for development and tests: UTC, adaptive execution, no web UI."""
+                  memory: str = "8g", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session for development and tests: UTC, adaptive execution, no web UI.
+
+    ``checkpoint_dir`` stands in for the cluster's shared checkpoint folder.
+    """
     parts = str(shuffle_partitions or cores)
-    spark = (SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_SETTING, checkpoint_dir)
+    spark = (builder.master(f"local[{cores}]").appName(app)
              .config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false")
              .config("spark.driver.memory", memory)
              .config("spark.sql.session.timeZone", "UTC")
              .config("spark.sql.shuffle.partitions", parts)
@@ -37,17 +44,25 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     the session's table warehouse (``spark.sql.warehouse.dir``), which is the
     cluster's shared table location.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     if root.startswith("file:"):
         root = root[len("file:"):]
     return f"{root.rstrip('/')}/plantlens/{name}"
 
 
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder: ``spark.checkpoint.dir``, or the context's checkpoint folder."""
+    root = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
+    if root:
+        return root
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return current.get() if current.isDefined() else None
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's ``spark.checkpoint.dir``; only when it is unset, set it to ``fallback``."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    """Use the session's checkpoint folder; only when none is set, use ``fallback`` (as tests do)."""
+    root = checkpoint_root(spark)
     if not root:
-        spark.conf.set(CHECKPOINT_SETTING, fallback)
+        spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
-    spark.sparkContext.setCheckpointDir(root)
     return root
