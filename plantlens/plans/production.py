@@ -10,6 +10,7 @@ from plantlens.functions.numeric import ratio
 from plantlens.functions.text import family_label
 from plantlens.functions.time import iso_weekday, month_of, production_day, shift_label, week_start
 from plantlens.plans.common import clean_decl, with_line
+from plantlens.plans.reference_sql import CLEAN_DECL_CTE, in_period, with_ctes
 from plantlens.sources.readers import PlantTables
 
 
@@ -133,3 +134,73 @@ def approx_distinct_products(spark: SparkSession, root: str, period: Period = AN
     d = with_line(clean_decl(t, period).where(F.col("product_id").isNotNull()), t)
     return (d.groupBy("line_code", month_of("ts").alias("month"))
             .agg(F.approx_count_distinct("product_id", rsd).cast("double").alias("products")))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+_FAMILY_SQL = "upper(substr(trim(p.family), 1, 1)) || lower(substr(trim(p.family), 2))"
+
+DECLARATIONS_IN_PERIOD_SQL = with_ctes(CLEAN_DECL_CTE) + f"""
+SELECT decl_id, machine_id, product_id, run_id, ts, total_qty, scrap_qty FROM clean_decl WHERE {in_period('ts')}"""
+
+LATEST_DECLARATIONS_SQL = """
+SELECT decl_id, version, versions_seen, machine_id, ts, total_qty, scrap_qty, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY decl_id ORDER BY version DESC) AS rn_,
+         (count(DISTINCT version) OVER (PARTITION BY decl_id))::BIGINT AS versions_seen
+  FROM declarations) d WHERE rn_ = 1"""
+
+ENRICHED_DECLARATIONS_SQL = with_ctes(CLEAN_DECL_CTE) + f"""
+SELECT d.decl_id, d.machine_id, d.product_id, d.ts, d.total_qty, d.scrap_qty, m.line_code, m.machine_type,
+       m.hourly_cost_cents, {_FAMILY_SQL} AS family, p.unit_cost_cents
+FROM clean_decl d JOIN machines m USING (machine_id) LEFT JOIN products p USING (product_id)"""
+
+DECLARATION_CALENDAR_SQL = with_ctes(CLEAN_DECL_CTE) + """
+SELECT decl_id, ts, shift, prod_day, (prod_day - CAST(isodow(prod_day) - 1 AS INTEGER))::DATE AS week_start,
+       date_trunc('month', prod_day)::DATE AS month
+FROM (SELECT decl_id, ts,
+             CASE WHEN hour(ts) >= 6 AND hour(ts) < 14 THEN 'A' WHEN hour(ts) >= 14 AND hour(ts) < 22 THEN 'B'
+                  ELSE 'C' END AS shift,
+             CASE WHEN hour(ts) < 6 THEN CAST(ts AS DATE) - 1 ELSE CAST(ts AS DATE) END::DATE AS prod_day
+      FROM clean_decl) x"""
+
+PRODUCTION_SUMMARY_DAILY_SQL = with_ctes(CLEAN_DECL_CTE) + f"""
+SELECT m.line_code, CAST(d.ts AS DATE) AS day, sum(total_qty)::BIGINT AS total_qty,
+       sum(scrap_qty)::BIGINT AS scrap_qty, sum(good_qty)::BIGINT AS good_qty,
+       count(DISTINCT d.machine_id)::BIGINT AS machines
+FROM clean_decl d JOIN machines m USING (machine_id) WHERE {in_period('d.ts')} GROUP BY 1, 2"""
+
+OUTPUT_MONTH_OVER_MONTH_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+monthly AS (SELECT machine_id, date_trunc('month', ts)::DATE AS month, sum(good_qty)::BIGINT AS good_qty
+            FROM clean_decl WHERE {in_period('ts')} GROUP BY 1, 2)
+SELECT c.machine_id, c.month, c.good_qty, p.good_qty AS prev_good, c.good_qty - p.good_qty AS change,
+       (c.good_qty - p.good_qty)::DOUBLE / nullif(p.good_qty, 0) AS rel_change
+FROM monthly c LEFT JOIN monthly p ON p.machine_id = c.machine_id AND p.month + INTERVAL 1 MONTH = c.month"""
+
+OUTPUT_YEAR_OVER_YEAR_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+monthly AS (SELECT m.line_code, date_trunc('month', d.ts)::DATE AS month, sum(good_qty)::BIGINT AS good_qty
+            FROM clean_decl d JOIN machines m USING (machine_id) WHERE {in_period('d.ts')} GROUP BY 1, 2)
+SELECT c.line_code, c.month, c.good_qty, p.good_qty AS prev_year_good, c.good_qty - p.good_qty AS change,
+       (c.good_qty - p.good_qty)::DOUBLE / nullif(p.good_qty, 0) AS rel_change
+FROM monthly c LEFT JOIN monthly p ON p.line_code = c.line_code AND p.month + INTERVAL 12 MONTH = c.month"""
+
+PRODUCT_MIX_MONTHLY_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+mix AS (SELECT m.line_code, date_trunc('month', d.ts)::DATE AS month, coalesce({_FAMILY_SQL}, 'Unknown') AS family,
+               sum(good_qty)::BIGINT AS good_qty
+        FROM clean_decl d JOIN machines m USING (machine_id) LEFT JOIN products p USING (product_id)
+        WHERE {in_period('d.ts')} GROUP BY 1, 2, 3)
+SELECT *, good_qty::DOUBLE / nullif(sum(good_qty) OVER (PARTITION BY line_code, month), 0) AS share FROM mix"""
+
+CUMULATIVE_OUTPUT_MONTH_TO_DATE_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+daily AS (SELECT m.line_code, CAST(d.ts AS DATE) AS day, sum(good_qty)::BIGINT AS good_qty
+          FROM clean_decl d JOIN machines m USING (machine_id) WHERE {in_period('d.ts')} GROUP BY 1, 2)
+SELECT *, (sum(good_qty) OVER (PARTITION BY line_code, date_trunc('month', day) ORDER BY day))::BIGINT
+          AS month_to_date FROM daily"""
+
+OUTPUT_WEEKDAY_PROFILE_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+daily AS (SELECT m.line_code, CAST(d.ts AS DATE) AS day, sum(good_qty) AS good
+          FROM clean_decl d JOIN machines m USING (machine_id) WHERE {in_period('d.ts')} GROUP BY 1, 2),
+per AS (SELECT line_code, isodow(day)::INTEGER AS weekday, count(*)::BIGINT AS n_days, avg(good) AS mean_good
+        FROM daily GROUP BY 1, 2),
+overall AS (SELECT line_code, avg(good) AS line_mean FROM daily GROUP BY 1)
+SELECT per.line_code, weekday, n_days, mean_good, mean_good / nullif(line_mean, 0) AS index
+FROM per JOIN overall USING (line_code)"""

@@ -12,6 +12,7 @@ from plantlens.functions.time import month_of, production_day, shift_label, week
 from plantlens.operators.reasons import reason_map, with_cause
 from plantlens.operators.stats import linear_trend, welch_test
 from plantlens.plans.common import clean_decl, with_line
+from plantlens.plans.reference_sql import CLEAN_DECL_CTE, in_period, with_ctes
 from plantlens.sources.readers import PlantTables
 
 
@@ -205,3 +206,105 @@ def scrap_by_category(spark: SparkSession, root: str, period: Period = ANALYSIS_
            .agg(F.sum("scrap_qty").alias("scrap_qty")))
     month = Window.partitionBy("month")
     return per.withColumn("share", F.col("scrap_qty") / F.sum("scrap_qty").over(month))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+SCRAP_RATE_BY_MACHINE_SQL = with_ctes(CLEAN_DECL_CTE) + f"""
+SELECT machine_id, sum(total_qty)::BIGINT AS total_qty, sum(scrap_qty)::BIGINT AS scrap_qty,
+       sum(scrap_qty)::DOUBLE / nullif(sum(total_qty), 0) AS scrap_rate,
+       1 - sum(scrap_qty)::DOUBLE / nullif(sum(total_qty), 0) AS yield_rate
+FROM clean_decl WHERE {in_period('ts')} GROUP BY machine_id"""
+
+SCRAP_COST_BY_FAMILY_SQL = with_ctes(CLEAN_DECL_CTE) + f"""
+SELECT upper(substr(trim(p.family), 1, 1)) || lower(substr(trim(p.family), 2)) AS family,
+       date_trunc('month', d.ts)::DATE AS month, sum(d.total_qty)::BIGINT AS total_qty,
+       sum(d.scrap_qty)::BIGINT AS scrap_qty, coalesce(sum(d.scrap_qty * p.unit_cost_cents), 0)::BIGINT AS scrap_cost_cents,
+       sum(CASE WHEN p.unit_cost_cents IS NULL THEN d.scrap_qty ELSE 0 END)::BIGINT AS unknown_cost_scrap
+FROM clean_decl d LEFT JOIN products p USING (product_id) WHERE {in_period('d.ts')} GROUP BY 1, 2"""
+
+TOP_SCRAP_COST_MACHINES_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+per AS (SELECT d.machine_id, sum(d.scrap_qty)::BIGINT AS scrap_qty,
+               coalesce(sum(d.scrap_qty * p.unit_cost_cents), 0)::BIGINT AS scrap_cost_cents
+        FROM clean_decl d LEFT JOIN products p USING (product_id) WHERE {in_period('d.ts')} GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY scrap_cost_cents DESC, machine_id)::INTEGER AS rank FROM per)
+SELECT rank, r.machine_id, m.line_code, scrap_qty, scrap_cost_cents
+FROM ranked r LEFT JOIN machines m USING (machine_id) WHERE rank <= 10"""
+
+OPERATOR_SCRAP_RATE_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+d AS (SELECT upper(trim(operator_code)) AS operator_code, m.machine_type, total_qty, scrap_qty
+      FROM clean_decl c JOIN machines m USING (machine_id)
+      WHERE {in_period('c.ts')} AND operator_code IS NOT NULL),
+per AS (SELECT operator_code, machine_type, sum(total_qty)::BIGINT AS total_qty, sum(scrap_qty)::BIGINT AS scrap_qty
+        FROM d GROUP BY 1, 2),
+typ AS (SELECT machine_type, sum(scrap_qty)::DOUBLE / nullif(sum(total_qty), 0) AS type_rate FROM d GROUP BY 1)
+SELECT operator_code, machine_type, total_qty, scrap_qty, scrap_qty::DOUBLE / nullif(total_qty, 0) AS scrap_rate,
+       type_rate, (scrap_qty::DOUBLE / nullif(total_qty, 0)) / nullif(type_rate, 0) AS ratio
+FROM per JOIN typ USING (machine_type) WHERE total_qty >= 1000"""
+
+_SHIFT_SQL = ("CASE WHEN hour(ts) >= 6 AND hour(ts) < 14 THEN 'A' WHEN hour(ts) >= 14 AND hour(ts) < 22 THEN 'B' "
+              "ELSE 'C' END")
+
+SCRAP_BY_SHIFT_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+per AS (SELECT m.line_code, {_SHIFT_SQL} AS shift, sum(total_qty)::BIGINT AS total_qty,
+               sum(scrap_qty)::BIGINT AS scrap_qty
+        FROM clean_decl d JOIN machines m USING (machine_id) WHERE {in_period('d.ts')} GROUP BY 1, 2)
+SELECT line_code, shift, total_qty, scrap_qty, scrap_qty::DOUBLE / nullif(total_qty, 0) AS scrap_rate,
+       sum(scrap_qty) OVER l::DOUBLE / nullif(sum(total_qty) OVER l, 0) AS line_rate,
+       scrap_qty::DOUBLE / nullif(total_qty, 0) - sum(scrap_qty) OVER l::DOUBLE / nullif(sum(total_qty) OVER l, 0)
+         AS delta
+FROM per WINDOW l AS (PARTITION BY line_code)"""
+
+NIGHT_VS_DAY_SCRAP_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+samples AS (
+  SELECT m.line_code, {_SHIFT_SQL} AS shift, sum(scrap_qty)::DOUBLE / sum(total_qty) AS rate
+  FROM clean_decl d JOIN machines m USING (machine_id) WHERE {in_period('d.ts')}
+  GROUP BY m.line_code, d.machine_id, CASE WHEN hour(ts) < 6 THEN CAST(ts AS DATE) - 1 ELSE CAST(ts AS DATE) END, 2
+  HAVING sum(total_qty) > 0),
+s AS (SELECT line_code,
+             count(rate) FILTER (WHERE shift = 'C') AS n_c, avg(rate) FILTER (WHERE shift = 'C') AS m_c,
+             var_samp(rate) FILTER (WHERE shift = 'C') AS v_c,
+             count(rate) FILTER (WHERE shift = 'A') AS n_a, avg(rate) FILTER (WHERE shift = 'A') AS m_a,
+             var_samp(rate) FILTER (WHERE shift = 'A') AS v_a
+      FROM samples WHERE shift IN ('A', 'C') GROUP BY 1)
+SELECT line_code, n_c::BIGINT AS n_night, n_a::BIGINT AS n_morning, m_c AS mean_night, m_a AS mean_morning,
+       m_c - m_a AS diff,
+       CASE WHEN n_c >= 2 AND n_a >= 2 AND v_c / n_c + v_a / n_a > 0
+            THEN (m_c - m_a) / sqrt(v_c / n_c + v_a / n_a) END AS t_stat,
+       CASE WHEN n_c >= 2 AND n_a >= 2 AND v_c / n_c + v_a / n_a > 0
+            THEN power(v_c / n_c + v_a / n_a, 2) / (power(v_c / n_c, 2) / (n_c - 1) + power(v_a / n_a, 2) / (n_a - 1))
+       END AS df
+FROM s"""
+
+_DAILY_MACHINE_SQL = f"""daily AS (
+  SELECT machine_id, CAST(ts AS DATE) AS day, sum(total_qty) AS total_qty, sum(scrap_qty) AS scrap_qty
+  FROM clean_decl WHERE {in_period('ts')} GROUP BY 1, 2)"""
+
+ROLLING_SCRAP_RATE_7D_SQL = with_ctes(CLEAN_DECL_CTE, _DAILY_MACHINE_SQL) + """
+SELECT machine_id, day, sum(total_qty) OVER w::BIGINT AS total_7d, sum(scrap_qty) OVER w::BIGINT AS scrap_7d,
+       sum(scrap_qty) OVER w::DOUBLE / nullif(sum(total_qty) OVER w, 0) AS rate_7d,
+       count(*) OVER w::INTEGER AS active_days
+FROM daily WINDOW w AS (PARTITION BY machine_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+SCRAP_TREND_BY_MACHINE_SQL = with_ctes(CLEAN_DECL_CTE, _DAILY_MACHINE_SQL) + """,
+pts AS (SELECT machine_id, (day - DATE '2018-09-10')::DOUBLE AS x, scrap_qty::DOUBLE / total_qty AS y
+        FROM daily WHERE total_qty > 0),
+s AS (SELECT machine_id, count(*)::BIGINT AS n, avg(x) AS mx, avg(y) AS my, var_pop(x) AS vx, var_pop(y) AS vy,
+             covar_pop(x, y) AS cxy FROM pts GROUP BY 1),
+f AS (SELECT machine_id, n, mx, my,
+             CASE WHEN n >= 3 AND vx > 0 THEN cxy / vx END AS slope,
+             CASE WHEN n >= 3 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2 FROM s)
+SELECT machine_id, n, slope, my - slope * mx AS intercept, r2,
+       CASE WHEN r2 < 1 THEN sign(slope) * sqrt(r2) * sqrt((n - 2) / (1 - r2)) END AS t_stat FROM f"""
+
+SCRAP_P_CHART_WEEKLY_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+weekly AS (SELECT machine_id, (CAST(ts AS DATE) - CAST(isodow(CAST(ts AS DATE)) - 1 AS INTEGER))::DATE AS week,
+                  sum(total_qty)::BIGINT AS n, sum(scrap_qty)::BIGINT AS scrap_qty
+           FROM clean_decl WHERE {in_period('ts')} GROUP BY 1, 2 HAVING sum(total_qty) > 0),
+c AS (SELECT *, scrap_qty::DOUBLE / n AS rate,
+             sum(scrap_qty) OVER (PARTITION BY machine_id)::DOUBLE / sum(n) OVER (PARTITION BY machine_id) AS p
+      FROM weekly),
+l AS (SELECT *, greatest(0.0, p - 3 * sqrt(p * (1 - p) / n)) AS lcl, least(1.0, p + 3 * sqrt(p * (1 - p) / n)) AS ucl
+      FROM c)
+SELECT machine_id, week, n, scrap_qty, rate, p, lcl, ucl, CASE WHEN rate > ucl THEN 'high' ELSE 'low' END AS direction
+FROM l WHERE rate < lcl OR rate > ucl"""
