@@ -14,6 +14,7 @@ from plantlens.operators.intervals import cut_intervals, downtime_episodes, stat
 from plantlens.operators.joins import range_join
 from plantlens.operators.oee import oee_daily_sums, state_time_by_day, with_oee_ratios
 from plantlens.plans.common import clean_decl
+from plantlens.plans.reference_sql import DAY_PIECES_CTE, EPISODES_CTE, INTERVALS_CTE, in_period, with_ctes
 from plantlens.sources.readers import PlantTables
 
 MICRO_STOP_US = 300 * 1_000_000
@@ -231,3 +232,85 @@ def faults_around_maintenance(spark: SparkSession, root: str, window_days: int =
                     F.coalesce("faults_before", F.lit(0)).alias("faults_before"),
                     F.coalesce("faults_after", F.lit(0)).alias("faults_after"))
             .withColumn("change", F.col("faults_after") - F.col("faults_before")))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+STATE_INTERVALS_SQL = with_ctes(INTERVALS_CTE) + """
+SELECT event_id, machine_id, state, reason_code, start_ts, end_ts, dur_us FROM intervals"""
+
+STATE_INTERVALS_BY_DAY_SQL = with_ctes(DAY_PIECES_CTE) + """
+SELECT event_id, machine_id, day, state, start_ts, end_ts, dur_us FROM day_pieces WHERE dur_us > 0"""
+
+_STATE_SUMS = ", ".join(f"sum(CASE WHEN state = '{s}' THEN dur_us ELSE 0 END)::BIGINT AS {s.lower()}_us"
+                        for s in ("RUN", "IDLE", "SETUP", "FAULT", "OFF"))
+
+TIME_IN_STATE_DAILY_SQL = with_ctes(DAY_PIECES_CTE) + f""",
+per AS (SELECT machine_id, day, {_STATE_SUMS} FROM day_pieces WHERE dur_us > 0 GROUP BY 1, 2)
+SELECT *, run_us + idle_us + setup_us + fault_us AS planned_us,
+       run_us::DOUBLE / nullif(run_us + idle_us + setup_us + fault_us, 0) AS availability FROM per"""
+
+DOWNTIME_EPISODES_SQL = with_ctes(EPISODES_CTE) + """
+SELECT machine_id, state, start_ts, end_ts, dur_us, n_events, reason_code FROM episodes"""
+
+MICRO_STOPS_SQL = with_ctes(EPISODES_CTE) + """,
+per AS (SELECT machine_id, date_trunc('month', start_ts)::DATE AS month,
+               count(*) FILTER (WHERE dur_us < 300000000)::BIGINT AS n_stops,
+               coalesce(sum(dur_us) FILTER (WHERE dur_us < 300000000), 0)::BIGINT AS total_us,
+               sum(dur_us) AS all_us
+        FROM episodes WHERE state IN ('IDLE', 'FAULT') GROUP BY 1, 2)
+SELECT machine_id, month, n_stops, total_us, total_us::DOUBLE / nullif(all_us, 0) AS share FROM per WHERE n_stops > 0"""
+
+RELIABILITY_BY_MACHINE_SQL = with_ctes(EPISODES_CTE) + """,
+t AS (SELECT machine_id, sum(CASE WHEN state = 'RUN' THEN dur_us ELSE 0 END) AS run_us,
+             sum(CASE WHEN state = 'FAULT' THEN dur_us ELSE 0 END) AS fault_us FROM intervals GROUP BY 1),
+f AS (SELECT machine_id, count(*) AS faults FROM episodes WHERE state = 'FAULT' GROUP BY 1),
+r AS (SELECT m.machine_id, coalesce(f.faults, 0)::BIGINT AS faults, coalesce(t.run_us, 0) / 3600000000.0 AS run_hours,
+             coalesce(t.fault_us, 0) / 3600000000.0 AS fault_hours
+      FROM machines m LEFT JOIN t USING (machine_id) LEFT JOIN f USING (machine_id))
+SELECT *, run_hours / nullif(faults, 0) AS mtbf_hours, 60 * fault_hours / nullif(faults, 0) AS mttr_minutes FROM r"""
+
+DOWNTIME_COST_BY_REASON_SQL = with_ctes(INTERVALS_CTE) + """,
+d AS (SELECT m.line_code, i.state, i.reason_code, i.dur_us, m.hourly_cost_cents
+      FROM intervals i LEFT JOIN machines m USING (machine_id) WHERE i.state IN ('IDLE', 'SETUP', 'FAULT'))
+SELECT line_code, state, reason_code, sum(dur_us) / 3600000000.0 AS hours,
+       floor((2 * coalesce(sum(dur_us::HUGEINT * hourly_cost_cents), 0) + 3600000000) / 7200000000)::BIGINT AS cost_cents,
+       coalesce(sum(dur_us) FILTER (WHERE hourly_cost_cents IS NULL), 0) / 3600000000.0 AS unknown_cost_hours
+FROM d GROUP BY 1, 2, 3"""
+
+UTILIZATION_HEATMAP_SQL = with_ctes(INTERVALS_CTE) + """,
+pieces AS (
+  SELECT machine_id, state, h,
+         epoch_us(least(end_ts, h + INTERVAL 1 HOUR)) - epoch_us(greatest(start_ts, h)) AS dur_us
+  FROM (SELECT *, unnest(generate_series(date_trunc('hour', start_ts), date_trunc('hour', end_ts - INTERVAL 1 MICROSECOND),
+                                         INTERVAL 1 HOUR)) AS h FROM intervals) x)
+SELECT m.machine_type, isodow(h)::INTEGER AS weekday, hour(h)::INTEGER AS hour,
+       sum(CASE WHEN state <> 'OFF' THEN dur_us ELSE 0 END)::BIGINT AS planned_us,
+       sum(CASE WHEN state = 'RUN' THEN dur_us ELSE 0 END)::BIGINT AS run_us,
+       sum(CASE WHEN state = 'RUN' THEN dur_us ELSE 0 END)::DOUBLE
+         / nullif(sum(CASE WHEN state <> 'OFF' THEN dur_us ELSE 0 END), 0) AS utilization
+FROM pieces p LEFT JOIN machines m USING (machine_id) WHERE dur_us > 0 GROUP BY 1, 2, 3"""
+
+MAINTENANCE_COST_BY_MACHINE_SQL = f"""
+SELECT machine_id, year(opened_at)::INTEGER AS year,
+       count(*) FILTER (WHERE upper(trim(kind)) = 'CORRECTIVE')::BIGINT AS corrective,
+       count(*) FILTER (WHERE upper(trim(kind)) = 'PREVENTIVE')::BIGINT AS preventive,
+       count(*) FILTER (WHERE upper(trim(kind)) = 'INSPECTION')::BIGINT AS inspection,
+       count(*) FILTER (WHERE closed_at IS NULL)::BIGINT AS open_orders,
+       sum(labor_minutes) / 60.0 AS labor_hours, coalesce(sum(parts_cost_cents), 0)::BIGINT AS parts_cost_cents,
+       (count(*) FILTER (WHERE upper(trim(kind)) = 'CORRECTIVE'))::DOUBLE / count(*) AS corrective_share
+FROM maintenance WHERE {in_period('opened_at')} GROUP BY 1, 2"""
+
+FAULTS_AROUND_MAINTENANCE_SQL = with_ctes(EPISODES_CTE) + f""",
+o AS (SELECT mwo_id, machine_id, opened_at, closed_at FROM maintenance
+      WHERE upper(trim(kind)) = 'PREVENTIVE' AND closed_at IS NOT NULL AND {in_period('opened_at')}),
+f AS (SELECT machine_id, start_ts FROM episodes WHERE state = 'FAULT')
+SELECT o.mwo_id, o.machine_id, o.opened_at, o.closed_at,
+       count(f.start_ts) FILTER (WHERE f.start_ts >= o.opened_at - INTERVAL 30 DAY AND f.start_ts < o.opened_at)::BIGINT
+         AS faults_before,
+       count(f.start_ts) FILTER (WHERE f.start_ts >= o.closed_at AND f.start_ts < o.closed_at + INTERVAL 30 DAY)::BIGINT
+         AS faults_after,
+       (count(f.start_ts) FILTER (WHERE f.start_ts >= o.closed_at AND f.start_ts < o.closed_at + INTERVAL 30 DAY)
+        - count(f.start_ts) FILTER (WHERE f.start_ts >= o.opened_at - INTERVAL 30 DAY AND f.start_ts < o.opened_at))::BIGINT
+         AS change
+FROM o LEFT JOIN f ON f.machine_id = o.machine_id GROUP BY 1, 2, 3, 4"""
