@@ -12,6 +12,7 @@ from plantlens.functions.time import micros_between, month_of
 from plantlens.operators.cleaning import run_pieces, runs_with_cycle, valid_runs
 from plantlens.operators.sequence import with_previous
 from plantlens.plans.common import clean_decl
+from plantlens.plans.reference_sql import CLEAN_DECL_CTE, in_period, with_ctes
 from plantlens.sources.readers import PlantTables
 
 
@@ -73,3 +74,44 @@ def cycle_time_by_product(spark: SparkSession, root: str, period: Period = ANALY
         ratio(F.col("_us") / 1e6, "pieces").alias("sec_per_piece"),
         ratio(F.col("pieces") * float(MICROS_PER_HOUR), "_us").alias("pieces_per_hour"),
         ratio("_us", "_ideal_us").alias("time_ratio"))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+_FINISHED_SQL = """finished AS (SELECT order_id, max(end_ts) AS finished_at FROM runs
+             WHERE order_id IS NOT NULL AND end_ts IS NOT NULL AND end_ts > start_ts GROUP BY 1)"""
+
+WORK_ORDER_FULFILMENT_SQL = with_ctes(CLEAN_DECL_CTE, _FINISHED_SQL) + """,
+good AS (SELECT r.order_id, sum(d.good_qty) AS good FROM clean_decl d JOIN runs r USING (run_id)
+         WHERE r.order_id IS NOT NULL GROUP BY 1)
+SELECT w.order_id, w.product_id, upper(trim(w.status)) AS status, w.planned_qty,
+       coalesce(g.good, 0)::BIGINT AS good_qty, coalesce(g.good, 0)::DOUBLE / nullif(w.planned_qty, 0) AS fill_rate,
+       f.finished_at, w.due_at, f.finished_at > w.due_at AS is_late
+FROM work_orders w LEFT JOIN good g USING (order_id) LEFT JOIN finished f USING (order_id)"""
+
+WORK_ORDER_LATENESS_SQL = with_ctes(_FINISHED_SQL) + """
+SELECT w.order_id, w.product_id, w.priority, w.due_at, f.finished_at,
+       (epoch_us(f.finished_at) - epoch_us(w.due_at)) / 3600000000.0 AS late_hours
+FROM work_orders w JOIN finished f USING (order_id)
+WHERE upper(trim(w.status)) = 'CLOSED' AND w.due_at IS NOT NULL AND f.finished_at > w.due_at"""
+
+CHANGEOVER_TIMES_SQL = """
+WITH r AS (SELECT *, lag(run_id) OVER w AS prev_run_id, lag(product_id) OVER w AS prev_product,
+                  lag(end_ts) OVER w AS prev_end
+           FROM runs WHERE end_ts IS NOT NULL AND end_ts > start_ts
+           WINDOW w AS (PARTITION BY machine_id ORDER BY start_ts, run_id))
+SELECT machine_id, prev_run_id, run_id AS next_run_id, prev_product AS from_product, product_id AS to_product,
+       epoch_us(start_ts) - epoch_us(prev_end) AS gap_us
+FROM r WHERE prev_run_id IS NOT NULL AND prev_product <> product_id"""
+
+CYCLE_TIME_BY_PRODUCT_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+q AS (SELECT run_id, sum(total_qty) AS pieces FROM clean_decl WHERE run_id IS NOT NULL GROUP BY 1),
+r AS (SELECT r.product_id, q.pieces, epoch_us(r.end_ts) - epoch_us(r.start_ts) AS us,
+             coalesce(r.ideal_cycle_us, p.ideal_cycle_us) AS cycle
+      FROM runs r JOIN q USING (run_id) LEFT JOIN products p USING (product_id)
+      WHERE r.end_ts IS NOT NULL AND r.end_ts > r.start_ts AND {in_period('r.start_ts')} AND q.pieces > 0)
+SELECT product_id, count(*)::BIGINT AS runs, sum(pieces)::BIGINT AS pieces, sum(us) / 3600000000.0 AS run_hours,
+       sum(us) / 1e6 / nullif(sum(pieces), 0) AS sec_per_piece,
+       sum(pieces) * 3600000000.0 / nullif(sum(us), 0) AS pieces_per_hour,
+       sum(us)::DOUBLE / nullif(sum(pieces * cycle), 0) AS time_ratio
+FROM r GROUP BY 1"""

@@ -66,3 +66,41 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     failures = decl.unionByName(events).unionByName(readings).where(F.col("rule").isNotNull())
     return (failures.groupBy("feed", "rule", month_of("received_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+_DECLARATION_RULE_SQL = """CASE WHEN ts IS NULL THEN 'missing_time' WHEN total_qty < 0 THEN 'negative_quantity'
+     WHEN scrap_qty IS NULL THEN 'missing_scrap' WHEN scrap_qty < 0 OR scrap_qty > total_qty THEN 'scrap_out_of_range'
+     WHEN machine_id NOT IN (SELECT machine_id FROM machines) THEN 'unknown_machine' END"""
+
+DECLARATION_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT decl_id, version, run_id, machine_id, product_id, ts, total_qty, scrap_qty, scrap_reason, operator_code,
+         source, received_at,
+         coalesce({_DECLARATION_RULE_SQL},
+                  CASE WHEN version < max(version) OVER (PARTITION BY decl_id) THEN 'superseded' END) AS rule
+  FROM declarations) d
+WHERE rule IS NOT NULL"""
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH d AS (
+  SELECT 'declarations' AS feed, received_at,
+         CASE WHEN row_number() OVER (PARTITION BY decl_id, version ORDER BY received_at) > 1 THEN 'repeated_row'
+              WHEN version < max(version) OVER (PARTITION BY decl_id) THEN 'superseded'
+              ELSE {_DECLARATION_RULE_SQL} END AS rule
+  FROM declarations),
+e AS (
+  SELECT 'state_events' AS feed, received_at,
+         CASE WHEN row_number() OVER (PARTITION BY event_id ORDER BY received_at) > 1 THEN 'repeated_row'
+              WHEN upper(trim(state)) NOT IN ('RUN', 'IDLE', 'SETUP', 'FAULT', 'OFF') THEN 'unknown_state'
+              WHEN machine_id NOT IN (SELECT machine_id FROM machines) THEN 'unknown_machine' END AS rule
+  FROM state_events),
+t AS (
+  SELECT 'telemetry' AS feed, received_at,
+         CASE WHEN row_number() OVER (PARTITION BY reading_id ORDER BY received_at) > 1 THEN 'repeated_row'
+              WHEN value IS NULL THEN 'missing_value' WHEN value = -9999.0 THEN 'sentinel_value' END AS rule
+  FROM telemetry)
+SELECT feed, rule, date_trunc('month', received_at)::DATE AS month, count(*)::BIGINT AS n_rows
+FROM (SELECT * FROM d UNION ALL SELECT * FROM e UNION ALL SELECT * FROM t) x
+WHERE rule IS NOT NULL GROUP BY 1, 2, 3"""
