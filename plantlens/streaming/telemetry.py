@@ -40,10 +40,13 @@ def telemetry_minute_stream(spark: SparkSession, landing: str, out: str, checkpo
                     F.min("value").alias("min_value"), F.max("value").alias("max_value")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds three reads (touched days, removals, inserts); keep it so
+        # the stateful aggregation runs once per micro-batch.
         rows = (batch.withColumn("minute", zoneless(F.col("w.start")))
-                .withColumn("day", F.to_date("minute")).drop("w"))
+                .withColumn("day", F.to_date("minute")).drop("w")).persist()
         upsert_partitions(spark, out, MINUTE_SCHEMA, "day", rows, rows,
                           ["machine_id", "signal", "minute"], batch_id)
+        rows.unpersist()
 
     writer = (minutes.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
