@@ -2,31 +2,29 @@
 
 Declarations arrive as an append log; a correction re-sends a ``decl_id``
 with a higher ``version``, sometimes days later, and rows arrive twice.
-A stateful operator keyed by ``decl_id`` remembers the version in force and
-emits, for every declaration whose version rises, the new row together with
-where the old one lived.  The sink then
-
-* moves the declaration in the clean table (partitioned by day of ``ts``):
-  the old row leaves its day, the new one joins its day if it is valid;
-* moves it in the quarantine table (partitioned by month of arrival) when a
-  version fails validation, with the first rule it breaks;
+A streaming aggregation keyed by ``decl_id`` (JVM-side state, update mode)
+keeps the highest version's row with ``max_by`` and the set of days and
+arrival months of every version seen.  Each micro-batch emits the keys it
+touched; the sink then
+
+* removes the declaration from every day it may live in (the days of all its
+  versions) of the clean table, partitioned by day of ``ts``, and adds the
+  highest version to its day if it is valid;
+* does the same in the quarantine table (partitioned by month of arrival)
+  for a highest version that fails validation, with the first rule it breaks;
 * recomputes hourly pieces and scrap rate for every day it touched, from
   the clean table, so a correction is retracted from its old hour.
 
-Every write replaces whole partitions computed from the batch, so a replayed
-batch leaves the same tables.
+Repeats and late lower versions leave the aggregate unchanged, so they
+rewrite the same rows.  Every write replaces whole partitions computed from
+the batch, so a replayed batch leaves the same tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -45,16 +43,8 @@ from plantlens.streaming.sinks import live_rows, read_table_or_none, rewrite_par
 
 _EPOCH = "1970-01-01 00:00:00"
 
-_ROW_FIELDS = (("decl_id", LongType()), ("version", IntegerType()), ("run_id", LongType()),
-               ("machine_id", LongType()), ("product_id", LongType()), ("ts_us", LongType()),
-               ("total_qty", LongType()), ("scrap_qty", LongType()), ("scrap_reason", StringType()),
-               ("operator_code", StringType()), ("source", StringType()), ("received_us", LongType()),
-               ("rule", StringType()))
-CHANGE_SCHEMA = StructType([StructField(n, t) for n, t in _ROW_FIELDS] + [
-    StructField("old_version", IntegerType()), StructField("old_valid", BooleanType()),
-    StructField("old_ts_us", LongType()), StructField("old_received_us", LongType())])
-STATE_SCHEMA = StructType([StructField("version", IntegerType()), StructField("valid", BooleanType()),
-                           StructField("ts_us", LongType()), StructField("received_us", LongType())])
+_ROW_COLUMNS = ("decl_id", "version", "run_id", "machine_id", "product_id", "ts_us", "total_qty", "scrap_qty",
+                "scrap_reason", "operator_code", "source", "received_us", "rule")
 
 CLEAN_SCHEMA = StructType([
     StructField("decl_id", LongType()), StructField("version", IntegerType()), StructField("run_id", LongType()),
@@ -76,30 +66,6 @@ HOURLY_SCHEMA = StructType([
     StructField("scrap_rate", DoubleType()), StructField("day", DateType())])
 
 
-def _value(v):
-    return None if pd.isna(v) else v
-
-
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the declaration's row when its version rises above the one in force, with the old row's place."""
-    best = None
-    for pdf in batches:
-        top = pdf.loc[pdf["version"].idxmax()]
-        if best is None or top["version"] > best["version"]:
-            best = top
-    old = state.get if state.exists else None
-    if best is None or (old is not None and int(best["version"]) <= int(old[0])):
-        return
-    valid = best["rule"] is None or pd.isna(best["rule"])
-    state.update((int(best["version"]), bool(valid), _value(best["ts_us"]), _value(best["received_us"])))
-    row = {name: [_value(best[name])] for name, _ in _ROW_FIELDS}
-    row["old_version"] = [None if old is None else old[0]]
-    row["old_valid"] = [None if old is None else old[1]]
-    row["old_ts_us"] = [None if old is None else old[2]]
-    row["old_received_us"] = [None if old is None else old[3]]
-    yield pd.DataFrame(row, dtype=object)
-
-
 def _ntz(us: str) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.col(us), F.lit(_EPOCH).cast("timestamp_ntz"))
 
@@ -109,14 +75,23 @@ def _micros(ts: str) -> F.Column:
 
 
 def declaration_changes(raw: DataFrame, machines: DataFrame) -> DataFrame:
-    """Versions that replace the one in force, per ``decl_id``, with validation rules applied."""
+    """Per ``decl_id`` touched by a micro-batch: its highest version with the rule it fails, and where versions lived.
+
+    ``days`` holds the day of ``ts`` and ``months`` the month of arrival of
+    every version seen so far, a superset of where the stored row can be.
+    Copies of a ``(decl_id, version)`` are equal, so ``max_by`` is exact and
+    the sets grow with distinct versions only, not with repeats.
+    """
     flagged = raw.join(machine_flags(machines), "machine_id", "left")
     rows = flagged.select(
         "decl_id", "version", "run_id", "machine_id", "product_id", _micros("ts").alias("ts_us"), "total_qty",
         "scrap_qty", "scrap_reason", "operator_code", "source", _micros("received_at").alias("received_us"),
         declaration_rule(F.col("_known")).alias("rule"))
-    return rows.groupBy("decl_id").applyInPandasWithState(
-        _track_latest, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return (rows.groupBy("decl_id")
+            .agg(F.max_by(F.struct(*_ROW_COLUMNS), F.col("version")).alias("row"),
+                 F.collect_set(F.to_date(_ntz("ts_us"))).alias("days"),
+                 F.collect_set(month_of(_ntz("received_us"))).alias("months"))
+            .select("row.*", "days", "months"))
 
 
 class DeclarationTables:
@@ -128,10 +103,10 @@ class DeclarationTables:
         self.hourly = hourly
 
     def apply(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
-        changes = changes.withColumn("ts", _ntz("ts_us")).withColumn("received_at", _ntz("received_us")).cache()
+        # The batch feeds several writes; keep it so the stateful aggregation runs once per micro-batch.
+        changes = changes.withColumn("ts", _ntz("ts_us")).withColumn("received_at", _ntz("received_us")).persist()
         valid = F.col("rule").isNull()
-        old_day = F.to_date(_ntz("old_ts_us"))
-        removals = changes.where(F.col("old_valid")).select("decl_id", old_day.alias("day"))
+        removals = changes.select("decl_id", F.explode("days").alias("day"))
         inserts = changes.where(valid).select(
             "decl_id", "version", "run_id", "machine_id", "product_id", "ts", "total_qty", "scrap_qty",
             (F.col("total_qty") - F.col("scrap_qty")).alias("good_qty"), "received_at", F.to_date("ts").alias("day"))
@@ -139,8 +114,7 @@ class DeclarationTables:
                 if r[0] is not None]
         upsert_partitions(spark, self.clean, CLEAN_SCHEMA, "day", removals, inserts, ["decl_id"], batch_id, days)
 
-        q_removals = changes.where(~F.col("old_valid")).select(
-            "decl_id", month_of(_ntz("old_received_us")).alias("month"))
+        q_removals = changes.select("decl_id", F.explode("months").alias("month"))
         q_inserts = changes.where(~valid).select(
             "decl_id", "version", "run_id", "machine_id", "product_id", "ts", "total_qty", "scrap_qty",
             "scrap_reason", "operator_code", "source", "received_at", "rule", month_of("received_at").alias("month"))
