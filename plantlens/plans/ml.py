@@ -24,6 +24,7 @@ from plantlens.operators.intervals import downtime_episodes, state_intervals
 from plantlens.operators.oee import state_time_by_day
 from plantlens.plans.common import clean_decl, with_line
 from plantlens.plans.efficiency import machine_oee
+from plantlens.session import materialize
 from plantlens.sources.readers import PlantTables
 from plantlens.sources.writers import overwrite_table, table_path
 
@@ -89,7 +90,7 @@ def _with_type(features: DataFrame, t: PlantTables) -> DataFrame:
 
 def fit_scrap_risk(t: PlantTables, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
     """Fit the scrap-risk model on training days; returns the model and the prepared feature rows."""
-    rows = _model_inputs(_with_type(feature_table(t), t), SCRAP_FEATURES)
+    rows = materialize(_model_inputs(_with_type(feature_table(t), t), SCRAP_FEATURES))
     train = (rows.where(F.col("is_train") & F.col("label_high_scrap").isNotNull())
              .withColumn("label", F.col("label_high_scrap").cast("double")))
     return _scrap_pipeline(SCRAP_FEATURES, seed).fit(train), rows
@@ -144,7 +145,8 @@ def next_day_output_forecast(spark: SparkSession, root: str, seed: int = 11) ->
     """
     t = PlantTables(spark, root)
     rows = _model_inputs(_with_type(feature_table(t), t), ("good_lag7",))
-    rows = rows.where(F.col("good_lag1").isNotNull()).withColumn("label", F.col("good").cast("double"))
+    rows = materialize(rows.where(F.col("good_lag1").isNotNull())
+                       .withColumn("label", F.col("good").cast("double")))
     inputs = ["good_lag1", "good_lag7_x", "good_lag7_missing", "weekday", "fault_us_lag1", "machine_type_vec"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="machine_type", outputCol="machine_type_idx", handleInvalid="keep"),
@@ -224,7 +226,7 @@ def fault_features(t: PlantTables, cutoff: str = CUTOFF, period: Period = ANALYS
 def fault_risk_next_day(spark: SparkSession, root: str, seed: int = 5) -> DataFrame:
     """Probability of a fault on the next day for each machine day with planned time, scored on test days."""
     t = PlantTables(spark, root)
-    rows = _model_inputs(_with_type(fault_features(t), t), FAULT_FEATURES)
+    rows = materialize(_model_inputs(_with_type(fault_features(t), t), FAULT_FEATURES))
     train = rows.where(F.col("is_train")).withColumn("label_d", F.col("label").cast("double"))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="machine_type", outputCol="machine_type_idx", handleInvalid="keep"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,3 +66,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
     return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared checkpoint folder and cut its lineage.
+
+    Jobs call this where they read one intermediate result several times
+    (model fitting passes, a table and its training slice), so the raw tables
+    are scanned once rather than once per pass.  A reliable checkpoint lives in
+    the shared folder and survives the loss of executors.  Without a checkpoint
+    folder the frame is returned as it is: still correct, only recomputed.
+    """
+    if checkpoint_root(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
