@@ -22,6 +22,7 @@ from plantlens.functions.time import iso_weekday
 from plantlens.operators.cleaning import clean_readings
 from plantlens.operators.intervals import downtime_episodes, state_intervals
 from plantlens.operators.oee import state_time_by_day
+from plantlens.operators.stats import confusion_counts, regression_errors
 from plantlens.plans.common import clean_decl, with_line
 from plantlens.plans.efficiency import machine_oee
 from plantlens.session import materialize
@@ -181,6 +182,33 @@ def naive_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
         F.avg(err).alias("bias"))
 
 
+def forecast_accuracy_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error of the pooled output forecast per production line, next to the naive forecast's error.
+
+    Both forecasts are scored on the same test machine days (those whose
+    previous day's output is known).  ``skill`` is ``1 - mae / naive_mae``:
+    above 0 when the model beats yesterday-equals-today, NULL when the naive
+    error is 0.
+    """
+    t = PlantTables(spark, root)
+    scored = next_day_output_forecast(spark, root)
+    naive = feature_table(t).select("machine_id", "day", "good_lag1")
+    rows = with_line(scored.join(naive, ["machine_id", "day"]), t)
+    rows = rows.where(F.col("forecast").isNotNull() & F.col("good_lag1").isNotNull())
+    model = regression_errors(rows, ["line_code"], "actual", "forecast")
+    base = regression_errors(rows, ["line_code"], "actual", "good_lag1").select(
+        F.col("line_code").alias("_line"), *[F.col(c).alias(f"naive_{c}") for c in ("mae", "rmse", "bias")])
+    return (model.join(base, model["line_code"].eqNullSafe(base["_line"]), "left").drop("_line")
+            .withColumn("skill", F.lit(1.0) - F.try_divide(F.col("mae"), F.col("naive_mae"))))
+
+
+def scrap_risk_confusion(spark: SparkSession, root: str, cut: float = 0.5) -> DataFrame:
+    """Confusion counts, precision and recall of the scrap-risk model per machine type on held-out days."""
+    t = PlantTables(spark, root)
+    typed = _with_type(scrap_risk_model(spark, root), t)
+    return confusion_counts(typed, ["machine_type"], "label", "probability", cut)
+
+
 FAULT_FEATURES = ("faults_7d", "faults_30d", "fault_us_d", "days_since_fault", "temp_d", "vibration_d",
                   "maint_30d", "corrective_30d", "planned_us_d", "weekday_next")
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from plantlens.operators.intervals import cut_intervals
 from plantlens.operators.joins import asof_join, range_join
 from plantlens.operators.sequence import carry_forward, running_max_before, running_sum, with_next, with_previous
-from plantlens.operators.stats import exact_quantiles, linear_trend, pearson, welch_test
+from plantlens.operators.stats import (
+    confusion_counts,
+    exact_quantiles,
+    linear_trend,
+    pearson,
+    regression_errors,
+    welch_test,
+)
 
 T0 = dt.datetime(2021, 1, 1)
 
@@ -139,3 +146,48 @@ def test_statistics_on_exact_and_degenerate_inputs(spark):
     w = {r["line"]: r for r in welch_test(samples, ["line"], "shift", "C", "A", "v").collect()}
     assert w["l"]["diff"] == 0.0 and abs(w["l"]["t_stat"]) < 1e-12
     assert w["m"]["t_stat"] is None and w["m"]["df"] is None
+
+
+def _scored_rows(seed=9, n=300):
+    rnd = random.Random(seed)
+    rows = []
+    for _ in range(n):
+        g = rnd.choice(["a", "b", "b", None])  # a NULL group key and a hot group
+        label = None if rnd.random() < 0.1 else rnd.randrange(0, 50)
+        pred = None if rnd.random() < 0.1 else rnd.random() * 50
+        rows.append((g, label, pred))
+    rows.append(("only_nulls", None, 1.0))  # a group with nothing to score
+    return rows
+
+
+def test_regression_errors_match_brute_force(spark):
+    rows = _scored_rows()
+    got = {r.g: r for r in regression_errors(
+        spark.createDataFrame(rows, "g string, y long, p double"), ["g"], "y", "p").collect()}
+    df = pd.DataFrame(rows, columns=["g", "y", "p"]).dropna(subset=["y", "p"])
+    for g, part in df.groupby(df["g"].fillna("<null>")):
+        err = part["y"].astype(float) - part["p"]
+        r = got[None if g == "<null>" else g]
+        assert r.n == len(part)
+        assert np.isclose(r.mae, err.abs().mean()) and np.isclose(r.rmse, np.sqrt((err ** 2).mean()))
+        assert np.isclose(r.bias, err.mean())
+    assert "only_nulls" not in got
+
+
+def test_confusion_counts_match_brute_force(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice(["a", "b"]), None if rnd.random() < 0.1 else rnd.random() < 0.3,
+             None if rnd.random() < 0.1 else rnd.choice([0.2, 0.5, 0.7])) for _ in range(300)]
+    rows.append(("never_positive", False, 0.1))  # precision and recall have no denominator
+    got = {r.g: r for r in confusion_counts(
+        spark.createDataFrame(rows, "g string, y boolean, p double"), ["g"], "y", "p", 0.5).collect()}
+    for g in {r[0] for r in rows}:
+        part = [(y, p >= 0.5) for k, y, p in rows if k == g and y is not None and p is not None]
+        tp = sum(y and q for y, q in part)
+        fp = sum((not y) and q for y, q in part)
+        fn = sum(y and not q for y, q in part)
+        tn = sum((not y) and not q for y, q in part)
+        r = got[g]
+        assert (r.tp, r.fp, r.tn, r.fn) == (tp, fp, tn, fn)
+        assert r.precision == (tp / (tp + fp) if tp + fp else None)
+        assert r.recall == (tp / (tp + fn) if tp + fn else None)
