@@ -39,14 +39,16 @@ def local_session(app: str = "plantlens", cores: int = 8, shuffle_partitions: in
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A folder for written tables and streaming progress that every executor can reach.
 
-    It lies under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
-    so the files survive the loss of any executor; where that is unset, under
-    the session's table warehouse (``spark.sql.warehouse.dir``), which is the
-    cluster's shared table location.
+    It lies under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
+    with that setting's scheme, so the files survive the loss of any executor.
+    Only a local session may leave the setting out: its single machine then uses
+    the table warehouse (``spark.sql.warehouse.dir``).
     """
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+    root = checkpoint_root(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/plantlens/{name}"
 
 
