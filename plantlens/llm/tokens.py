@@ -24,6 +24,7 @@ _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
+_NO_LETTER = np.array([not (chr(b).isalnum() or b >= 128) for b in range(256)])
 
 
 @dataclass
@@ -69,12 +70,16 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         at = to
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """The words of one block; with ``fold_case`` the letters A to Z count as a to z."""
+def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, punctuation: bool = True) -> Words:
+    """The words of one block.
+
+    With ``fold_case`` the letters A to Z count as a to z.  Without ``punctuation``
+    ASCII characters other than letters and digits part words like blanks.
+    """
     if fold_case:
         data = _FOLD[data]
     n = len(data)
-    inside = np.concatenate(([False], ~_BLANK[data], [False]))
+    inside = np.concatenate(([False], ~(_BLANK if punctuation else _NO_LETTER)[data], [False]))
     cut = np.zeros(n + 1, dtype=bool)
     cut[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (cut[:-1] | ~inside[:-2]))
@@ -93,3 +98,8 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(words * powers(_BASE, len(words)), out=sums[1:])
     return mix((sums[width:] - sums[:-width]) * powers(_INVERSE, n))
+
+
+def blank_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII blanks."""
+    return _BLANK[data]
