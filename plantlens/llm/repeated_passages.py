@@ -24,6 +24,11 @@ GROUP_WINDOWS = 1 << 20
 _PACKED = "bucket long, block long, part string, hashes binary, repeated binary"
 
 
+def _bucket_type(bucket_bits: int) -> np.dtype:
+    """The narrowest type for bucket numbers and one value more."""
+    return np.min_scalar_type(1 << bucket_bits)
+
+
 def _pack_windows(width: int, bucket_bits: int):
     """Cut each block of texts into windows and deal their hashes to buckets by the leading bits.
 
@@ -31,7 +36,8 @@ def _pack_windows(width: int, bucket_bits: int):
     order, those met several times (already known to repeat) apart.  An index row
     per block remembers which bucket each window went to.
     """
-    known = np.uint32(1 << bucket_bits)
+    known = 1 << bucket_bits
+    number = _bucket_type(bucket_bits)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = itertools.count(TaskContext.get().partitionId() << 32)
@@ -46,7 +52,7 @@ def _pack_windows(width: int, bucket_bits: int):
                     continue
                 block = next(blocks)
                 distinct, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
-                bucket = (hashes >> np.uint64(64 - bucket_bits)).astype(np.uint32)
+                bucket = (hashes >> np.uint64(64 - bucket_bits)).astype(number)
                 bucket[times[place] > 1] = known
                 order = np.argsort(bucket, kind="stable")
                 ends = np.searchsorted(bucket[order], np.arange(known + 1))
@@ -74,14 +80,14 @@ def _mark_repeats(rows: pd.DataFrame) -> pd.DataFrame:
                                              for m in np.split(marks, ends[:-1])])
 
 
-def _merge_windows(width: int):
+def _merge_windows(width: int, bucket_bits: int):
     """For one block of texts: the word ranges that its repeated windows cover, merged, per text."""
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         index = rows[rows["part"] == "index"]
         out = []
         marks = [np.unpackbits(np.frombuffer(x[:-8], dtype=np.uint8), count=int.from_bytes(x[-8:], "little"))
                  for x in rows[rows["part"] == "windows"].sort_values("bucket")["repeated"]]
-        bucket = np.frombuffer(index["hashes"].iat[0], dtype=np.uint32)
+        bucket = np.frombuffer(index["hashes"].iat[0], dtype=_bucket_type(bucket_bits))
         texts = np.frombuffer(index["repeated"].iat[0], dtype=np.int64).reshape(-1, 3)
         repeated = np.ones(len(bucket), dtype=bool)
         order = np.argsort(bucket, kind="stable")
@@ -139,7 +145,7 @@ def cut_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFra
     marked = (keyed.select("k1", "k2", "text").mapInArrow(_pack_windows(width, bucket_bits), _PACKED)
               .withColumn("spread", F.when(F.col("bucket") < 0, F.col("block")).otherwise(F.lit(0)))
               .groupBy("bucket", "spread").applyInPandas(lambda rows: _mark_repeats(rows.drop(columns="spread")), _PACKED))
-    spans = (marked.groupBy("block").applyInPandas(_merge_windows(width), "k1 long, k2 long, starts array<int>, ends array<int>")
+    spans = (marked.groupBy("block").applyInPandas(_merge_windows(width, bucket_bits), "k1 long, k2 long, starts array<int>, ends array<int>")
              .dropDuplicates(["k1", "k2"]))
     return keyed.join(spans, ["k1", "k2"], "left").select("doc_id", "text", "starts", "ends").mapInArrow(
         _cut_words, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_words long, n_removed long")
