@@ -26,7 +26,7 @@ BAND_VALUES = 4
 
 #: Sizes of possible partners are treated in classes this much apart.
 SIZE_STEP = 1.05
-RARITY_CELLS = 1 << 20
+RARITY_CELLS = 1 << 18
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -143,8 +143,8 @@ def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     2. Each band of min-max hash values gathers candidates in buckets.  Every
        member is compared with one hub only: the member found in the fullest
        buckets, which is the text that the others were copied from.
-    3. Where a bucket still holds several groups, a link may run past the hub.
-       Such documents are joined once more on their rarest shingles, which finds
+    3. Where the members of a bucket are linked to different hubs, a link may run
+       past them.  Such documents are joined once more on their rarest shingles, which finds
        every pair over the threshold and hardly any below it.
 
     Texts without words have no set and are linked with nothing.  Rows repeating a
@@ -160,7 +160,7 @@ def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     members = classes.select("rep", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = store(members.join(crowded, "bucket"), "buckets")
-    central = members.groupBy("rep").agg(F.sum("n").alias("weight"))
+    central = store(members.groupBy("rep").agg(F.sum("n").alias("weight")), "weights")
     weighed = members.join(central, "rep")
     hubs = weighed.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("rep")).alias("minus"))).alias("top"))
     pairs = (members.join(hubs.select("bucket", (-F.col("top.minus")).alias("hub")), "bucket").where("rep != hub")
@@ -169,23 +169,24 @@ def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
                  .mapInArrow(_full_sets(shingle_words), "doc_id long, shingles binary"), "sets")
     links = store(_confirmed(pairs, sets, min_percent), "links")
 
-    grouped = store(smallest_reachable(links), "groups")
-    links = links.unionByName(_links_past_hubs(members, grouped, sets, min_percent))
-    groups = store(smallest_reachable(links), "groups")
+    groups = smallest_reachable(links.unionByName(_links_past_hubs(members, central, links, sets, min_percent)))
 
     named = classes.join(groups, F.col("rep") == F.col("node"), "left").select(*same, F.coalesce("component", "rep").alias("component_id"))
     return (sketches.join(named, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _links_past_hubs(members: DataFrame, grouped: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Links between different groups that share a bucket, found by their rarest shingles."""
-    placed = members.join(grouped, F.col("rep") == F.col("node"), "left").select(
-        "bucket", "rep", F.coalesce("component", "rep").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_docs = placed.join(mixed.select("bucket"), "bucket", "left_semi").select("rep", "component").distinct()
-    sizes = placed.select("rep", "component").distinct().groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    open_docs = store(open_docs.join(sizes, "component"), "open")
+def _links_past_hubs(members: DataFrame, central: DataFrame, links: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links between documents of one bucket that are not linked to the same hub, found by their rarest shingles."""
+    linked = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = (linked.join(central, F.col("b") == F.col("rep")).select(F.col("a").alias("rep"), "weight", F.col("b").alias("hub"))
+            .unionByName(central.select("rep", "weight", F.col("rep").alias("hub"))))
+    hubs = store(near.groupBy("rep").agg(F.max(F.struct("weight", "hub"))["hub"].alias("hub")), "hubs")
+    placed = members.select("bucket", "rep").join(hubs, "rep")
+    mixed = placed.groupBy("bucket").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low != high")
+    sizes = hubs.groupBy("hub").agg(F.count(F.lit(1)).alias("size"))
+    open_docs = placed.join(mixed.select("bucket"), "bucket", "left_semi").select("rep", "hub").distinct()
+    open_docs = store(open_docs.join(sizes, "hub"), "open")
     open_sets = sets.join(open_docs.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +208,7 @@ def _links_past_hubs(members: DataFrame, grouped: DataFrame, sets: DataFrame, mi
     a, b = prefixes.alias("a"), prefixes.alias("b")
     pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.own") == F.col("b.other"))
                     & (F.col("a.other") == F.col("b.own"))
-                    & (F.struct("a.size", "a.component") < F.struct("b.size", "b.component")))
+                    & (F.struct("a.size", "a.hub") < F.struct("b.size", "b.hub")))
              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
     return _confirmed(pairs, sets, min_percent)
 
