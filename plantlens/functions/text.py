@@ -35,7 +35,7 @@ def signal_name(c: Column | str) -> Column:
 def family_label(c: Column | str) -> Column:
     """A product family trimmed, with only its first letter upper-case ('BRACKET ' -> 'Bracket')."""
     t = trimmed(c)
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substr(t, F.lit(2))))
 
 
 def _canonical(text: str | None) -> str | None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlens.config import MACHINE_STATES
+from plantlens.functions.text import code_upper
 from plantlens.functions.time import micros_between, month_of
 from plantlens.operators.cleaning import (
     clean_declarations,
@@ -64,18 +66,15 @@ def load_state_events(spark: SparkSession, root: str, out: str | None = None,
     t = PlantTables(spark, root)
     out = out or table_path(spark, root, "state_events_clean")
     quarantine = quarantine or table_path(spark, root, "state_events_quarantine")
-    events = clean_state_events(t.state_events(), dedupe=False).select("event_id")
-    raw = t.state_events().dropDuplicates(["event_id"])
-    flagged = (raw.join(events.withColumn("_state_ok", F.lit(True)), "event_id", "left")
-               .join(machine_flags(t.machines()), "machine_id", "left"))
-    rule = (F.when(F.col("_state_ok").isNull(), F.lit("unknown_state"))
-             .when(F.col("_known").isNull(), F.lit("unknown_machine")))
-    flagged = flagged.withColumn("rule", rule)
+    known_state = F.coalesce(code_upper("state").isin(*MACHINE_STATES), F.lit(False))
+    rule = F.when(~known_state, F.lit("unknown_state")).when(F.col("_known").isNull(), F.lit("unknown_machine"))
+    flagged = (t.state_events().dropDuplicates(["event_id"]).join(machine_flags(t.machines()), "machine_id", "left")
+               .withColumn("rule", rule))
     clean = (clean_state_events(flagged.where(F.col("rule").isNull()), dedupe=False)
              .withColumn("month", month_of("ts")))
     cols = ["event_id", "machine_id", "ts", "state", "reason_code", "received_at"]
     overwrite_table(clean.select(*cols, "month"), out, ["month"], order=["machine_id", "ts"])
-    overwrite_table(flagged.where(F.col("rule").isNotNull()).drop("_state_ok", "_known"), quarantine)
+    overwrite_table(flagged.where(F.col("rule").isNotNull()).drop("_known"), quarantine)
     return spark.read.parquet(out).select(*cols)
 
 

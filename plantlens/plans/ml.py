@@ -293,18 +293,18 @@ def machine_clusters(spark: SparkSession, root: str, k: int = 4, seeds: int = 8,
         feats = feats.withColumn(f"{c}_z", F.when(sd > 0, (F.col(c) - F.avg(c).over(everyone)) / sd)
                                  .otherwise(F.lit(0.0)))
     vec = VectorAssembler(inputCols=[f"{c}_z" for c in CLUSTER_FEATURES], outputCol="features").transform(feats)
-    vec = vec.select("machine_id", "features").cache()
+    vec = materialize(vec.select("machine_id", "features"))
     n = vec.count()
     kk = max(1, min(k, n))
-    best, best_cost = None, None
+    best, best_rank = None, None
     for s in range(seeds):
         model = KMeans(k=kk, seed=s, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
         cost = model.summary.trainingCost
-        if len(model.clusterCenters()) == kk and (best_cost is None or cost < best_cost):
-            best, best_cost = model, cost
+        # Machines with equal features can leave fewer clusters than asked for.
+        rank = (-len(model.clusterCenters()), cost)
+        if best_rank is None or rank < best_rank:
+            best, best_rank = model, rank
     assigned = best.transform(vec).select("machine_id", F.col("prediction").alias("_c"))
     order = assigned.groupBy("_c").agg(F.min("machine_id").alias("_first"))
     order = order.withColumn("cluster", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int"))
-    out = assigned.join(order, "_c").select("machine_id", "cluster")
-    vec.unpersist()
-    return out
+    return assigned.join(order, "_c").select("machine_id", "cluster")

@@ -3,7 +3,9 @@
 An upsert replaces, inside the partitions a micro-batch touches, the rows
 whose keys the batch carries.  The merged partitions are first written to a
 staging folder named after the batch id and then swapped in with a dynamic
-partition overwrite, so a replayed batch produces the same table.  A
+partition overwrite.  A batch replayed after a stop finds its complete staging folder and
+swaps that in again, so a half-finished swap loses nothing.  Staging folders are
+numbered by batch, so a table belongs to one streaming checkpoint.  A
 partition that becomes empty keeps one tombstone row (all keys NULL) so the
 overwrite still replaces it; readers drop tombstones.
 """
@@ -41,6 +43,9 @@ def upsert_partitions(spark: SparkSession, path: str, schema: StructType, partit
     ``removals`` and ``inserts``.  Partition values are a per-batch set (days or
     months touched), small enough to list.
     """
+    if staged(spark, staging_folder(path, batch_id)):
+        swap_in(spark, path, schema, partition, batch_id)
+        return
     if touched is None:
         vals = removals.select(partition).union(inserts.select(partition)).distinct().collect()
         touched = [r[0] for r in vals if r[0] is not None]
@@ -66,13 +71,39 @@ def rewrite_partitions(spark: SparkSession, path: str, schema: StructType, parti
                                         for v in touched], schema)
     present = rows.select(partition).distinct()
     rows = rows.unionByName(tombstones.join(present, partition, "left_anti").select(*cols))
-    staging = f"{path}__staging/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.schema(schema).parquet(staging), path, [partition])
+    if not staged(spark, staging_folder(path, batch_id)):
+        rows.write.mode("overwrite").parquet(staging_folder(path, batch_id))
+    swap_in(spark, path, schema, partition, batch_id)
+
+
+def staging_folder(path: str, batch_id: int) -> str:
+    return f"{path}__staging/batch={batch_id}"
+
+
+def staged(spark: SparkSession, folder: str) -> bool:
+    """Whether a batch was written to its staging folder completely."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def swap_in(spark: SparkSession, path: str, schema: StructType, partition: str, batch_id: int) -> None:
+    """Replace the table's partitions by the staged ones."""
+    replace_partitions(spark.read.schema(schema).parquet(staging_folder(path, batch_id)), path, [partition])
+
+
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame | None:
+    """The small table as the last complete batch before ``before`` left it; None if there is none."""
+    earlier = next((b for b in range(before - 1, -1, -1) if staged(spark, staging_folder(path, b))), None)
+    return None if earlier is None else spark.read.schema(schema).parquet(staging_folder(path, earlier))
 
 
 def overwrite_small_table(spark: SparkSession, path: str, df: DataFrame, batch_id: int) -> None:
-    """Replace a small table (bounded by a dimension, e.g. one row per machine) via a batch staging folder."""
-    staging = f"{path}__staging/batch={batch_id}"
-    df.write.mode("overwrite").parquet(staging)
+    """Replace a small table (bounded by a dimension, e.g. one row per machine).
+
+    The batch's snapshot stays in its staging folder.  The next batch starts from
+    it, so a stop while the table is being replaced loses nothing.
+    """
+    staging = staging_folder(path, batch_id)
+    if not staged(spark, staging):
+        df.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)

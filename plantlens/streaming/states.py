@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantlens.operators.cleaning import clean_state_events
 from plantlens.streaming.feeds import read_feed, run_to_end, start
-from plantlens.streaming.sinks import overwrite_small_table, read_table_or_none
+from plantlens.streaming.sinks import latest_snapshot, overwrite_small_table, read_table_or_none
 
 CURRENT_STATE_DDL = ("machine_id bigint, state string, since timestamp_ntz, reason_code string, "
                      "event_id bigint")
@@ -33,7 +33,7 @@ def current_state_stream(spark: SparkSession, landing: str, out: str, checkpoint
     latest = _latest(events.withColumnRenamed("ts", "since"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        existing = read_table_or_none(spark, out, spark.createDataFrame([], CURRENT_STATE_DDL).schema)
+        existing = latest_snapshot(spark, out, spark.createDataFrame([], CURRENT_STATE_DDL).schema, batch_id)
         merged = batch if existing is None else existing.unionByName(batch)
         overwrite_small_table(spark, out, _latest(merged), batch_id)
 

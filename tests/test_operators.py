@@ -84,7 +84,7 @@ def test_exact_quantiles_small_and_large_groups(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
     names = ["p0", "p25", "p50", "p90", "p100"]
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names, accuracy=100).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names, ranges=10).collect()}
     for g, values in (("big", big), ("small", small)):
         assert got[g]["n"] == len(values)
         for p, name in zip(probs, names):

@@ -1,0 +1,70 @@
+"""Repeated events, days without planned time, one-sided samples and stops in the middle of a sink's write."""
+
+import datetime as dt
+import shutil
+
+import pytest
+from pyspark.sql import functions as F
+
+from plantlens.operators.stats import exact_quantiles, welch_test
+from plantlens.plans import efficiency, loads, report
+from plantlens.streaming.sinks import latest_snapshot, overwrite_small_table, upsert_partitions
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_state_events_are_loaded_once(spark, request, tmp_path, folder):
+    root = request.getfixturevalue(folder)
+    clean = loads.load_state_events(spark, root, f"file://{tmp_path}/clean", f"file://{tmp_path}/rejected")
+    rejected = spark.read.parquet(f"file://{tmp_path}/rejected")
+    both = clean.select("event_id").union(rejected.select("event_id"))
+    every = spark.read.parquet(f"{root}/state_events.parquet").select("event_id").distinct().count()
+    assert both.count() == both.distinct().count() == every
+
+
+def test_scorecard_oee_agrees_with_the_loss_breakdown(spark, sf01):
+    """Both divide the good pieces' ideal time by planned time, leaving out days spent OFF."""
+    card = report.machine_scorecard(spark, sf01).select("machine_id", "month", "oee")
+    days = efficiency.oee_by_machine_day(spark, sf01)
+    planned = (days.where("planned_us > 0").groupBy("machine_id", F.trunc("day", "month").alias("month"))
+               .agg((F.sum(F.col("oee") * F.col("planned_us")) / F.sum("planned_us")).alias("expected")))
+    rows = card.join(planned, ["machine_id", "month"]).where("oee IS NOT NULL AND expected IS NOT NULL").collect()
+    assert rows and all(abs(r["oee"] - r["expected"]) < 1e-9 for r in rows)
+
+
+def test_welch_keeps_groups_with_one_side(spark):
+    rows = spark.createDataFrame([("L1", "B", 1.0), ("L2", "A", 1.0), ("L2", "C", 2.0)], "line string, shift string, x double")
+    got = {r["line"]: (r["n_a"], r["n_b"], r["diff"]) for r in welch_test(rows, ["line"], "shift", "C", "A", "x").collect()}
+    assert got == {"L1": (0, 0, None), "L2": (1, 1, 1.0)}
+
+
+def test_quantiles_of_constant_tied_and_spread_groups(spark):
+    values = ([("constant", 5.0)] * 500 + [("tied", float(i % 3)) for i in range(500)] + [("one", 7.0)]
+              + [("spread", float(i * i)) for i in range(20_001)])
+    got = exact_quantiles(spark.createDataFrame(values, "g string, x double"), ["g"], "x", [0.25, 0.5, 0.9], ["a", "b", "c"])
+    expected = {r["g"]: r["q"] for r in spark.createDataFrame(values, "g string, x double").groupBy("g")
+                .agg(F.percentile("x", [0.25, 0.5, 0.9]).alias("q")).collect()}
+    rows = got.collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert [r["a"], r["b"], r["c"]] == pytest.approx(expected[r["g"]])
+
+
+def test_replayed_batch_restores_a_half_swapped_partition(spark, tmp_path):
+    schema = spark.createDataFrame([], "id long, x long, day date").schema
+    path, day = f"file://{tmp_path}/table", dt.date(2024, 1, 1)
+    rows = lambda *r: spark.createDataFrame([(i, x, day) for i, x in r], schema)
+    upsert_partitions(spark, path, schema, "day", rows(), rows((1, 10), (2, 20)), ["id"], 0)
+    upsert_partitions(spark, path, schema, "day", rows((2, 20)), rows((2, 21)), ["id"], 1)
+    shutil.rmtree(tmp_path / "table" / "day=2024-01-01")
+    upsert_partitions(spark, path, schema, "day", rows((2, 20)), rows((2, 21)), ["id"], 1)
+    assert sorted((r["id"], r["x"]) for r in spark.read.schema(schema).parquet(path).where("id IS NOT NULL").collect()) == [(1, 10), (2, 21)]
+
+
+def test_small_table_survives_a_stop_between_delete_and_write(spark, tmp_path):
+    path = f"file://{tmp_path}/states"
+    first = spark.createDataFrame([(1, "RUN"), (2, "OFF")], "machine_id long, state string")
+    overwrite_small_table(spark, path, first, 0)
+    shutil.rmtree(tmp_path / "states")
+    kept = latest_snapshot(spark, path, first.schema, 1)
+    assert sorted(r["machine_id"] for r in kept.collect()) == [1, 2]
+    assert latest_snapshot(spark, path, first.schema, 0) is None
