@@ -22,7 +22,7 @@ BUCKETS = 1 << 18
 DIMENSIONS = 8
 NGRAMS = (3,)
 
-#: The model is fitted on at most this many labelled documents; the held-out score no longer gains from more.
+#: The model is fitted on at most this many labelled documents, which bounds what the driver holds.
 TRAINING_DOCUMENTS = 6000
 EPOCHS = 6
 

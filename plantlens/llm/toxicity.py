@@ -24,7 +24,7 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 6
 
-#: The network is fitted on at most this many labelled documents; the held-out score no longer gains from more.
+#: The network is fitted on at most this many labelled documents, which bounds what the driver holds.
 TRAINING_DOCUMENTS = 10000
 EPOCHS = 2
 MOST_REPEATS = 4
