@@ -198,9 +198,10 @@ def _links_past_hubs(members: DataFrame, central: DataFrame, links: DataFrame, s
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["cell", "n"])
 
     # The order only has to be the same everywhere; counts per cell of a fixed table put rare shingles first.
-    counted = open_sets.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    # They arrive as Arrow columns: a Python row per cell would take the driver some hundred bytes each.
+    counted = open_sets.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     rarity = np.zeros(RARITY_CELLS, dtype=np.int64)
-    rarity[counted["cell"]] = counted["n"]
+    rarity[counted["cell"].to_numpy()] = counted["n"].to_numpy()
     prefixes = (open_sets.mapInArrow(_rare_first_prefixes(min_percent, rarity), "id long, own int, other int, shingle long")
                 .join(open_docs, F.col("id") == F.col("rep")).drop("rep"))
     prefixes = store(prefixes, "prefixes")

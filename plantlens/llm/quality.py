@@ -26,6 +26,9 @@ NGRAMS = (3,)
 TRAINING_DOCUMENTS = 6000
 EPOCHS = 6
 
+#: Texts are turned into features in small blocks while fitting, since the driver has less memory to spare than a task.
+FITTING_BLOCK_BYTES = 1 << 16
+
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(text number, hash bucket)`` of every feature in a block of texts.
@@ -76,7 +79,7 @@ def fit_quality(texts: list[str], labels: list[int], epochs: int = EPOCHS, rate:
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((DIMENSIONS, 2), dtype=np.float32), np.zeros(2, dtype=np.float32)
     bags = []
-    for _, _, data, offsets in text_blocks(pa.array(texts, pa.string())):
+    for _, _, data, offsets in text_blocks(pa.array(texts, pa.string()), FITTING_BLOCK_BYTES):
         owner, found = features(data, offsets)
         found = found[np.argsort(owner, kind="stable")]
         for part in np.split(found, np.cumsum(np.bincount(owner, minlength=len(offsets) - 1))[:-1]):
