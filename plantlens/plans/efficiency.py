@@ -13,6 +13,7 @@ from plantlens.operators.cleaning import clean_readings
 from plantlens.operators.intervals import cut_intervals, downtime_episodes, state_intervals
 from plantlens.operators.joins import range_join
 from plantlens.operators.oee import oee_daily_sums, state_time_by_day, with_oee_ratios
+from plantlens.operators.stats import linear_trend
 from plantlens.plans.common import clean_decl
 from plantlens.plans.reference_sql import DAY_PIECES_CTE, EPISODES_CTE, INTERVALS_CTE, in_period, with_ctes
 from plantlens.sources.readers import PlantTables
@@ -86,6 +87,31 @@ def reliability_by_machine(spark: SparkSession, root: str, period: Period = ANAL
             .withColumn("mttr_minutes", ratio(F.col("fault_hours") * 60, F.col("faults"))))
 
 
+def mtbf_trend_monthly(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Run hours per fault of each machine and month, preventive orders closed in it, and the trend over the months.
+
+    A fault counts in the month it starts.  ``trend_hours`` is the least-squares
+    slope over the machine's months with faults: hours gained per month, NULL
+    below three such months.
+    """
+    t = PlantTables(spark, root)
+    iv = _intervals(t, period)
+    run_us = F.sum(F.when(F.col("state") == "RUN", F.col("dur_us")).otherwise(0))
+    time = cut_intervals(iv, "month").groupBy("machine_id", "month").agg(_hours(run_us).alias("run_hours"))
+    faults = (downtime_episodes(iv, ("FAULT",)).groupBy("machine_id", month_of("start_ts").alias("month"))
+              .agg(F.count(F.lit(1)).alias("_faults")))
+    orders = (t.maintenance().where((code_upper("kind") == "PREVENTIVE") & F.col("closed_at").isNotNull())
+              .groupBy("machine_id", month_of("closed_at").alias("month")).agg(F.count(F.lit(1)).alias("_orders")))
+    months = (time.join(faults, ["machine_id", "month"], "left").join(orders, ["machine_id", "month"], "left")
+              .select("machine_id", "month", F.coalesce("_faults", F.lit(0)).alias("faults"), "run_hours",
+                      ratio("run_hours", F.coalesce("_faults", F.lit(0))).alias("mtbf_hours"),
+                      F.coalesce("_orders", F.lit(0)).alias("preventive_orders")))
+    points = (months.where(F.col("mtbf_hours").isNotNull())
+              .withColumn("_x", (F.year("month") * 12 + F.month("month")).cast("double")))
+    trend = linear_trend(points, ["machine_id"], "_x", "mtbf_hours")
+    return months.join(trend.select("machine_id", F.col("slope").alias("trend_hours")), "machine_id", "left")
+
+
 def downtime_cost_by_reason(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Downtime hours and their cost per line, state and reason; hours of machines without a cost apart."""
     t = PlantTables(spark, root)
@@ -270,6 +296,24 @@ r AS (SELECT m.machine_id, coalesce(f.faults, 0)::BIGINT AS faults, coalesce(t.r
       FROM machines m LEFT JOIN t USING (machine_id) LEFT JOIN f USING (machine_id))
 SELECT *, run_hours / nullif(faults, 0) AS mtbf_hours, 60 * fault_hours / nullif(faults, 0) AS mttr_minutes FROM r"""
 
+MTBF_TREND_MONTHLY_SQL = with_ctes(EPISODES_CTE) + """,
+cut AS (
+  SELECT machine_id, state, m::DATE AS month,
+         epoch_us(least(end_ts, m + INTERVAL 1 MONTH)) - epoch_us(greatest(start_ts, m)) AS dur_us
+  FROM (SELECT *, unnest(generate_series(date_trunc('month', start_ts)::TIMESTAMP, end_ts - INTERVAL 1 MICROSECOND,
+                                         INTERVAL 1 MONTH)) AS m FROM intervals) x),
+t AS (SELECT machine_id, month, sum(CASE WHEN state = 'RUN' THEN dur_us ELSE 0 END) / 3600000000.0 AS run_hours
+      FROM cut GROUP BY 1, 2),
+f AS (SELECT machine_id, date_trunc('month', start_ts)::DATE AS month, count(*) AS n FROM episodes WHERE state = 'FAULT' GROUP BY 1, 2),
+o AS (SELECT machine_id, date_trunc('month', closed_at)::DATE AS month, count(*) AS n FROM maintenance
+      WHERE upper(trim(kind)) = 'PREVENTIVE' AND closed_at IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT t.machine_id, t.month, coalesce(f.n, 0)::BIGINT AS faults, run_hours, run_hours / f.n AS mtbf_hours,
+             coalesce(o.n, 0)::BIGINT AS preventive_orders
+      FROM t LEFT JOIN f USING (machine_id, month) LEFT JOIN o USING (machine_id, month)),
+s AS (SELECT machine_id, regr_slope(mtbf_hours, year(month) * 12 + month(month)) AS slope FROM r
+      WHERE mtbf_hours IS NOT NULL GROUP BY 1 HAVING count(*) >= 3)
+SELECT r.*, s.slope AS trend_hours FROM r LEFT JOIN s USING (machine_id)"""
+
 DOWNTIME_COST_BY_REASON_SQL = with_ctes(INTERVALS_CTE) + """,
 d AS (SELECT m.line_code, i.state, i.reason_code, i.dur_us, m.hourly_cost_cents
       FROM intervals i LEFT JOIN machines m USING (machine_id) WHERE i.state IN ('IDLE', 'SETUP', 'FAULT'))

@@ -10,6 +10,7 @@ from plantlens.functions.numeric import ratio
 from plantlens.functions.text import code_upper
 from plantlens.functions.time import micros_between, month_of
 from plantlens.operators.cleaning import run_pieces, runs_with_cycle, valid_runs
+from plantlens.operators.reasons import with_cause
 from plantlens.operators.sequence import with_previous
 from plantlens.plans.common import clean_decl
 from plantlens.plans.reference_sql import CLEAN_DECL_CTE, in_period, with_ctes
@@ -35,6 +36,27 @@ def work_order_fulfilment(spark: SparkSession, root: str) -> DataFrame:
                     "finished_at", "due_at", late.alias("is_late")))
 
 
+def first_pass_yield_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each work order's pieces: good on the first pass, scrapped for rework and discarded.
+
+    Scrap counts as rework when its reason is a listed one that allows it, and
+    as a discard otherwise.
+    """
+    t = PlantTables(spark, root)
+    runs = t.runs().where(F.col("order_id").isNotNull()).select("run_id", "order_id")
+    rework = F.when(F.col("counts_as_rework"), F.col("scrap_qty")).otherwise(0)
+    # Summed per run and reason first, so the reason texts meet few rows.
+    by_reason = (clean_decl(t).groupBy("run_id", "scrap_reason")
+                 .agg(F.sum("total_qty").alias("total_qty"), F.sum("scrap_qty").alias("scrap_qty")))
+    sums = (with_cause(by_reason, t.scrap_reasons()).join(runs, "run_id").groupBy("order_id")
+            .agg(F.sum("total_qty").alias("_total"), F.sum("scrap_qty").alias("_scrap"), F.sum(rework).alias("_rework")))
+    total, scrap, again = (F.coalesce(c, F.lit(0)) for c in ("_total", "_scrap", "_rework"))
+    return (t.work_orders().select("order_id").join(sums, "order_id", "left")
+            .select("order_id", total.alias("total_qty"), (total - scrap).alias("first_pass_qty"),
+                    again.alias("rework_qty"), (scrap - again).alias("discard_qty"),
+                    ratio(total - scrap, total).alias("first_pass_yield")))
+
+
 def work_order_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Closed work orders finished after their due time, with the hours late."""
     t = PlantTables(spark, root)
@@ -115,3 +137,14 @@ SELECT product_id, count(*)::BIGINT AS runs, sum(pieces)::BIGINT AS pieces, sum(
        sum(pieces) * 3600000000.0 / nullif(sum(us), 0) AS pieces_per_hour,
        sum(us)::DOUBLE / nullif(sum(pieces * cycle), 0) AS time_ratio
 FROM r GROUP BY 1"""
+
+# Needs a function ``nfkc(text)`` for the compatibility form of Unicode texts, which DuckDB lacks.
+FIRST_PASS_YIELD_BY_ORDER_SQL = with_ctes(CLEAN_DECL_CTE) + """,
+p AS (SELECT r.order_id, d.total_qty, d.scrap_qty, CASE WHEN s.counts_as_rework THEN d.scrap_qty ELSE 0 END AS rework
+      FROM clean_decl d JOIN runs r USING (run_id)
+      LEFT JOIN scrap_reasons s ON s.reason_code = upper(regexp_replace(nfkc(d.scrap_reason), '[\\s-]', '', 'g'))),
+q AS (SELECT order_id, sum(total_qty) AS total, sum(scrap_qty) AS scrap, sum(rework) AS rework FROM p GROUP BY 1)
+SELECT o.order_id, coalesce(total, 0)::BIGINT AS total_qty, coalesce(total - scrap, 0)::BIGINT AS first_pass_qty,
+       coalesce(rework, 0)::BIGINT AS rework_qty, coalesce(scrap - rework, 0)::BIGINT AS discard_qty,
+       (total - scrap)::DOUBLE / nullif(total, 0) AS first_pass_yield
+FROM work_orders o LEFT JOIN q USING (order_id)"""

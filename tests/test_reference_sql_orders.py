@@ -1,5 +1,7 @@
 """Work order and data quality jobs against their reference SQL (DuckDB)."""
 
+import unicodedata
+
 import pytest
 
 from plantlens.plans import orders, quality
@@ -23,3 +25,13 @@ def test_matches_reference_sql(spark, request, folder, name):
     got = job(spark, root).toPandas()
     expected = duck(root).execute(sql).fetch_df()
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_first_pass_yield_matches_reference_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    con = duck(root)
+    con.create_function("nfkc", lambda text: unicodedata.normalize("NFKC", text), ["VARCHAR"], "VARCHAR")
+    got = orders.first_pass_yield_by_order(spark, root).toPandas()
+    assert_same_rows(got, con.execute(orders.FIRST_PASS_YIELD_BY_ORDER_SQL).fetch_df())
+    assert got["rework_qty"].sum() > 0 and got["discard_qty"].sum() > 0

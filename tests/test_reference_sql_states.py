@@ -12,6 +12,7 @@ CASES = {
     "downtime_episodes": (efficiency.downtime_episode_list, efficiency.DOWNTIME_EPISODES_SQL),
     "micro_stops": (efficiency.micro_stops, efficiency.MICRO_STOPS_SQL),
     "reliability_by_machine": (efficiency.reliability_by_machine, efficiency.RELIABILITY_BY_MACHINE_SQL),
+    "mtbf_trend_monthly": (efficiency.mtbf_trend_monthly, efficiency.MTBF_TREND_MONTHLY_SQL),
     "downtime_cost_by_reason": (efficiency.downtime_cost_by_reason, efficiency.DOWNTIME_COST_BY_REASON_SQL),
     "utilization_heatmap": (efficiency.utilization_heatmap, efficiency.UTILIZATION_HEATMAP_SQL),
     "maintenance_cost_by_machine": (efficiency.maintenance_cost_by_machine,
