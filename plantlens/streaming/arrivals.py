@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlens.config import MICROS_PER_HOUR
 from plantlens.functions.numeric import ratio
-from plantlens.functions.time import add_micros, micros_between
+from plantlens.functions.time import add_micros, micros_between, minute_start
 from plantlens.operators.sequence import running_max_before
 from plantlens.sources.readers import PlantTables
 
@@ -18,12 +18,19 @@ def late_readings(telemetry: DataFrame, allowed_delay_hours: float = 1.0) -> Dat
     Replays the feed in arrival order ``(received_at, reading_id)``: the
     watermark at a reading is the greatest ``ts`` that arrived before it minus
     the allowed delay, and the reading is late when its ``ts`` is below it.
-    Only the first arrival of a ``reading_id`` counts.  The running maximum is
-    computed per arrival day and carried across days, so the replay is
-    parallel.
+    Only the first arrival of a ``reading_id`` counts.  Readings are ordered
+    within their arrival minute only; the greatest ``ts`` of earlier minutes is
+    carried over the minutes of a day and then over the days.
     """
-    first = telemetry.dropDuplicates(["reading_id"]).withColumn("_bucket", F.to_date("received_at"))
-    seen = running_max_before(first, [], "_bucket", ["received_at", "reading_id"], F.col("ts"), "_max_ts")
+    first = telemetry.dropDuplicates(["reading_id"]).withColumn("_minute", minute_start("received_at"))
+    minutes = (first.groupBy("_minute").agg(F.max("ts").alias("_top"))
+               .withColumn("_day", F.to_date("_minute")))
+    minutes = running_max_before(minutes, [], "_day", ["_minute"], F.col("_top"), "_earlier")
+    arrived = (Window.partitionBy("_minute").orderBy("received_at", "reading_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    seen = (first.withColumn("_within", F.max("ts").over(arrived))
+            .join(minutes.select("_minute", "_earlier"), "_minute", "left")
+            .withColumn("_max_ts", F.greatest("_within", "_earlier")))
     delay = int(allowed_delay_hours * MICROS_PER_HOUR)
     late = F.col("ts") < add_micros(F.col("_max_ts"), -delay)
     per = seen.groupBy("machine_id").agg(

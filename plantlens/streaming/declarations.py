@@ -1,168 +1,70 @@
-"""Streaming ingest of piece declarations: upserts of corrections, quarantine and hourly scrap rates.
+"""Streaming ingest of piece declarations: corrections, quarantine and hourly scrap rates.
 
 Declarations arrive as an append log; a correction re-sends a ``decl_id``
-with a higher ``version``, sometimes days later, and rows arrive twice.
-A streaming aggregation keyed by ``decl_id`` (JVM-side state, update mode)
-keeps the highest version's row with ``max_by`` and the set of days and
-arrival months of every version seen.  Each micro-batch emits the keys it
-touched; the sink then
-
-* removes the declaration from every day it may live in (the days of all its
-  versions) of the clean table, partitioned by day of ``ts``, and adds the
-  highest version to its day if it is valid;
-* does the same in the quarantine table (partitioned by month of arrival)
-  for a highest version that fails validation, with the first rule it breaks;
-* recomputes hourly pieces and scrap rate for every day it touched, from
-  the clean table, so a correction is retracted from its old hour.
-
-Repeats and late lower versions leave the aggregate unchanged, so they
-rewrite the same rows.  Every write replaces whole partitions computed from
-the batch, so a replayed batch leaves the same tables.
+with a higher ``version``, sometimes days later, and rows arrive twice.  The
+stream appends every row with the first validation rule it breaks.  Readers
+take the highest version of each declaration: a correction replaces what it
+corrects, wherever and whenever that was made, and repeats change nothing.
+The stream keeps no state, and the file sink's log makes each row appear once
+across restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlens.functions.numeric import ratio
-from plantlens.functions.time import hour_start, micros_between, month_of
-from plantlens.operators.cleaning import declaration_rule, machine_flags
+from plantlens.functions.time import hour_start
+from plantlens.operators.cleaning import declaration_rule, latest_versions, machine_flags
+from plantlens.sources.schemas import SCHEMAS
 from plantlens.streaming.feeds import read_feed, run_to_end, start
-from plantlens.streaming.sinks import live_rows, read_table_or_none, rewrite_partitions, upsert_partitions
-
-_EPOCH = "1970-01-01 00:00:00"
-
-_ROW_COLUMNS = ("decl_id", "version", "run_id", "machine_id", "product_id", "ts_us", "total_qty", "scrap_qty",
-                "scrap_reason", "operator_code", "source", "received_us", "rule")
-
-CLEAN_SCHEMA = StructType([
-    StructField("decl_id", LongType()), StructField("version", IntegerType()), StructField("run_id", LongType()),
-    StructField("machine_id", LongType()), StructField("product_id", LongType()),
-    StructField("ts", TimestampNTZType()), StructField("total_qty", LongType()),
-    StructField("scrap_qty", LongType()), StructField("good_qty", LongType()),
-    StructField("received_at", TimestampNTZType()), StructField("day", DateType())])
-QUARANTINE_SCHEMA = StructType([
-    StructField("decl_id", LongType()), StructField("version", IntegerType()), StructField("run_id", LongType()),
-    StructField("machine_id", LongType()), StructField("product_id", LongType()),
-    StructField("ts", TimestampNTZType()), StructField("total_qty", LongType()),
-    StructField("scrap_qty", LongType()), StructField("scrap_reason", StringType()),
-    StructField("operator_code", StringType()), StructField("source", StringType()),
-    StructField("received_at", TimestampNTZType()), StructField("rule", StringType()),
-    StructField("month", DateType())])
-HOURLY_SCHEMA = StructType([
-    StructField("machine_id", LongType()), StructField("hour", TimestampNTZType()),
-    StructField("total_qty", LongType()), StructField("scrap_qty", LongType()),
-    StructField("scrap_rate", DoubleType()), StructField("day", DateType())])
-
-
-def _ntz(us: str) -> F.Column:
-    return F.timestamp_add("MICROSECOND", F.col(us), F.lit(_EPOCH).cast("timestamp_ntz"))
-
-
-def _micros(ts: str) -> F.Column:
-    return micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
-
-
-def declaration_changes(raw: DataFrame, machines: DataFrame) -> DataFrame:
-    """Per ``decl_id`` touched by a micro-batch: its highest version with the rule it fails, and where versions lived.
-
-    ``days`` holds the day of ``ts`` and ``months`` the month of arrival of
-    every version seen so far, a superset of where the stored row can be.
-    Copies of a ``(decl_id, version)`` are equal, so ``max_by`` is exact and
-    the sets grow with distinct versions only, not with repeats.
-    """
-    flagged = raw.join(machine_flags(machines), "machine_id", "left")
-    rows = flagged.select(
-        "decl_id", "version", "run_id", "machine_id", "product_id", _micros("ts").alias("ts_us"), "total_qty",
-        "scrap_qty", "scrap_reason", "operator_code", "source", _micros("received_at").alias("received_us"),
-        declaration_rule(F.col("_known")).alias("rule"))
-    return (rows.groupBy("decl_id")
-            .agg(F.max_by(F.struct(*_ROW_COLUMNS), F.col("version")).alias("row"),
-                 F.collect_set(F.to_date(_ntz("ts_us"))).alias("days"),
-                 F.collect_set(month_of(_ntz("received_us"))).alias("months"))
-            .select("row.*", "days", "months"))
-
-
-class DeclarationTables:
-    """Where the declaration stream writes: clean table, quarantine and hourly scrap rates."""
-
-    def __init__(self, clean: str, quarantine: str, hourly: str | None = None):
-        self.clean = clean
-        self.quarantine = quarantine
-        self.hourly = hourly
-
-    def apply(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes; keep it so the stateful aggregation runs once per micro-batch.
-        changes = changes.withColumn("ts", _ntz("ts_us")).withColumn("received_at", _ntz("received_us")).persist()
-        valid = F.col("rule").isNull()
-        removals = changes.select("decl_id", F.explode("days").alias("day"))
-        inserts = changes.where(valid).select(
-            "decl_id", "version", "run_id", "machine_id", "product_id", "ts", "total_qty", "scrap_qty",
-            (F.col("total_qty") - F.col("scrap_qty")).alias("good_qty"), "received_at", F.to_date("ts").alias("day"))
-        days = [r[0] for r in removals.select("day").union(inserts.select("day")).distinct().collect()
-                if r[0] is not None]
-        upsert_partitions(spark, self.clean, CLEAN_SCHEMA, "day", removals, inserts, ["decl_id"], batch_id, days)
-
-        q_removals = changes.select("decl_id", F.explode("months").alias("month"))
-        q_inserts = changes.where(~valid).select(
-            "decl_id", "version", "run_id", "machine_id", "product_id", "ts", "total_qty", "scrap_qty",
-            "scrap_reason", "operator_code", "source", "received_at", "rule", month_of("received_at").alias("month"))
-        upsert_partitions(spark, self.quarantine, QUARANTINE_SCHEMA, "month", q_removals, q_inserts, ["decl_id"],
-                          batch_id)
-
-        if self.hourly and days:
-            clean = live_rows(spark.read.schema(CLEAN_SCHEMA).parquet(self.clean).where(F.col("day").isin(days)),
-                              "decl_id")
-            hourly = (clean.groupBy("machine_id", hour_start("ts").alias("hour"))
-                      .agg(F.sum("total_qty").alias("total_qty"), F.sum("scrap_qty").alias("scrap_qty"))
-                      .withColumn("scrap_rate", ratio("scrap_qty", "total_qty"))
-                      .withColumn("day", F.to_date("hour")))
-            rewrite_partitions(spark, self.hourly, HOURLY_SCHEMA, "day", hourly, days, batch_id)
-        changes.unpersist()
-
-
-def declarations_stream(spark: SparkSession, landing: str, machines: DataFrame, tables: DeclarationTables,
-                        checkpoint: str, trigger: str = "available", max_files_per_trigger: int = 1):
-    """Start the declaration ingest stream over a landing folder."""
-    changes = declaration_changes(read_feed(spark, landing, "declarations", max_files_per_trigger), machines)
-    writer = (changes.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: tables.apply(spark, batch, batch_id))
+from plantlens.streaming.sinks import read_table
+
+CHECKED_SCHEMA = StructType([*SCHEMAS["declarations"].fields, StructField("rule", StringType())])
+
+
+def declarations_stream(spark: SparkSession, landing: str, machines: DataFrame, out: str, checkpoint: str,
+                        trigger: str = "available", max_files_per_trigger: int = 1):
+    """Append everything that lands, with the ``rule`` a row breaks (NULL when valid), to the table at ``out``."""
+    raw = read_feed(spark, landing, "declarations", max_files_per_trigger)
+    checked = (raw.join(machine_flags(machines), "machine_id", "left")
+               .withColumn("rule", declaration_rule(F.col("_known")))
+               .select(*CHECKED_SCHEMA.fieldNames()))
+    writer = (checked.writeStream.outputMode("append").format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint))
     return start(writer, trigger)
 
 
-def clean_table(spark: SparkSession, path: str) -> DataFrame:
-    t = read_table_or_none(spark, path, CLEAN_SCHEMA)
-    t = t if t is not None else spark.createDataFrame([], CLEAN_SCHEMA)
-    return live_rows(t, "decl_id").drop("day")
+def clean_table(spark: SparkSession, out: str) -> DataFrame:
+    """Each declaration's highest version, if it is valid."""
+    latest = latest_versions(read_table(spark, out, CHECKED_SCHEMA)).where(F.col("rule").isNull())
+    return latest.select("decl_id", "version", "run_id", "machine_id", "product_id", "ts", "total_qty", "scrap_qty",
+                         (F.col("total_qty") - F.col("scrap_qty")).alias("good_qty"), "received_at")
+
+
+def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
+    """Each declaration's highest version, if it breaks a rule, with that ``rule``."""
+    return latest_versions(read_table(spark, out, CHECKED_SCHEMA)).where(F.col("rule").isNotNull())
 
 
-def hourly_table(spark: SparkSession, path: str) -> DataFrame:
-    t = read_table_or_none(spark, path, HOURLY_SCHEMA)
-    t = t if t is not None else spark.createDataFrame([], HOURLY_SCHEMA)
-    return live_rows(t, "machine_id").drop("day")
+def hourly_table(spark: SparkSession, out: str) -> DataFrame:
+    """Pieces and scrap rate per machine and hour of the clean declarations."""
+    return (clean_table(spark, out).groupBy("machine_id", hour_start("ts").alias("hour"))
+            .agg(F.sum("total_qty").alias("total_qty"), F.sum("scrap_qty").alias("scrap_qty"))
+            .withColumn("scrap_rate", ratio("scrap_qty", "total_qty")))
 
 
-def stream_declarations_ingest(spark: SparkSession, landing: str, machines: DataFrame, tables: DeclarationTables,
+def stream_declarations_ingest(spark: SparkSession, landing: str, machines: DataFrame, out: str,
                                checkpoint: str) -> DataFrame:
     """Ingest everything that has landed and return the clean declaration table."""
-    run_to_end(declarations_stream(spark, landing, machines, tables, checkpoint))
-    return clean_table(spark, tables.clean)
+    run_to_end(declarations_stream(spark, landing, machines, out, checkpoint))
+    return clean_table(spark, out)
 
 
-def stream_scrap_rate_hourly(spark: SparkSession, landing: str, machines: DataFrame, tables: DeclarationTables,
+def stream_scrap_rate_hourly(spark: SparkSession, landing: str, machines: DataFrame, out: str,
                              checkpoint: str) -> DataFrame:
     """Ingest everything that has landed and return hourly pieces and scrap rate per machine."""
-    run_to_end(declarations_stream(spark, landing, machines, tables, checkpoint))
-    return hourly_table(spark, tables.hourly)
+    run_to_end(declarations_stream(spark, landing, machines, out, checkpoint))
+    return hourly_table(spark, out)

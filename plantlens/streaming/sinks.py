@@ -1,13 +1,9 @@
-"""Idempotent upsert sinks for ``foreachBatch``.
-
-An upsert replaces, inside the partitions a micro-batch touches, the rows
-whose keys the batch carries.  The merged partitions are first written to a
-staging folder named after the batch id and then swapped in with a dynamic
-partition overwrite.  A batch replayed after a stop finds its complete staging folder and
-swaps that in again, so a half-finished swap loses nothing.  Staging folders are
-numbered by batch, so a table belongs to one streaming checkpoint.  A
-partition that becomes empty keeps one tombstone row (all keys NULL) so the
-overwrite still replaces it; readers drop tombstones.
+"""Change logs: every micro-batch writes its own folder, and readers take the newest row of each key.
+
+A batch's rows go to ``<table>/batch=<id>`` and nothing older is rewritten, so
+a late row costs no more than a fresh one.  A batch replayed after a stop
+replaces its own folder, which leaves the table as if it had run once.  A log
+belongs to one streaming checkpoint, since batches are numbered by it.
 """
 
 from __future__ import annotations
@@ -17,93 +13,43 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+COMPACTED = -1
+
 
-from plantlens.sources.writers import replace_partitions
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows, replacing what an earlier attempt of the same batch left."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_table_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table written by a stream; empty while nothing has been written."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def live_rows(df: DataFrame, key: str) -> DataFrame:
-    """Rows of a sink table without tombstones."""
-    return df.where(F.col(key).isNotNull())
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a change log with the number of their ``batch``."""
+    return read_table(spark, path, StructType([*schema.fields, StructField("batch", LongType())]))
 
 
-def upsert_partitions(spark: SparkSession, path: str, schema: StructType, partition: str,
-                      removals: DataFrame, inserts: DataFrame, key: Sequence[str], batch_id: int,
-                      touched: list | None = None) -> None:
-    """Delete ``removals`` (rows with ``key`` and ``partition``) and add ``inserts``, touching only their partitions.
+def newest_rows(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row that the latest batch wrote for each key; filters on key columns still reach the scan."""
+    values = [c for c in log.columns if c not in key and c != "batch"]
+    return (log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+            .select(*key, "_row.*"))
 
-    ``touched`` lists the partition values to rewrite; by default the values in
-    ``removals`` and ``inserts``.  Partition values are a per-batch set (days or
-    months touched), small enough to list.
-    """
-    if staged(spark, staging_folder(path, batch_id)):
-        swap_in(spark, path, schema, partition, batch_id)
-        return
-    if touched is None:
-        vals = removals.select(partition).union(inserts.select(partition)).distinct().collect()
-        touched = [r[0] for r in vals if r[0] is not None]
-    if not touched:
-        return
-    cols = [f.name for f in schema.fields]
-    existing = read_table_or_none(spark, path, schema)
-    if existing is not None:
-        kept = (live_rows(existing.where(F.col(partition).isin(touched)), key[0])
-                .join(removals.select(*key).distinct(), list(key), "left_anti"))
-    else:
-        kept = spark.createDataFrame([], schema)
-    merged = kept.select(*cols).unionByName(inserts.select(*cols))
-    rewrite_partitions(spark, path, schema, partition, merged, touched, batch_id)
-
-
-def rewrite_partitions(spark: SparkSession, path: str, schema: StructType, partition: str, rows: DataFrame,
-                       touched: list, batch_id: int) -> None:
-    """Replace the ``touched`` partitions of the table at ``path`` with ``rows`` (staged under the batch id)."""
-    cols = [f.name for f in schema.fields]
-    rows = rows.select(*cols)
-    tombstones = spark.createDataFrame([tuple(None if f.name != partition else v for f in schema.fields)
-                                        for v in touched], schema)
-    present = rows.select(partition).distinct()
-    rows = rows.unionByName(tombstones.join(present, partition, "left_anti").select(*cols))
-    if not staged(spark, staging_folder(path, batch_id)):
-        rows.write.mode("overwrite").parquet(staging_folder(path, batch_id))
-    swap_in(spark, path, schema, partition, batch_id)
-
-
-def staging_folder(path: str, batch_id: int) -> str:
-    return f"{path}__staging/batch={batch_id}"
-
-
-def staged(spark: SparkSession, folder: str) -> bool:
-    """Whether a batch was written to its staging folder completely."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
-
-
-def swap_in(spark: SparkSession, path: str, schema: StructType, partition: str, batch_id: int) -> None:
-    """Replace the table's partitions by the staged ones."""
-    replace_partitions(spark.read.schema(schema).parquet(staging_folder(path, batch_id)), path, [partition])
-
-
-def latest_snapshot(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame | None:
-    """The small table as the last complete batch before ``before`` left it; None if there is none."""
-    earlier = next((b for b in range(before - 1, -1, -1) if staged(spark, staging_folder(path, b))), None)
-    return None if earlier is None else spark.read.schema(schema).parquet(staging_folder(path, earlier))
-
-
-def overwrite_small_table(spark: SparkSession, path: str, df: DataFrame, batch_id: int) -> None:
-    """Replace a small table (bounded by a dimension, e.g. one row per machine).
-
-    The batch's snapshot stays in its staging folder.  The next batch starts from
-    it, so a stop while the table is being replaced loses nothing.
+
+def write_compacted(spark: SparkSession, path: str, schema: StructType, key: Sequence[str], target: str) -> None:
+    """Write the newest row of each key to a new log at ``target``.
+
+    Run it while the stream is stopped, then restart the stream with its old
+    checkpoint and ``target`` as its table.  The compacted rows count as older
+    than any batch, so a batch that the stream replays still wins.
     """
-    staging = staging_folder(path, batch_id)
-    if not staged(spark, staging):
-        df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    write_batch(newest_rows(read_log(spark, path, schema), key), target, COMPACTED)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from plantlens.operators.cleaning import clean_state_events
 from plantlens.streaming.feeds import read_feed, run_to_end, start
-from plantlens.streaming.sinks import latest_snapshot, overwrite_small_table, read_table_or_none
+from plantlens.streaming.sinks import read_log, write_batch
 
-CURRENT_STATE_DDL = ("machine_id bigint, state string, since timestamp_ntz, reason_code string, "
-                     "event_id bigint")
+CURRENT_STATE_SCHEMA = StructType([
+    StructField("machine_id", LongType()), StructField("state", StringType()),
+    StructField("since", TimestampNTZType()), StructField("reason_code", StringType()),
+    StructField("event_id", LongType())])
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -22,28 +25,27 @@ def _latest(df: DataFrame) -> DataFrame:
 
 def current_state_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                          trigger: str = "available", max_files_per_trigger: int = 1):
-    """Keep one row per machine with its latest state event by ``(ts, event_id)``.
+    """Keep each machine's latest state event by ``(ts, event_id)``.
 
     The latest event is a maximum, so it is the same whatever the arrival
     order and however often an event arrives; a late event with an older
     time never replaces it.  The streaming state holds one row per machine,
-    and the sink merges each batch into the table (one row per machine).
+    and each batch writes the machines it heard from.
     """
     events = clean_state_events(read_feed(spark, landing, "state_events", max_files_per_trigger), dedupe=False)
     latest = _latest(events.withColumnRenamed("ts", "since"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        existing = latest_snapshot(spark, out, spark.createDataFrame([], CURRENT_STATE_DDL).schema, batch_id)
-        merged = batch if existing is None else existing.unionByName(batch)
-        overwrite_small_table(spark, out, _latest(merged), batch_id)
-
-    writer = (latest.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (latest.writeStream.outputMode("update")
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, out, batch_id))
               .option("checkpointLocation", checkpoint))
     return start(writer, trigger)
 
 
+def current_state_table(spark: SparkSession, out: str) -> DataFrame:
+    """One row per machine with its current state, since when, and why."""
+    return _latest(read_log(spark, out, CURRENT_STATE_SCHEMA))
+
+
 def stream_machine_current_state(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Run the current-state stream over everything that has landed and return the table."""
     run_to_end(current_state_stream(spark, landing, out, checkpoint))
-    table = read_table_or_none(spark, out, spark.createDataFrame([], CURRENT_STATE_DDL).schema)
-    return table if table is not None else spark.createDataFrame([], CURRENT_STATE_DDL)
+    return current_state_table(spark, out)

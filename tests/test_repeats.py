@@ -1,14 +1,10 @@
-"""Repeated events, days without planned time, one-sided samples and stops in the middle of a sink's write."""
-
-import datetime as dt
-import shutil
+"""Repeated events, days without planned time, one-sided samples and tied values."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from plantlens.operators.stats import exact_quantiles, welch_test
 from plantlens.plans import efficiency, loads, report
-from plantlens.streaming.sinks import latest_snapshot, overwrite_small_table, upsert_partitions
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
@@ -47,24 +43,3 @@ def test_quantiles_of_constant_tied_and_spread_groups(spark):
     assert len(rows) == 4
     for r in rows:
         assert [r["a"], r["b"], r["c"]] == pytest.approx(expected[r["g"]])
-
-
-def test_replayed_batch_restores_a_half_swapped_partition(spark, tmp_path):
-    schema = spark.createDataFrame([], "id long, x long, day date").schema
-    path, day = f"file://{tmp_path}/table", dt.date(2024, 1, 1)
-    rows = lambda *r: spark.createDataFrame([(i, x, day) for i, x in r], schema)
-    upsert_partitions(spark, path, schema, "day", rows(), rows((1, 10), (2, 20)), ["id"], 0)
-    upsert_partitions(spark, path, schema, "day", rows((2, 20)), rows((2, 21)), ["id"], 1)
-    shutil.rmtree(tmp_path / "table" / "day=2024-01-01")
-    upsert_partitions(spark, path, schema, "day", rows((2, 20)), rows((2, 21)), ["id"], 1)
-    assert sorted((r["id"], r["x"]) for r in spark.read.schema(schema).parquet(path).where("id IS NOT NULL").collect()) == [(1, 10), (2, 21)]
-
-
-def test_small_table_survives_a_stop_between_delete_and_write(spark, tmp_path):
-    path = f"file://{tmp_path}/states"
-    first = spark.createDataFrame([(1, "RUN"), (2, "OFF")], "machine_id long, state string")
-    overwrite_small_table(spark, path, first, 0)
-    shutil.rmtree(tmp_path / "states")
-    kept = latest_snapshot(spark, path, first.schema, 1)
-    assert sorted(r["machine_id"] for r in kept.collect()) == [1, 2]
-    assert latest_snapshot(spark, path, first.schema, 0) is None
