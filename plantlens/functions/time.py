@@ -74,6 +74,13 @@ def shift_label(ts: Column | str) -> Column:
             .otherwise(F.lit(c)))
 
 
+def shift_start(ts: Column | str) -> Column:
+    """The instant at which an instant's shift starts; all shifts are equally long."""
+    first, length = SHIFT_STARTS[0][0], 24 // len(SHIFT_STARTS)
+    t = F.timestamp_add("HOUR", F.lit(-first), _col(ts))
+    return F.timestamp_add("HOUR", F.floor(F.hour(t) / length).cast("int") * length + first, date_start(F.to_date(t)))
+
+
 def production_day(ts: Column | str) -> Column:
     """The day the instant's shift starts: the night shift before 06:00 belongs to the previous day."""
     t = _col(ts)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlens.config import ANALYSIS_PERIOD, DOWNTIME_STATES, MACHINE_STATES, Period, ntz
+from plantlens.config import ANALYSIS_PERIOD, DOWNTIME_STATES, MACHINE_STATES, SHIFT_STARTS, Period, ntz
 from plantlens.functions.text import code_upper
-from plantlens.functions.time import add_micros, date_start, hour_start, micros_between, month_of
+from plantlens.functions.time import add_micros, date_start, hour_start, micros_between, month_of, shift_start
 from plantlens.operators.sequence import carry_forward, with_next, with_previous
 
 INTERVAL_COLUMNS = ("event_id", "machine_id", "state", "reason_code", "start_ts", "end_ts", "dur_us")
@@ -49,14 +49,12 @@ def _last_instant(end: Column) -> Column:
     return add_micros(end, -1)
 
 
-def cut_intervals(intervals: DataFrame, unit: str) -> DataFrame:
-    """Cut intervals at every UTC ``day``, ``hour`` or ``month`` boundary inside them.
+def calendar_buckets(unit: str, start: Column, end: Column) -> tuple[Column, Column, Column]:
+    """The buckets that ``[start, end)`` touches, as an array, and the bounds of the one in column ``unit``.
 
-    Adds the bucket column (``day`` and ``month`` as dates, ``hour`` as a
-    timestamp) and replaces ``start_ts``, ``end_ts`` and ``dur_us`` with the
-    piece's own; piece durations of an interval sum to its duration.
+    A bucket is a UTC ``day`` or ``month`` (a date), or an ``hour`` or ``shift``
+    (the timestamp at which it starts).
     """
-    start, end = F.col("start_ts"), F.col("end_ts")
     if unit == "day":
         buckets = F.sequence(F.to_date(start), F.to_date(_last_instant(end)), F.expr("INTERVAL 1 DAY"))
         lo = date_start(F.col(unit))
@@ -69,8 +67,24 @@ def cut_intervals(intervals: DataFrame, unit: str) -> DataFrame:
         buckets = F.sequence(hour_start(start), hour_start(_last_instant(end)), F.expr("INTERVAL 1 HOUR"))
         lo = F.col(unit)
         hi = F.timestamp_add("HOUR", F.lit(1), F.col(unit))
+    elif unit == "shift":
+        hours = 24 // len(SHIFT_STARTS)
+        buckets = F.sequence(shift_start(start), shift_start(_last_instant(end)), F.expr(f"INTERVAL {hours} HOUR"))
+        lo = F.col(unit)
+        hi = F.timestamp_add("HOUR", F.lit(hours), F.col(unit))
     else:
         raise ValueError(f"unknown unit {unit!r}")
+    return buckets, lo, hi
+
+
+def cut_intervals(intervals: DataFrame, unit: str) -> DataFrame:
+    """Cut intervals at every boundary of a :func:`calendar_buckets` unit inside them.
+
+    Adds the bucket column and replaces ``start_ts``, ``end_ts`` and ``dur_us``
+    with the piece's own; piece durations of an interval sum to its duration.
+    """
+    start, end = F.col("start_ts"), F.col("end_ts")
+    buckets, lo, hi = calendar_buckets(unit, start, end)
     pieces = intervals.withColumn(unit, F.explode(buckets))
     return (pieces.withColumn("start_ts", F.greatest(start, lo))
                   .withColumn("end_ts", F.least(end, hi))

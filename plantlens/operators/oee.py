@@ -1,4 +1,4 @@
-"""Overall equipment effectiveness (OEE) sums per machine and day.
+"""Overall equipment effectiveness (OEE) sums per machine and day or shift.
 
 OEE = availability x performance x quality, each a ratio of sums:
 
@@ -10,6 +10,7 @@ OEE = availability x performance x quality, each a ratio of sums:
 Pieces are declared per run; a run that crosses midnight gives each day
 ``floor(q * f_end) - floor(q * f_start)`` of its quantity ``q``, where ``f`` is
 the share of the run elapsed at the day's bounds, so totals are preserved.
+Shifts are treated alike.
 """
 
 from __future__ import annotations
@@ -19,20 +20,20 @@ from pyspark.sql import functions as F
 
 from plantlens.config import ANALYSIS_PERIOD, Period
 from plantlens.functions.numeric import exact, floor_div, ratio
-from plantlens.functions.time import add_micros, date_start, micros_between
+from plantlens.functions.time import micros_between
 from plantlens.operators.cleaning import run_pieces, runs_with_cycle, valid_runs
-from plantlens.operators.intervals import cut_intervals
+from plantlens.operators.intervals import calendar_buckets, cut_intervals
 
 
-def state_time_by_day(intervals: DataFrame) -> DataFrame:
-    """Microseconds per machine, UTC day and state, as columns ``run_us .. off_us`` and ``planned_us``."""
-    pieces = cut_intervals(intervals, "day")
+def state_time(intervals: DataFrame, unit: str = "day") -> DataFrame:
+    """Microseconds per machine, UTC ``unit`` and state, as columns ``run_us .. off_us`` and ``planned_us``."""
+    pieces = cut_intervals(intervals, unit)
     s = F.col("state")
 
     def state_us(name: str) -> F.Column:
         return F.sum(F.when(s == name, F.col("dur_us")).otherwise(F.lit(0))).alias(f"{name.lower()}_us")
 
-    return (pieces.groupBy("machine_id", "day")
+    return (pieces.groupBy("machine_id", unit)
             .agg(state_us("RUN"), state_us("IDLE"), state_us("SETUP"), state_us("FAULT"), state_us("OFF"))
             .withColumn("planned_us", F.col("run_us") + F.col("idle_us") + F.col("setup_us")
                         + F.col("fault_us")))
@@ -42,59 +43,58 @@ def _share(q: str, elapsed: F.Column) -> F.Column:
     return floor_div(exact(F.col(q)) * elapsed, exact(F.col("_dur")))
 
 
-def run_pieces_by_day(runs: DataFrame, products: DataFrame, clean_decl: DataFrame) -> DataFrame:
-    """Each run's clean pieces spread over the UTC days it spans, with ideal times.
+def spread_run_pieces(runs: DataFrame, products: DataFrame, clean_decl: DataFrame,
+                      period: Period = ANALYSIS_PERIOD, unit: str = "day") -> DataFrame:
+    """Each run's clean pieces spread over the UTC days or shifts it spans, clipped to ``period``, with ideal times.
 
-    Returns ``machine_id, day, total_qty, scrap_qty, good_qty, ideal_total_us,
-    ideal_good_us``, summed per machine and day.  Runs without an ideal cycle
+    Returns ``machine_id, <unit>, total_qty, scrap_qty, good_qty, ideal_total_us,
+    ideal_good_us``, summed per machine and unit.  Runs without an ideal cycle
     are skipped.
     """
     r = (runs_with_cycle(valid_runs(runs), products)
          .where(F.col("cycle_us").isNotNull())
          .select("run_id", "machine_id", "start_ts", "end_ts", "cycle_us"))
     r = r.join(run_pieces(clean_decl), "run_id")
+    buckets, lo, hi = calendar_buckets(unit, F.col("start_ts"), F.col("end_ts"))
+    lo, hi = F.greatest(lo, period.start_ts()), F.least(hi, period.end_ts())
     r = (r.withColumn("_dur", micros_between("start_ts", "end_ts"))
-          .withColumn("day", F.explode(F.sequence(F.to_date("start_ts"),
-                                                  F.to_date(add_micros(F.col("end_ts"), -1))))))
+          .withColumn(unit, F.explode(buckets)).where(lo < hi))
 
     def elapsed(bound: F.Column) -> F.Column:
         return F.least(F.greatest(micros_between(F.col("start_ts"), bound), F.lit(0)), F.col("_dur"))
 
-    e0 = elapsed(date_start(F.col("day")))
-    e1 = elapsed(date_start(F.date_add(F.col("day"), 1)))
-    total = _share("run_total", e1) - _share("run_total", e0)
-    scrap = _share("run_scrap", e1) - _share("run_scrap", e0)
-    per_day = r.select("machine_id", "day", "cycle_us", total.alias("t"), scrap.alias("s"))
-    return (per_day.groupBy("machine_id", "day")
+    total = _share("run_total", elapsed(hi)) - _share("run_total", elapsed(lo))
+    scrap = _share("run_scrap", elapsed(hi)) - _share("run_scrap", elapsed(lo))
+    parts = r.select("machine_id", unit, "cycle_us", total.alias("t"), scrap.alias("s"))
+    return (parts.groupBy("machine_id", unit)
             .agg(F.sum("t").alias("total_qty"), F.sum("s").alias("scrap_qty"),
                  F.sum(F.col("t") - F.col("s")).alias("good_qty"),
                  F.sum(F.col("t") * F.col("cycle_us")).alias("ideal_total_us"),
                  F.sum((F.col("t") - F.col("s")) * F.col("cycle_us")).alias("ideal_good_us")))
 
 
-def machine_day_sums(intervals: DataFrame, runs: DataFrame, products: DataFrame,
-                     clean_decl: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
-    """Per machine and UTC day with any state time: the time and ideal-time sums behind OEE.
+def machine_sums(intervals: DataFrame, runs: DataFrame, products: DataFrame, clean_decl: DataFrame,
+                 period: Period = ANALYSIS_PERIOD, unit: str = "day") -> DataFrame:
+    """Per machine and UTC day or shift with any state time: the time and ideal-time sums behind OEE.
 
-    ``intervals`` are clipped state intervals.  Columns: ``machine_id, day,
-    planned_us, run_us, idle_us, setup_us, fault_us, off_us, total_qty,
-    scrap_qty, good_qty, ideal_total_us, ideal_good_us`` (missing sums are 0).
-    Run pieces on days without state time are not counted.
+    ``intervals`` are state intervals clipped to ``period``.  Columns:
+    ``machine_id, <unit>, planned_us, run_us, idle_us, setup_us, fault_us,
+    off_us, total_qty, scrap_qty, good_qty, ideal_total_us, ideal_good_us``
+    (missing sums are 0).  Run pieces without state time are not counted.
     """
-    time = state_time_by_day(intervals)
-    pieces = run_pieces_by_day(runs, products, clean_decl)
+    time = state_time(intervals, unit)
+    pieces = spread_run_pieces(runs, products, clean_decl, period, unit)
     filled = [F.coalesce(F.col(c), F.lit(0)).alias(c)
               for c in ("total_qty", "scrap_qty", "good_qty", "ideal_total_us", "ideal_good_us")]
-    return (time.join(pieces, ["machine_id", "day"], "left")
-            .where((F.col("day") >= period.start_date()) & (F.col("day") < period.end_date()))
-            .select("machine_id", "day", "planned_us", "run_us", "idle_us", "setup_us", "fault_us",
+    return (time.join(pieces, ["machine_id", unit], "left")
+            .select("machine_id", unit, "planned_us", "run_us", "idle_us", "setup_us", "fault_us",
                     "off_us", *filled))
 
 
-def oee_daily_sums(intervals: DataFrame, runs: DataFrame, products: DataFrame,
-                   clean_decl: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
-    """:func:`machine_day_sums` for the days with planned time."""
-    return machine_day_sums(intervals, runs, products, clean_decl, period).where(F.col("planned_us") > 0)
+def oee_sums(intervals: DataFrame, runs: DataFrame, products: DataFrame, clean_decl: DataFrame,
+             period: Period = ANALYSIS_PERIOD, unit: str = "day") -> DataFrame:
+    """:func:`machine_sums` for the days or shifts with planned time."""
+    return machine_sums(intervals, runs, products, clean_decl, period, unit).where(F.col("planned_us") > 0)
 
 
 def with_oee_ratios(sums: DataFrame) -> DataFrame:

@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from plantlens.config import ANALYSIS_PERIOD, MICROS_PER_HOUR, Period
 from plantlens.functions.numeric import div_round_half_up, exact, ratio
 from plantlens.functions.text import code_upper
-from plantlens.functions.time import add_micros, iso_weekday, month_of
+from plantlens.functions.time import add_micros, iso_weekday, month_of, shift_label
 from plantlens.operators.cleaning import clean_readings
 from plantlens.operators.intervals import cut_intervals, downtime_episodes, state_intervals
 from plantlens.operators.joins import range_join
-from plantlens.operators.oee import oee_daily_sums, state_time_by_day, with_oee_ratios
+from plantlens.operators.oee import oee_sums, state_time, with_oee_ratios
 from plantlens.operators.stats import linear_trend
 from plantlens.plans.common import clean_decl
-from plantlens.plans.reference_sql import DAY_PIECES_CTE, EPISODES_CTE, INTERVALS_CTE, in_period, with_ctes
+from plantlens.plans.reference_sql import (
+    CLEAN_DECL_CTE,
+    DAY_PIECES_CTE,
+    EPISODES_CTE,
+    INTERVALS_CTE,
+    OEE_RATIOS,
+    in_period,
+    oee_cte,
+    with_ctes,
+)
 from plantlens.sources.readers import PlantTables
 
 MICRO_STOP_US = 300 * 1_000_000
@@ -43,7 +52,7 @@ def state_intervals_by_day(spark: SparkSession, root: str, period: Period = ANAL
 
 def time_in_state_daily(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Microseconds per state, planned time and availability per machine and UTC day."""
-    daily = state_time_by_day(_intervals(PlantTables(spark, root), period))
+    daily = state_time(_intervals(PlantTables(spark, root), period))
     return daily.select("machine_id", "day", "run_us", "idle_us", "setup_us", "fault_us", "off_us",
                         "planned_us", ratio("run_us", "planned_us").alias("availability"))
 
@@ -141,13 +150,13 @@ def utilization_heatmap(spark: SparkSession, root: str, period: Period = ANALYSI
     return per.withColumn("utilization", ratio("run_us", "planned_us"))
 
 
-def _oee_days(t: PlantTables, period: Period) -> DataFrame:
-    return oee_daily_sums(_intervals(t, period), t.runs(), t.products(), clean_decl(t), period)
+def _oee_parts(t: PlantTables, period: Period, unit: str = "day") -> DataFrame:
+    return oee_sums(_intervals(t, period), t.runs(), t.products(), clean_decl(t), period, unit)
 
 
 def oee_by_machine_day(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """OEE and its three factors per machine and UTC day with planned time."""
-    days = with_oee_ratios(_oee_days(PlantTables(spark, root), period))
+    days = with_oee_ratios(_oee_parts(PlantTables(spark, root), period))
     return days.select("machine_id", "day", "planned_us", "run_us", "total_qty", "good_qty", "availability",
                        "performance", "quality", "oee", (F.col("performance") > 1).alias("perf_flag"))
 
@@ -158,7 +167,7 @@ _OEE_SUMS = ("planned_us", "run_us", "ideal_total_us", "ideal_good_us")
 def oee_by_line_month(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """OEE per production line and month, recomputed from the summed times."""
     t = PlantTables(spark, root)
-    days = _oee_days(t, period).join(t.machines().select("machine_id", "line_code"), "machine_id", "left")
+    days = _oee_parts(t, period).join(t.machines().select("machine_id", "line_code"), "machine_id", "left")
     sums = days.groupBy("line_code", month_of("day").alias("month")).agg(
         *[F.sum(c).alias(c) for c in _OEE_SUMS])
     return (with_oee_ratios(sums.where(F.col("planned_us") > 0))
@@ -166,9 +175,19 @@ def oee_by_line_month(spark: SparkSession, root: str, period: Period = ANALYSIS_
                     "oee"))
 
 
+def oee_by_shift(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """OEE per production line and shift, from the sums of each machine's single shifts with planned time."""
+    t = PlantTables(spark, root)
+    shifts = _oee_parts(t, period, "shift").join(t.machines().select("machine_id", "line_code"), "machine_id", "left")
+    sums = shifts.groupBy("line_code", shift_label("shift").alias("shift")).agg(
+        *[F.sum(c).alias(c) for c in _OEE_SUMS])
+    return with_oee_ratios(sums).select("line_code", "shift", "planned_us", "run_us", "availability", "performance",
+                                        "quality", "oee")
+
+
 def oee_loss_breakdown(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Planned hours per machine and month split into availability, performance and quality losses."""
-    days = _oee_days(PlantTables(spark, root), period)
+    days = _oee_parts(PlantTables(spark, root), period)
     s = days.groupBy("machine_id", month_of("day").alias("month")).agg(
         *[F.sum(c).alias(c) for c in _OEE_SUMS])
     return s.where(F.col("planned_us") > 0).select(
@@ -181,7 +200,7 @@ def oee_loss_breakdown(spark: SparkSession, root: str, period: Period = ANALYSIS
 
 def machine_oee(t: PlantTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Each machine's period sums and OEE factors (machines with planned time)."""
-    days = _oee_days(t, period)
+    days = _oee_parts(t, period)
     sums = days.groupBy("machine_id").agg(*[F.sum(c).alias(c) for c in _OEE_SUMS])
     return with_oee_ratios(sums.where(F.col("planned_us") > 0))
 
@@ -268,6 +287,39 @@ SELECT event_id, machine_id, state, reason_code, start_ts, end_ts, dur_us FROM i
 STATE_INTERVALS_BY_DAY_SQL = with_ctes(DAY_PIECES_CTE) + """
 SELECT event_id, machine_id, day, state, start_ts, end_ts, dur_us FROM day_pieces WHERE dur_us > 0"""
 
+_DAY_SUMS = with_ctes(INTERVALS_CTE, CLEAN_DECL_CTE, oee_cte(24, "2018-09-10 00:00:00"))
+
+OEE_BY_MACHINE_DAY_SQL = _DAY_SUMS + f"""
+SELECT machine_id, b::DATE AS day, sum(planned_us)::BIGINT AS planned_us, sum(run_us)::BIGINT AS run_us,
+       sum(total_qty)::BIGINT AS total_qty, sum(good_qty)::BIGINT AS good_qty, {OEE_RATIOS},
+       sum(ideal_total_us)::DOUBLE / nullif(sum(run_us), 0) > 1 AS perf_flag
+FROM oee_sums GROUP BY 1, 2"""
+
+OEE_BY_LINE_MONTH_SQL = _DAY_SUMS + f"""
+SELECT line_code, date_trunc('month', b)::DATE AS month, sum(planned_us)::BIGINT AS planned_us,
+       sum(run_us)::BIGINT AS run_us, {OEE_RATIOS}
+FROM oee_sums LEFT JOIN machines USING (machine_id) GROUP BY 1, 2"""
+
+OEE_LOSS_BREAKDOWN_SQL = _DAY_SUMS + """
+SELECT machine_id, date_trunc('month', b)::DATE AS month, sum(planned_us) / 3600000000.0 AS planned_hours,
+       (sum(planned_us) - sum(run_us)) / 3600000000.0 AS availability_loss,
+       (sum(run_us) - sum(ideal_total_us)) / 3600000000.0 AS performance_loss,
+       (sum(ideal_total_us) - sum(ideal_good_us)) / 3600000000.0 AS quality_loss,
+       sum(ideal_good_us) / 3600000000.0 AS valuable
+FROM oee_sums GROUP BY 1, 2"""
+
+WORST_MACHINES_BY_LINE_SQL = _DAY_SUMS + """,
+m AS (SELECT machine_id, sum(ideal_good_us)::DOUBLE / sum(planned_us) AS oee FROM oee_sums GROUP BY 1),
+r AS (SELECT line_code, machine_id, oee, rank() OVER (PARTITION BY line_code ORDER BY oee)::INTEGER AS rank,
+             quantile_cont(oee, 0.5) OVER (PARTITION BY line_code) AS line_median
+      FROM m LEFT JOIN machines USING (machine_id))
+SELECT *, oee - line_median AS gap FROM r WHERE rank <= 3"""
+
+OEE_BY_SHIFT_SQL = with_ctes(INTERVALS_CTE, CLEAN_DECL_CTE, oee_cte(8, "2018-09-09 22:00:00")) + f"""
+SELECT line_code, CASE hour(b) WHEN 6 THEN 'A' WHEN 14 THEN 'B' ELSE 'C' END AS shift,
+       sum(planned_us)::BIGINT AS planned_us, sum(run_us)::BIGINT AS run_us, {OEE_RATIOS}
+FROM oee_sums LEFT JOIN machines USING (machine_id) GROUP BY 1, 2"""
+
 _STATE_SUMS = ", ".join(f"sum(CASE WHEN state = '{s}' THEN dur_us ELSE 0 END)::BIGINT AS {s.lower()}_us"
                         for s in ("RUN", "IDLE", "SETUP", "FAULT", "OFF"))
 

@@ -21,7 +21,7 @@ from plantlens.functions.numeric import ratio
 from plantlens.functions.time import iso_weekday
 from plantlens.operators.cleaning import clean_readings
 from plantlens.operators.intervals import downtime_episodes, state_intervals
-from plantlens.operators.oee import state_time_by_day
+from plantlens.operators.oee import state_time
 from plantlens.operators.stats import confusion_counts, regression_errors
 from plantlens.plans.common import clean_decl, with_line
 from plantlens.plans.efficiency import machine_oee
@@ -47,7 +47,7 @@ def feature_table(t: PlantTables, cutoff: str = CUTOFF, period: Period = ANALYSI
                      ratio("_scrap", "_total").alias("scrap_rate")))
     temp = (clean_readings(t.telemetry(), ("temp_c",)).groupBy("machine_id", F.to_date("ts").alias("day"))
             .agg(F.avg("value").alias("temp")))
-    fault = state_time_by_day(state_intervals(t.state_events(), period)).select("machine_id", "day", "fault_us")
+    fault = state_time(state_intervals(t.state_events(), period)).select("machine_id", "day", "fault_us")
     keys = ["machine_id", "day"]
     out = (daily
            .join(_shifted(daily, 1, {"good": "good_lag1", "scrap_rate": "scrap_rate_lag1"}), keys, "left")
@@ -216,7 +216,7 @@ FAULT_FEATURES = ("faults_7d", "faults_30d", "fault_us_d", "days_since_fault", "
 def fault_features(t: PlantTables, cutoff: str = CUTOFF, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """One row per machine and day with planned time: history features up to the day and next-day label."""
     iv = state_intervals(t.state_events(), period)
-    days = state_time_by_day(iv).where(F.col("planned_us") > 0).select("machine_id", "day", "fault_us", "planned_us")
+    days = state_time(iv).where(F.col("planned_us") > 0).select("machine_id", "day", "fault_us", "planned_us")
     days = days.where(F.col("day") < F.date_sub(period.end_date(), 1))
     starts = (downtime_episodes(iv, ("FAULT",)).groupBy("machine_id", F.to_date("start_ts").alias("day"))
               .agg(F.count(F.lit(1)).alias("n_start")))

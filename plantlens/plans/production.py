@@ -127,6 +127,32 @@ def output_weekday_profile(spark: SparkSession, root: str, period: Period = ANAL
             .select("line_code", "weekday", "n_days", "mean_good", "index"))
 
 
+def output_season_profile(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Mean daily good output per line in each hour of the day and each calendar month, relative to the line's mean.
+
+    An hour's output is averaged over all the line's days and its index scaled
+    by 24, so that 1 means an average hour; a month's is averaged over its own days.
+    """
+    t = PlantTables(spark, root)
+    hourly = (with_line(clean_decl(t, period), t)
+              .groupBy("line_code", F.to_date("ts").alias("day"), F.hour("ts").alias("slot"))
+              .agg(F.sum("good_qty").alias("good")))
+    daily = hourly.groupBy("line_code", "day").agg(F.sum("good").alias("good"))
+    months = (daily.groupBy("line_code", F.month("day").alias("slot"))
+              .agg(F.count(F.lit(1)).alias("n_days"), F.sum("good").alias("good")))
+    lines = months.groupBy("line_code").agg(
+        F.sum("n_days").alias("line_days"), (F.sum("good") / F.sum("n_days")).alias("line_mean"))
+    hours = (lines.select("line_code", F.col("line_days").alias("n_days"),
+                          F.explode(F.sequence(F.lit(0), F.lit(23))).alias("slot"))
+             .join(hourly.groupBy("line_code", "slot").agg(F.sum("good").alias("good")), ["line_code", "slot"], "left"))
+    slots = (hours.select("line_code", F.lit("hour").alias("season"), "slot", "n_days", "good", F.lit(24).alias("scale"))
+             .union(months.select("line_code", F.lit("month"), "slot", "n_days", "good", F.lit(1))))
+    return (slots.join(lines, "line_code")
+            .withColumn("mean_good", F.coalesce("good", F.lit(0)) / F.col("n_days"))
+            .select("line_code", "season", "slot", "n_days", "mean_good",
+                    ratio(F.col("mean_good") * F.col("scale"), "line_mean").alias("index")))
+
+
 def approx_distinct_products(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD,
                              rsd: float = 0.01) -> DataFrame:
     """Approximate distinct products per line and month (HyperLogLog++, relative error ``rsd``)."""
@@ -204,3 +230,14 @@ per AS (SELECT line_code, isodow(day)::INTEGER AS weekday, count(*)::BIGINT AS n
 overall AS (SELECT line_code, avg(good) AS line_mean FROM daily GROUP BY 1)
 SELECT per.line_code, weekday, n_days, mean_good, mean_good / nullif(line_mean, 0) AS index
 FROM per JOIN overall USING (line_code)"""
+
+OUTPUT_SEASON_PROFILE_SQL = with_ctes(CLEAN_DECL_CTE) + f""",
+d AS (SELECT line_code, ts, good_qty FROM clean_decl JOIN machines USING (machine_id) WHERE {in_period('ts')}),
+l AS (SELECT line_code, count(DISTINCT ts::DATE) AS days, sum(good_qty) / count(DISTINCT ts::DATE) AS mean FROM d GROUP BY 1),
+h AS (SELECT l.line_code, 'hour' AS season, s.slot::INTEGER AS slot, any_value(l.days) AS n_days,
+             coalesce(sum(d.good_qty), 0) / any_value(l.days) AS mean_good, 24 AS scale
+      FROM l CROSS JOIN range(24) s(slot) LEFT JOIN d ON d.line_code = l.line_code AND hour(d.ts) = s.slot GROUP BY 1, 2, 3),
+m AS (SELECT line_code, 'month' AS season, month(ts)::INTEGER AS slot, count(DISTINCT ts::DATE) AS n_days,
+             sum(good_qty) / count(DISTINCT ts::DATE) AS mean_good, 1 AS scale FROM d GROUP BY 1, 2, 3)
+SELECT line_code, season, slot, n_days, mean_good, mean_good * scale / nullif(l.mean, 0) AS index
+FROM (SELECT * FROM h UNION ALL SELECT * FROM m) x JOIN l USING (line_code)"""

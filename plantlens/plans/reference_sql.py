@@ -87,5 +87,53 @@ episodes AS (
 )"""
 
 
+def oee_cte(hours: int, first: str) -> str:
+    """Sums behind OEE per machine and bucket ``b`` of ``hours`` hours, counted from the instant ``first``.
+
+    Follows ``INTERVALS_CTE`` and ``CLEAN_DECL_CTE``; buckets without planned time are left out.
+    """
+    width = f"INTERVAL {hours} HOUR"
+    buckets = (f"unnest(generate_series(time_bucket({width}, start_ts, TIMESTAMP '{first}'), "
+               f"end_ts - INTERVAL 1 MICROSECOND, {width})) AS b")
+    return f"""
+state_parts AS (
+  SELECT machine_id, b, state, epoch_us(least(end_ts, b + {width})) - epoch_us(greatest(start_ts, b)) AS us
+  FROM (SELECT *, {buckets} FROM intervals) i
+),
+state_sums AS (
+  SELECT machine_id, b, coalesce(sum(us) FILTER (WHERE state <> 'OFF'), 0)::BIGINT AS planned_us,
+         coalesce(sum(us) FILTER (WHERE state = 'RUN'), 0)::BIGINT AS run_us
+  FROM state_parts GROUP BY 1, 2
+),
+counted AS (SELECT run_id, sum(total_qty)::HUGEINT AS total, sum(scrap_qty)::HUGEINT AS scrap FROM clean_decl GROUP BY 1),
+run_parts AS (
+  SELECT machine_id, b, coalesce(r.ideal_cycle_us, p.ideal_cycle_us) AS cycle, total, scrap,
+         epoch_us(end_ts) - epoch_us(start_ts) AS us,
+         epoch_us(least(greatest(b, {PERIOD_START}, start_ts), end_ts)) - epoch_us(start_ts) AS u0,
+         epoch_us(greatest(least(b + {width}, {PERIOD_END}, end_ts), start_ts)) - epoch_us(start_ts) AS u1
+  FROM (SELECT *, {buckets} FROM runs WHERE end_ts > start_ts) r
+  JOIN counted USING (run_id) LEFT JOIN products p USING (product_id)
+),
+piece_sums AS (
+  SELECT machine_id, b, sum(t) AS total_qty, sum(t - s) AS good_qty, sum(t * cycle) AS ideal_total_us,
+         sum((t - s) * cycle) AS ideal_good_us
+  FROM (SELECT *, total * u1 // us - total * u0 // us AS t, scrap * u1 // us - scrap * u0 // us AS s
+        FROM run_parts WHERE cycle IS NOT NULL AND u1 > u0) q GROUP BY 1, 2
+),
+oee_sums AS (
+  SELECT machine_id, b, planned_us, run_us, coalesce(total_qty, 0)::BIGINT AS total_qty,
+         coalesce(good_qty, 0)::BIGINT AS good_qty, coalesce(ideal_total_us, 0)::BIGINT AS ideal_total_us,
+         coalesce(ideal_good_us, 0)::BIGINT AS ideal_good_us
+  FROM state_sums LEFT JOIN piece_sums USING (machine_id, b) WHERE planned_us > 0
+)"""
+
+
+# OEE and its factors from summed times.
+OEE_RATIOS = """sum(run_us)::DOUBLE / sum(planned_us) AS availability,
+       sum(ideal_total_us)::DOUBLE / nullif(sum(run_us), 0) AS performance,
+       sum(ideal_good_us)::DOUBLE / nullif(sum(ideal_total_us), 0) AS quality,
+       sum(ideal_good_us)::DOUBLE / sum(planned_us) AS oee"""
+
+
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"

@@ -10,6 +10,7 @@ from plantlens.plans import production, scrap
 from tests.compare import assert_same_rows, duck
 
 CASES = {
+    "output_season_profile": (production.output_season_profile, production.OUTPUT_SEASON_PROFILE_SQL),
     "declarations_in_period": (production.declarations_in_period, production.DECLARATIONS_IN_PERIOD_SQL),
     "latest_declarations": (production.latest_declarations, production.LATEST_DECLARATIONS_SQL),
     "enriched_declarations": (production.enriched_declarations, production.ENRICHED_DECLARATIONS_SQL),

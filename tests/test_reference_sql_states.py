@@ -6,6 +6,11 @@ from plantlens.plans import efficiency
 from tests.compare import assert_same_rows, duck
 
 CASES = {
+    "oee_by_machine_day": (efficiency.oee_by_machine_day, efficiency.OEE_BY_MACHINE_DAY_SQL),
+    "oee_by_line_month": (efficiency.oee_by_line_month, efficiency.OEE_BY_LINE_MONTH_SQL),
+    "oee_by_shift": (efficiency.oee_by_shift, efficiency.OEE_BY_SHIFT_SQL),
+    "oee_loss_breakdown": (efficiency.oee_loss_breakdown, efficiency.OEE_LOSS_BREAKDOWN_SQL),
+    "worst_machines_by_line": (efficiency.worst_machines_by_line, efficiency.WORST_MACHINES_BY_LINE_SQL),
     "state_intervals": (efficiency.clipped_state_intervals, efficiency.STATE_INTERVALS_SQL),
     "state_intervals_by_day": (efficiency.state_intervals_by_day, efficiency.STATE_INTERVALS_BY_DAY_SQL),
     "time_in_state_daily": (efficiency.time_in_state_daily, efficiency.TIME_IN_STATE_DAILY_SQL),
