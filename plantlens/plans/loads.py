@@ -18,6 +18,7 @@ from plantlens.operators.cleaning import (
     runs_with_cycle,
 )
 from plantlens.plans.quality import rejected_declarations
+from plantlens.plans.reference_sql import CLEAN_DECL_CTE, CLEAN_READINGS_CTE, with_ctes
 from plantlens.sources.readers import PlantTables
 from plantlens.sources.writers import overwrite_table, table_path
 
@@ -127,3 +128,18 @@ def merge_late_declarations(spark: SparkSession, root: str, cutoff: str = "2023-
     final = spark.read.parquet(f"{store}/v2")
     clean = final.where(is_valid_declaration()).join(t.machines().select("machine_id"), "machine_id", "left_semi")
     return clean.select(*MERGE_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the loaded tables.
+
+LOAD_TELEMETRY_SQL = with_ctes(CLEAN_READINGS_CTE) + """
+SELECT reading_id, machine_id, signal, ts, value, unit, received_at FROM clean_readings"""
+
+LOAD_RUNS_SQL = """
+SELECT run_id, machine_id, product_id, order_id, start_ts, end_ts, coalesce(r.ideal_cycle_us, p.ideal_cycle_us) AS cycle_us,
+       end_ts IS NULL AS is_open, epoch_us(end_ts) - epoch_us(start_ts) AS dur_us
+FROM runs r LEFT JOIN products p USING (product_id)
+WHERE machine_id IN (SELECT machine_id FROM machines) AND (end_ts IS NULL OR end_ts > start_ts)"""
+
+MERGE_LATE_DECLARATIONS_SQL = with_ctes(CLEAN_DECL_CTE) + """
+SELECT decl_id, version, machine_id, run_id, product_id, ts, total_qty, scrap_qty, received_at FROM clean_decl"""

@@ -9,6 +9,7 @@ from plantlens.config import ANALYSIS_PERIOD, MICROS_PER_HOUR, Period
 from plantlens.functions.numeric import exact, ratio
 from plantlens.operators.intervals import state_intervals
 from plantlens.plans.common import clean_decl
+from plantlens.plans.reference_sql import CLEAN_DECL_CTE, INTERVALS_CTE, in_period, with_ctes
 from plantlens.sources.readers import PlantTables
 
 
@@ -74,3 +75,20 @@ def recommended_actions(spark: SparkSession, root: str, k: int = 20,
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select("rank", "machine_id", "line_code", "loss_type", "rate", "saving_cents", "rule_id", "action",
                     "owner_role"))
+
+
+# Reference SQL (DuckDB) of the savings potential.
+
+SAVINGS_POTENTIAL_SQL = with_ctes(INTERVALS_CTE, CLEAN_DECL_CTE) + f""",
+s AS (SELECT machine_id, 'scrap' AS loss_type, sum(scrap_qty)::DOUBLE / nullif(sum(total_qty), 0) AS rate,
+             coalesce(sum(scrap_qty * unit_cost_cents), 0)::DOUBLE AS cost
+      FROM clean_decl LEFT JOIN products USING (product_id) WHERE {in_period('ts')} GROUP BY 1),
+d AS (SELECT machine_id, 'downtime' AS loss_type,
+             sum(dur_us) FILTER (WHERE state NOT IN ('RUN', 'OFF'))::DOUBLE / sum(dur_us) FILTER (WHERE state <> 'OFF') AS rate,
+             sum(dur_us) FILTER (WHERE state NOT IN ('RUN', 'OFF')) / 3600000000.0 * any_value(hourly_cost_cents) AS cost
+      FROM intervals JOIN machines USING (machine_id) WHERE hourly_cost_cents IS NOT NULL GROUP BY 1),
+l AS (SELECT x.*, line_code, quantile_cont(rate, 0.5) OVER (PARTITION BY line_code, loss_type) AS target_rate
+      FROM (SELECT * FROM s UNION ALL SELECT * FROM d) x LEFT JOIN machines USING (machine_id) WHERE rate IS NOT NULL)
+SELECT machine_id, line_code, loss_type, rate, target_rate, floor(cost + 0.5)::BIGINT AS cost_cents,
+       CASE WHEN rate = 0 THEN 0 ELSE floor(cost * greatest(0, 1 - target_rate / rate) + 0.5) END::BIGINT AS saving_cents
+FROM l"""

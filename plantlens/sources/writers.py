@@ -3,9 +3,9 @@
 Tables are Parquet folders partitioned by a calendar column.  A rerun
 replaces what it recomputes and nothing else: a full load overwrites the
 table, an incremental batch overwrites only the partitions it holds (dynamic
-partition overwrite).  Spark's commit protocol stages task output and moves it
-into place at job commit, so a job stopped half-way leaves the previous
-partitions in place and a rerun gives the same table.
+partition overwrite).  A full load deletes the old table before it writes the
+new one, so after a stop the table may be missing until the job is run again;
+a rerun always gives the same table.
 """
 
 from __future__ import annotations
