@@ -45,3 +45,14 @@ def late_readings(telemetry: DataFrame, allowed_delay_hours: float = 1.0) -> Dat
 def stream_late_readings(spark: SparkSession, root: str, allowed_delay_hours: float = 1.0) -> DataFrame:
     """Late readings per machine for a one-hour allowed delay, from the telemetry arrival log."""
     return late_readings(PlantTables(spark, root).telemetry(), allowed_delay_hours)
+
+
+# Reference SQL (DuckDB) of the job above.
+STREAM_LATE_READINGS_SQL = """
+WITH first AS (SELECT * FROM telemetry QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY received_at) = 1),
+seen AS (SELECT *, max(ts) OVER (ORDER BY received_at, reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   - INTERVAL 1 HOUR AS watermark FROM first)
+SELECT machine_id, count(*) FILTER (WHERE ts < watermark) AS late_rows,
+       max(epoch_us(received_at) - epoch_us(ts)) FILTER (WHERE ts < watermark) / 3600000000.0 AS max_delay_hours,
+       (count(*) FILTER (WHERE ts < watermark))::DOUBLE / count(*) AS late_share
+FROM seen GROUP BY 1 HAVING count(*) FILTER (WHERE ts < watermark) > 0"""
