@@ -17,6 +17,7 @@ from plantlens.operators.stats import linear_trend
 from plantlens.plans.common import clean_decl
 from plantlens.plans.reference_sql import (
     CLEAN_DECL_CTE,
+    CLEAN_READINGS_CTE,
     DAY_PIECES_CTE,
     EPISODES_CTE,
     INTERVALS_CTE,
@@ -387,6 +388,17 @@ SELECT m.machine_type, isodow(h)::INTEGER AS weekday, hour(h)::INTEGER AS hour,
          / nullif(sum(CASE WHEN state <> 'OFF' THEN dur_us ELSE 0 END), 0) AS utilization
 FROM pieces p LEFT JOIN machines m USING (machine_id) WHERE dur_us > 0 GROUP BY 1, 2, 3"""
 
+IDLE_ENERGY_WASTE_SQL = with_ctes(INTERVALS_CTE, CLEAN_READINGS_CTE) + """,
+i AS (SELECT machine_id, m::DATE AS month, greatest(start_ts, m) AS a, least(end_ts, m + INTERVAL 1 MONTH) AS b
+      FROM (SELECT *, unnest(generate_series(date_trunc('month', start_ts)::TIMESTAMP, end_ts - INTERVAL 1 MICROSECOND,
+                                             INTERVAL 1 MONTH)) AS m FROM intervals WHERE state = 'IDLE') x),
+h AS (SELECT machine_id, month, sum(epoch_us(b) - epoch_us(a)) / 3600000000.0 AS idle_hours FROM i GROUP BY 1, 2),
+p AS (SELECT i.machine_id, month, count(*) AS n_readings, avg(value) AS mean_kw
+      FROM clean_readings r JOIN i ON r.machine_id = i.machine_id AND r.ts >= i.a AND r.ts < i.b
+      WHERE signal = 'power_kw' GROUP BY 1, 2)
+SELECT machine_id, month, idle_hours, coalesce(n_readings, 0)::BIGINT AS n_readings, mean_kw, mean_kw * idle_hours AS idle_kwh
+FROM h LEFT JOIN p USING (machine_id, month)"""
+
 MAINTENANCE_COST_BY_MACHINE_SQL = f"""
 SELECT machine_id, year(opened_at)::INTEGER AS year,
        count(*) FILTER (WHERE upper(trim(kind)) = 'CORRECTIVE')::BIGINT AS corrective,

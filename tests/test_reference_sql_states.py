@@ -6,6 +6,7 @@ from plantlens.plans import efficiency
 from tests.compare import assert_same_rows, duck
 
 CASES = {
+    "idle_energy_waste": (efficiency.idle_energy_waste, efficiency.IDLE_ENERGY_WASTE_SQL),
     "oee_by_machine_day": (efficiency.oee_by_machine_day, efficiency.OEE_BY_MACHINE_DAY_SQL),
     "oee_by_line_month": (efficiency.oee_by_line_month, efficiency.OEE_BY_LINE_MONTH_SQL),
     "oee_by_shift": (efficiency.oee_by_shift, efficiency.OEE_BY_SHIFT_SQL),
