@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from plantlens.llm.tokens import find_words, text_blocks, window_hashes
 
 #: Common public licence notices and short licence texts, by SPDX identifier.
-TEMPLATES = {
+NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License."],
@@ -39,17 +40,49 @@ TEMPLATES = {
 LEAST_DICE = 0.85
 
 
-def _bigrams(words: np.ndarray) -> np.ndarray:
-    return np.unique(window_hashes(words, 2))
+@dataclass
+class Templates:
+    """Word bigrams of all templates, and which templates hold each bigram.
 
+    ``lengths`` counts a template's bigrams with repeats.  The templates that hold
+    ``vocabulary[i]`` are ``holders[first[i]:first[i + 1]]``.
+    """
 
-def _template_bigrams(templates: dict[str, list[str]]) -> list[tuple[str, np.ndarray]]:
-    named = [(name, text) for name, texts in templates.items() for text in texts]
-    out = []
-    for (name, text) in named:
-        data = np.frombuffer(text.encode(), dtype=np.uint8)
-        out.append((name, _bigrams(find_words(data, np.array([0, len(data)]), fold_case=True, punctuation=False).hash)))
-    return out
+    names: list[str]
+    bigrams: list[np.ndarray]
+    lengths: list[int]
+    vocabulary: np.ndarray
+    first: np.ndarray
+    holders: np.ndarray
+
+    @staticmethod
+    def build(templates: dict[str, list[str]]) -> Templates:
+        names, bigrams, lengths = [], [], []
+        for name, text in ((name, text) for name, texts in templates.items() for text in texts):
+            data = np.frombuffer(text.encode(), dtype=np.uint8)
+            pairs = window_hashes(find_words(data, np.array([0, len(data)]), fold_case=True, punctuation=False).hash, 2)
+            if len(pairs):
+                names.append(name)
+                bigrams.append(np.unique(pairs))
+                lengths.append(len(pairs))
+        everything = np.concatenate([np.zeros(0, dtype=np.uint64), *bigrams])
+        owner = np.repeat(np.arange(len(names)), [len(b) for b in bigrams])
+        order = np.argsort(everything, kind="stable")
+        vocabulary, first = np.unique(everything[order], return_index=True)
+        return Templates(names, bigrams, lengths, vocabulary, np.append(first, len(order)), owner[order])
+
+    def hits(self, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """``(template, positions of its bigrams)`` for every template with any."""
+        if not len(self.vocabulary):
+            return
+        term = np.minimum(np.searchsorted(self.vocabulary, pairs), len(self.vocabulary) - 1)
+        at = np.flatnonzero(self.vocabulary[term] == pairs)
+        low = self.first[term[at]]
+        times = self.first[term[at] + 1] - low
+        holder = self.holders[np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
+        order = np.argsort(holder, kind="stable")
+        place, bounds = np.repeat(at, times)[order], np.searchsorted(holder[order], np.arange(len(self.names) + 1))
+        yield from ((t, place[a:b]) for t, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a)
 
 
 def _passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,47 +96,105 @@ def _passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return ranges[:, 0], ranges[:, 1]
 
 
+def window_dice(pairs: np.ndarray, template: np.ndarray, length: int) -> np.ndarray:
+    """Dice coefficient of the template with every ``length`` consecutive bigrams, both as sets."""
+    n = len(pairs)
+    order = np.argsort(pairs, kind="stable")
+    before = np.full(n, -1)
+    repeated = np.flatnonzero(pairs[order[1:]] == pairs[order[:-1]])
+    before[order[repeated + 1]] = order[repeated]
+    # A bigram adds to the windows that begin after its last occurrence, up to its own place.
+    place = np.arange(n)
+    begin = np.maximum(before + 1, place - length + 1).clip(0)
+    known = np.isin(pairs, template)
+    distinct = lambda at: np.cumsum(np.bincount(begin[at], minlength=n + 1) - np.bincount(place[at] + 1, minlength=n + 1))[:n - length + 1]
+    return 2 * distinct(known) / (distinct(slice(None)) + len(template))
+
+
+def _window_finds(pairs: np.ndarray, template: np.ndarray, length: int, least_dice: float) -> Iterator[tuple[int, int, float]]:
+    """``(first bigram, end, dice)`` of the best windows, of the template's length or longer by words put in between."""
+    longest = length * (2 - least_dice) / least_dice
+    for size in sorted({int(length + (longest - length) * part / 4) for part in range(5)}):
+        if size <= len(pairs):
+            dice = window_dice(pairs, template, size)
+            cuts = np.arange(0, len(dice), max(1, size // 2))
+            for a in cuts[np.maximum.reduceat(dice, cuts) >= least_dice]:
+                best = a + int(dice[a:a + max(1, size // 2)].argmax())
+                yield best, best + size, float(dice[best])
+
+
+def _best_of_each_passage(found: list[tuple[int, int, float, str]]) -> Iterator[tuple[int, float, str]]:
+    """Drop finds where another licence fits mostly the same words better; yields ``(first word, dice, licence)``."""
+    found = sorted(set(found))
+    beaten = [False] * len(found)
+    for i, (start, end, dice, name) in enumerate(found):
+        for j in range(i + 1, len(found)):
+            other, to, better, licence = found[j]
+            if other >= (start + end) / 2:
+                break
+            if licence != name and min(end, to) - other > max(end - start, to - other) / 2 and dice != better:
+                beaten[i if better > dice else j] = True
+    yield from ((start, dice, name) for (start, _, dice, name), lost in zip(found, beaten) if not lost)
+
+
 def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None, least_dice: float = LEAST_DICE) -> DataFrame:
     """Licences named or quoted in documents: ``doc_id, licence, dice``.
 
-    Lines, paragraphs and whole texts are compared with every template as sets of
-    word bigrams, without ASCII punctuation and upper case.  ``dice`` is twice the
-    common bigrams over the sum of both sets.  Two sets can only reach
-    ``least_dice`` when their sizes are close, so a passage meets only templates of
-    about its own length, and only if it has enough of the templates' bigrams.
-    A passage counts for its best template.  One row per document and licence, with
-    the best value; documents without a notice have no row.
+    Passages are compared with every template as sets of word bigrams, without ASCII
+    punctuation and upper case.  ``dice`` is twice the common bigrams over the sum of
+    both sets.  Passages are all lines, paragraphs and whole texts, and, whatever the
+    line breaks, all runs of words of a template's length or up to a third longer.
+    Runs are tried only where enough of the template's bigrams stand close together
+    to reach ``least_dice``.
+
+    Licences with similar wording fit the same words; there the best one counts.  One
+    row per document and licence, with the best value; documents without a notice
+    have no row.
 
     Null and empty texts, and templates of fewer than two words, match nothing.
     Rows repeating a ``doc_id`` are one document.
     """
-    known = [(n, b) for n, b in _template_bigrams(templates or TEMPLATES) if len(b)]
-    vocabulary = np.unique(np.concatenate([b for _, b in known]))
-    sizes = np.array([len(b) for _, b in known])
-    shortest, longest = sizes.min() * least_dice / (2 - least_dice), sizes.max() * (2 - least_dice) / least_dice
+    known = Templates.build(NOTICES if templates is None else templates)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, licence string, dice double"
 
+    def search(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, float, str]]:
+        words = find_words(data, offsets, fold_case=True, punctuation=False)
+        pairs = window_hashes(words.hash, 2)
+        starts, ends = _passages(data, offsets)
+        first, last = np.searchsorted(words.start, starts), np.searchsorted(words.start, ends) - 1
+        first, last = first[last > first], last[last > first]
+        own: dict[int, np.ndarray] = {}
+        found = []
+        for t, at in known.hits(pairs):
+            template, length = known.bigrams[t], known.lengths[t]
+            # Of sets that reach the least Dice, neither is larger than the other by more than this factor.
+            factor = (2 - least_dice) / least_dice
+            needed = max(1, int(np.ceil(len(template) / factor - 1e-9)))
+            if len(at) < needed:
+                continue
+            for p in np.flatnonzero(np.searchsorted(at, last) - np.searchsorted(at, first) >= needed).tolist():
+                if p not in own:
+                    own[p] = np.unique(pairs[first[p]:last[p]])
+                if len(own[p]) <= len(template) * factor:
+                    dice = 2 * len(np.intersect1d(own[p], template, True)) / (len(own[p]) + len(template))
+                    if dice >= least_dice:
+                        found.append((int(first[p]), int(last[p]), float(dice), known.names[t]))
+            reach = int(length * factor) + 1
+            dense = np.flatnonzero(at[needed - 1:] - at[:len(at) - needed + 1] < reach)
+            text = np.searchsorted(words.first, at[dense], side="right") - 1
+            begin = np.maximum(words.first[text], at[dense + needed - 1] - reach)
+            end = np.minimum(words.first[text + 1] - 1, at[dense] + reach)
+            apart = np.flatnonzero(np.append(True, (begin[1:] > end[:-1]) | (text[1:] != text[:-1]))) if len(dense) else dense
+            for a, b in zip(begin[apart], end[np.append(apart[1:], len(dense)) - 1] if len(dense) else end):
+                found += [(int(a) + i, int(a) + j, dice, known.names[t])
+                          for i, j, dice in _window_finds(pairs[a:b], template, length, least_dice)]
+        for word, dice, name in _best_of_each_passage(found):
+            yield int(np.searchsorted(words.first, word, side="right")) - 1, dice, name
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for at, _, data, offsets in text_blocks(batch.column("text")):
-                words = find_words(data, offsets, fold_case=True, punctuation=False)
-                pairs = window_hashes(words.hash, 2)
-                hits = np.concatenate(([0], np.cumsum(np.isin(pairs, vocabulary))))
-                starts, ends = _passages(data, offsets)
-                first, last = np.searchsorted(words.start, starts), np.searchsorted(words.start, ends) - 1
-                last = np.maximum(first, last)
-                # A passage may repeat bigrams, so its length bounds its set from above only.
-                likely = np.flatnonzero((last - first >= shortest) & (hits[np.minimum(last, len(pairs))] - hits[np.minimum(first, len(pairs))]
-                                                                      >= sizes.min() * least_dice / 2))
-                for p in likely:
-                    own = np.unique(pairs[first[p]:last[p]])
-                    if len(own) > longest:
-                        continue
-                    near = np.flatnonzero((sizes * least_dice <= (2 - least_dice) * len(own)) & (len(own) * least_dice <= (2 - least_dice) * sizes))
-                    best = max(((2 * len(np.intersect1d(own, known[t][1], True)) / (len(own) + sizes[t]), known[t][0]) for t in near), default=(0, ""))
-                    if best[0] >= least_dice:
-                        found.append((at + int(np.searchsorted(offsets, starts[p], side="right")) - 1, best[1], float(best[0])))
+            found = [(at + text, name, dice) for at, _, data, offsets in text_blocks(batch.column("text"))
+                     for text, dice, name in search(data, offsets)]
             taken, names, values = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(taken, pa.int64())), pa.array(names, pa.string()),
                                               pa.array(values, pa.float64())], names=["doc_id", "licence", "dice"])

@@ -163,7 +163,7 @@ def test_leaks_survive_substitutions_and_block_cuts(spark, docs, nothing):
 
 
 def test_licences_are_found_in_lines_and_long_texts(spark, docs, nothing):
-    mit = licences.TEMPLATES["MIT"][2]
+    mit = licences.NOTICES["MIT"][2]
     texts = [(1, "prose here\nReleased under the MIT License.\nmore prose"), (2, "Licensed under CC BY 4.0"), (3, mit.replace(". ", ".\n")),
              (4, "the license plate was released under the bridge"), (5, "two words")]
     got = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
@@ -171,6 +171,15 @@ def test_licences_are_found_in_lines_and_long_texts(spark, docs, nothing):
     assert licences.find_licences(docs).count() == licences.find_licences(nothing).count() == 0
 
 
+def test_licence_notices_are_found_inside_lines_and_across_them(spark):
+    version_3 = "This work is licensed under the GNU General Public License, version 3."
+    texts = [(1, "The tool is used daily. Released under the MIT License. See the site for more."),
+             (2, "The tool is used daily and\n" + version_3.replace("GNU ", "GNU\n") + " See the\nsite for more."),
+             (3, "Papers released under the MIT Press imprint are listed on the site."), (4, None)]
+    got = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["licence"]) for r in got} == {(1, "MIT"), (2, "GPL-3.0")}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts: poor ones shout or stammer, toxic ones hold an invented insult."""
