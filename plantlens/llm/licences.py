@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,16 @@ from pyspark.sql import functions as F
 
 from plantlens.llm.tokens import find_words, text_blocks, window_hashes
 
+#: Full licence texts, one file per SPDX identifier.
+TEXTS = Path(__file__).with_name("licence_texts")
+
+
+def _free_software(kind: str, name: str, mark: str, version: str) -> str:
+    """The notice that the GNU licences ask for at the start of each file."""
+    return (f"This {kind} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
 #: Common public licence notices and short licence texts, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -26,20 +37,38 @@ NOTICES = {
     "ISC": ["Licensed under the ISC License.",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", "Released under the 2-Clause BSD License."],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Released under the 3-Clause BSD License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                _free_software("program", "General Public License", ";", "2"),
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License version 2 as published by the Free Software Foundation."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                _free_software("program", "General Public License", ":", "3")],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 _free_software("library", "Lesser General Public License", ";", "2.1")],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 _free_software("library", "Lesser General Public License", ":", "3"),
+                 _free_software("program", "Lesser General Public License", ":", "3")],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 _free_software("program", "Affero General Public License", ":", "3")],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
 
 LEAST_DICE = 0.85
 
 
+def standard_templates() -> dict[str, list[str]]:
+    """Notices and full texts by SPDX identifier."""
+    full = {path.stem: [path.read_text(encoding="utf-8")] for path in sorted(TEXTS.glob("*.txt"))}
+    return {name: NOTICES.get(name, []) + full.get(name, []) for name in {**NOTICES, **full}}
+
+
 @dataclass
 class Templates:
     """Word bigrams of all templates, and which templates hold each bigram.
@@ -154,7 +183,7 @@ def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     Null and empty texts, and templates of fewer than two words, match nothing.
     Rows repeating a ``doc_id`` are one document.
     """
-    known = Templates.build(NOTICES if templates is None else templates)
+    known = Templates.build(standard_templates() if templates is None else templates)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, licence string, dice double"
 
     def search(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, float, str]]:

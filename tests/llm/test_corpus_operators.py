@@ -171,6 +171,24 @@ def test_licences_are_found_in_lines_and_long_texts(spark, docs, nothing):
     assert licences.find_licences(docs).count() == licences.find_licences(nothing).count() == 0
 
 
+def test_standard_notices_and_full_texts_name_their_licence(spark):
+    """Notices in their standard wording, and each full text between invented prose with other line breaks."""
+    gnu = ("This {} you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software "
+           "Foundation, either version {} of the License, or\n(at your option) any later version.\n\nThis program is distributed in the hope")
+    redistribution = (licences.TEXTS / "BSD-3-Clause.txt").read_text().replace("the copyright holder nor", "Example Inc. nor")
+    want = [("GPL-3.0", gnu.format("program is free software:", "General Public License", "3")),
+            ("GPL-2.0", gnu.format("program is free software;", "General Public License", "2")),
+            ("LGPL-2.1", gnu.format("library is free software;", "Lesser General Public License", "2.1")),
+            ("AGPL-3.0", gnu.format("program is free software:", "Affero General Public License", "3")),
+            ("BSD-3-Clause", redistribution)]
+    want += [(path.stem, path.read_text()) for path in licences.TEXTS.glob("*.txt")]
+    texts = [(i, "Some prose before it. " + "\n".join(re.findall(r"(?:\S+\s*){1,9}", text)) + " and prose after it") for i, (_, text) in enumerate(want)]
+    got = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    found = {i: {r["licence"]: r["dice"] for r in got if r["doc_id"] == i} for i in range(len(want))}
+    assert [max(found[i], key=found[i].get, default=None) for i in range(len(want))] == [name for name, _ in want]
+    assert all(set(found[i]) == {name} for i, (name, _) in enumerate(want)), found
+
+
 def test_licence_notices_are_found_inside_lines_and_across_them(spark):
     version_3 = "This work is licensed under the GNU General Public License, version 3."
     texts = [(1, "The tool is used daily. Released under the MIT License. See the site for more."),
