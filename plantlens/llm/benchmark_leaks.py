@@ -17,9 +17,15 @@ from plantlens.llm.tokens import Words, find_words, mix, text_blocks
 #: Words that each seed compares (1) and ignores (0). Differently spaced seeds rarely fail together.
 SEEDS = ("11011001", "101100011", "1110101")
 
-#: Share of a benchmark text's words that must stand in their places.
+#: Share of words that must match within an overlap.
 LEAST_MATCH = 0.8
 
+#: An overlap counts from so many matching words, or from ``LEAST_MATCH`` of a benchmark text with fewer.
+LEAST_WORDS = 13
+
+#: Parts of a benchmark text moved against each other by up to so many words, put in or left out, are one overlap.
+MOST_SHIFT = 10
+
 #: Benchmark texts are looked up in blocks of at most this many words, which bounds what a task holds.
 BLOCK_WORDS = 1 << 21
 
@@ -41,12 +47,27 @@ def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
     return total
 
 
-def seeds_for(length: int) -> tuple[str, ...]:
+def words_needed(length: int, least_match: float) -> int:
+    """How many words of a text of ``length`` words must match."""
+    return max(1, min(LEAST_WORDS, int(np.ceil(length * least_match - 1e-9))))
+
+
+def seeds_for(length: int, least_match: float = LEAST_MATCH) -> tuple[str, ...]:
     """The seeds that fit a text of so many words; a text shorter than some seed is compared as a whole as well."""
     fitting = tuple(s for s in SEEDS if len(s) <= length)
     return fitting if len(fitting) == len(SEEDS) else (*fitting, "1" * length)
 
 
+def best_overlap(same: np.ndarray, least_match: float) -> tuple[int, int]:
+    """The range with the most matching words among those where at least ``least_match`` of the words match."""
+    score = np.concatenate(([0.0], np.cumsum(same - least_match)))
+    lowest = np.minimum.accumulate(score)
+    begin = np.minimum(np.searchsorted(-lowest, -(score + 1e-6)), np.arange(len(score)))
+    count = np.concatenate(([0], np.cumsum(same)))
+    end = int((count - count[begin]).argmax())
+    return int(begin[end]), end
+
+
 @dataclass
 class BenchmarkIndex:
     """Word hashes of some benchmark texts and, per seed, the sorted hashes with their text and position."""
@@ -56,11 +77,11 @@ class BenchmarkIndex:
     seeds: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     @staticmethod
-    def build(ids: list, texts: list[str]) -> BenchmarkIndex:
+    def build(ids: list, texts: list[str], least_match: float = LEAST_MATCH) -> BenchmarkIndex:
         hashes = [w.hash[a:b] for w in _words(pa.array(texts, pa.string())) for a, b in zip(w.first[:-1], w.first[1:])]
         parts: dict[str, list] = {}
         for item, words in enumerate(hashes):
-            for seed in seeds_for(len(words)) if len(words) else ():
+            for seed in seeds_for(len(words), least_match) if len(words) else ():
                 found = seed_hashes(words, seed)
                 parts.setdefault(seed, []).append((found, np.full(len(found), item), np.arange(len(found))))
         seeds = {}
@@ -73,29 +94,52 @@ class BenchmarkIndex:
         return BenchmarkIndex(ids, hashes, seeds)
 
     def search(self, words: Words, least_match: float) -> Iterator[tuple[int, int, int, float]]:
-        """``(text number, benchmark number, first word, share of matching words)`` of each leak in a block."""
-        alignments = [np.zeros((0, 2), dtype=np.int64)]
+        """``(text number, benchmark number, first matching word, share of matching words)`` of each leak in a block."""
+        alignments = [np.zeros((0, 3), dtype=np.int64)]
         for seed, (keys, items, places, known) in self.seeds.items():
             found = seed_hashes(words.hash, seed)
             at = np.flatnonzero(known[found >> np.uint64(64 - FILTER_BITS)])
+            text = np.searchsorted(words.first, at, side="right") - 1
+            inside = at + len(seed) <= words.first[text + 1]
+            at, text = at[inside], text[inside]
             low, high = np.searchsorted(keys, found[at], "left"), np.searchsorted(keys, found[at], "right")
             times = high - low
             entry = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             # Hits that agree on where the benchmark text would begin are one alignment.
-            alignments.append(np.unique(np.stack([items[entry], np.repeat(at, times) - places[entry]], axis=1), axis=0))
-        for item, start in np.unique(np.concatenate(alignments), axis=0):
-            wanted = self.texts[item]
-            begin, end = max(start, 0), min(start + len(wanted), len(words.hash))
-            same = words.hash[begin:end] == wanted[begin - start:end - start]
-            text = int(np.searchsorted(words.first, begin + int(same.argmax()), side="right")) - 1
-            first, last = words.first[text], words.first[text + 1]
-            inside = np.arange(begin, end)
-            share = float((same & (inside >= first) & (inside < last)).sum() / len(wanted))
-            if share >= least_match:
-                yield text, int(item), int(start - first), share
-
-
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[BenchmarkIndex]:
+            alignments.append(np.unique(np.stack([np.repeat(text, times), items[entry], np.repeat(at, times) - places[entry]], axis=1), axis=0))
+        found = np.unique(np.concatenate(alignments), axis=0)
+        apart = (found[1:, :2] != found[:-1, :2]).any(axis=1) | (np.diff(found[:, 2]) > MOST_SHIFT)
+        for group in np.split(found, np.flatnonzero(apart) + 1) if len(found) else ():
+            text, item = (int(x) for x in group[0, :2])
+            first, last = int(words.first[text]), int(words.first[text + 1])
+            at = self._matches(words.hash[first:last], item, (group[:, 2] - first).tolist())
+            needed = words_needed(len(at), least_match)
+            if (at >= 0).sum() >= needed:
+                begin, end = best_overlap(at >= 0, least_match)
+                matched = np.unique(at[begin:end][at[begin:end] >= 0])
+                if len(matched) >= needed:
+                    yield text, item, int(matched[0]), len(matched) / len(at)
+
+    def _matches(self, words: np.ndarray, item: int, starts: list[int]) -> np.ndarray:
+        """For each word of the benchmark text, the equal word of the document when laid over it at ``starts``, or -1."""
+        wanted = self.texts[item]
+        laid = []
+        for start in starts:
+            begin, end = max(start, 0), min(start + len(wanted), len(words))
+            same = np.zeros(len(wanted), dtype=bool)
+            same[begin - start:end - start] = words[begin:end] == wanted[begin - start:end - start]
+            laid.append((int(same.sum()), start, same))
+        laid.sort(key=lambda x: -x[0])
+        at = np.where(laid[0][2], np.arange(len(wanted)) + laid[0][1], -1)
+        for _, start, same in laid[1:]:
+            # Beside the best place only runs of three words count, as single common words match anywhere.
+            run = np.convolve(same, np.ones(3, dtype=int))[2:] == 3
+            run = run | np.append(False, run[:-1]) | np.append([False, False], run[:-2])[:len(run)]
+            at = np.where((at < 0) & run, np.arange(len(wanted)) + start, at)
+        return at
+
+
+def _blocks(benchmark: DataFrame, block_words: int, least_match: float) -> Iterator[BenchmarkIndex]:
     """The benchmark's texts in bounded pieces, read one partition at a time."""
     ids, texts, words = [], [], 0
     for row in benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).toLocalIterator():
@@ -103,20 +147,25 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[BenchmarkIndex]:
         texts.append(row["text"])
         words += row["text"].count(" ") + 1
         if words >= block_words:
-            yield BenchmarkIndex.build(ids, texts)
+            yield BenchmarkIndex.build(ids, texts, least_match)
             ids, texts, words = [], [], 0
     if ids:
-        yield BenchmarkIndex.build(ids, texts)
+        yield BenchmarkIndex.build(ids, texts, least_match)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: float = LEAST_MATCH, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Benchmark texts found in documents: ``doc_id, item_id, first_word, matched``.
 
-    Texts are compared as words without ASCII punctuation, A to Z lower-cased.
-    Seed hashes of the benchmark are looked up at every word of every document.
-    Around each hit the whole benchmark text is laid over the document, and it is a
-    leak when at least ``least_match`` of its words match in place.  One row per
-    document and benchmark text, for the best match; clean documents have no row.
+    Texts are compared as words without ASCII punctuation, A to Z lower-cased.  Seed hashes of
+    the benchmark are looked up at every word of every document.  Around each hit the
+    benchmark text is laid over the document to find the part that both share, in
+    which at least ``least_match`` of the words match.  Parts moved against each other
+    by a few words put in or left out are added up.  It is a leak from
+    ``LEAST_WORDS`` matching words, or from ``least_match`` of a shorter text.
+
+    ``first_word`` is the first matching word's place in the document, ``matched`` the
+    share of the benchmark text's words found.  One row per document and benchmark
+    text, for the best match; clean documents have no row.
 
     The benchmark is the query set: it goes to the tasks in blocks of at most
     ``block_words`` words, with one pass over the documents for each.
@@ -142,7 +191,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: float = LEAST
         item = pa.string() if item_type.simpleString() == "string" else pa.int64()
         return docs.select("doc_id", "text").mapInArrow(search, schema)
 
-    found = [store(scan(index), "leaks") for index in _blocks(benchmark, block_words)]
+    found = [store(scan(index), "leaks") for index in _blocks(benchmark, block_words, least_match)]
     everything = reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
     best = everything.groupBy("doc_id", "item_id").agg(F.max(F.struct("matched", (-F.col("first_word")).alias("minus"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.minus")).alias("first_word"), F.col("best.matched").alias("matched"))

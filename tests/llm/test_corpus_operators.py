@@ -156,12 +156,23 @@ def test_leaks_survive_substitutions_and_block_cuts(spark, docs, nothing):
     leaky = docs.select("doc_id", "text").union(spark.createDataFrame(added, "doc_id long, text string"))
     for block_words in (10, 10_000):
         got = benchmark_leaks.find_leaks(leaky, benchmark, block_words=block_words).collect()
-        assert {(r["doc_id"], r["item_id"]) for r in got} == {(1001, 0), (1002, 1), (1003, 2)}
-    assert benchmark_leaks.without_leaks(leaky, benchmark).count() == leaky.count() - 3
+        assert {(r["doc_id"], r["item_id"]) for r in got} == {(1001, 0), (1002, 1), (1003, 2), (1004, 3)}
+    assert benchmark_leaks.without_leaks(leaky, benchmark).count() == leaky.count() - 4
     assert benchmark_leaks.find_leaks(nothing, benchmark).count() == 0
     assert benchmark_leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_quotes_and_around_words_put_in_or_left_out(spark):
+    rng = random.Random(9)
+    words = [f"q{rng.randrange(10**6)}" for _ in range(60)]
+    long, short = words[:40], words[40:]
+    benchmark = spark.createDataFrame([(0, " ".join(long)), (1, " ".join(short))], "item_id long, text string")
+    texts = [(1, ["a", *long[25:38], "b"]), (2, [*short[:10], "new", *short[10:]]), (3, short[:10] + short[11:]), (4, long[:12]),
+             (5, ["a", "b", *long[:6], "c", "d", "e", "f", *long[20:26]])]
+    got = benchmark_leaks.find_leaks(spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string"), benchmark)
+    assert {tuple(r) for r in got.collect()} == {(1, 0, 1, 13 / 40), (2, 1, 0, 1.0), (3, 1, 0, 19 / 20)}
+
+
 def test_licences_are_found_in_lines_and_long_texts(spark, docs, nothing):
     mit = licences.NOTICES["MIT"][2]
     texts = [(1, "prose here\nReleased under the MIT License.\nmore prose"), (2, "Licensed under CC BY 4.0"), (3, mit.replace(". ", ".\n")),
