@@ -34,7 +34,7 @@ FILTER_BITS = 22
 
 def _words(column: pa.Array) -> Iterator[Words]:
     for _, _, data, offsets in text_blocks(column):
-        yield find_words(data, offsets, fold_case=True, punctuation=False)
+        yield find_words(data, offsets, punctuation=False)
 
 
 def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
@@ -142,7 +142,7 @@ class BenchmarkIndex:
 def _blocks(benchmark: DataFrame, block_words: int, least_match: float) -> Iterator[BenchmarkIndex]:
     """The benchmark's texts in bounded pieces, read one partition at a time."""
     ids, texts, words = [], [], 0
-    for row in benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).toLocalIterator():
+    for row in benchmark.select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text")).toLocalIterator():
         ids.append(row["item_id"])
         texts.append(row["text"])
         words += row["text"].count(" ") + 1
@@ -156,7 +156,7 @@ def _blocks(benchmark: DataFrame, block_words: int, least_match: float) -> Itera
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: float = LEAST_MATCH, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Benchmark texts found in documents: ``doc_id, item_id, first_word, matched``.
 
-    Texts are compared as words without ASCII punctuation, A to Z lower-cased.  Seed hashes of
+    Texts are compared as lower-case words without ASCII punctuation.  Seed hashes of
     the benchmark are looked up at every word of every document.  Around each hit the
     benchmark text is laid over the document to find the part that both share, in
     which at least ``least_match`` of the words match.  Parts moved against each other
@@ -189,7 +189,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: float = LEAST
                      pa.array(starts, pa.int64()), pa.array(shares, pa.float64())],
                     names=["doc_id", "item_id", "first_word", "matched"])
         item = pa.string() if item_type.simpleString() == "string" else pa.int64()
-        return docs.select("doc_id", "text").mapInArrow(search, schema)
+        return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(search, schema)
 
     found = [store(scan(index), "leaks") for index in _blocks(benchmark, block_words, least_match)]
     everything = reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)

@@ -173,6 +173,15 @@ def test_leaks_are_found_in_quotes_and_around_words_put_in_or_left_out(spark):
     assert {tuple(r) for r in got.collect()} == {(1, 0, 1, 13 / 40), (2, 1, 0, 1.0), (3, 1, 0, 19 / 20)}
 
 
+def test_leaks_in_upper_case_are_found_in_any_script(spark):
+    texts = ["η γρήγορη αλεπού πηδά πάνω από τον τεμπέλη σκύλο στους δρόμους", "быстрая лиса прыгает через ленивую собаку у реки",
+             "él comió piñas rápidas según decía también aquél señor"]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, t.upper()) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["matched"]) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {
+        (i, i, 1.0) for i in range(len(texts))}
+
+
 def test_licences_are_found_in_lines_and_long_texts(spark, docs, nothing):
     mit = licences.NOTICES["MIT"][2]
     texts = [(1, "prose here\nReleased under the MIT License.\nmore prose"), (2, "Licensed under CC BY 4.0"), (3, mit.replace(". ", ".\n")),
