@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ LEAST_WORDS = 13
 #: Parts of a benchmark text moved against each other by up to so many words, put in or left out, are one overlap.
 MOST_SHIFT = 10
 
+#: Benchmark texts of up to so many words get seeds for every choice of replaced words.
+SHORT_TEXT = 10
+
 #: Benchmark texts are looked up in blocks of at most this many words, which bounds what a task holds.
 BLOCK_WORDS = 1 << 21
 
@@ -52,10 +56,20 @@ def words_needed(length: int, least_match: float) -> int:
     return max(1, min(LEAST_WORDS, int(np.ceil(length * least_match - 1e-9))))
 
 
-def seeds_for(length: int, least_match: float = LEAST_MATCH) -> tuple[str, ...]:
-    """The seeds that fit a text of so many words; a text shorter than some seed is compared as a whole as well."""
-    fitting = tuple(s for s in SEEDS if len(s) <= length)
-    return fitting if len(fitting) == len(SEEDS) else (*fitting, "1" * length)
+def seeds_for(length: int, least_match: float = LEAST_MATCH) -> set[str]:
+    """The seeds for a text of so many words.
+
+    In a short text few seeds fit between replaced words, so it has one for every
+    choice of words that may be replaced, and a run that fits on either side of a
+    word put in.
+    """
+    seeds = {s for s in SEEDS if len(s) <= length}
+    if length <= SHORT_TEXT:
+        for replaced in combinations(range(length), length - words_needed(length, least_match)):
+            seeds.add("".join("0" if i in replaced else "1" for i in range(length)).strip("0"))
+    if 6 <= length < 2 * max(map(len, SEEDS)):
+        seeds.add("1" * min(4, length // 2))
+    return seeds
 
 
 def best_overlap(same: np.ndarray, least_match: float) -> tuple[int, int]:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from plantlens.llm import (benchmark_leaks, exact_copies, licences, mixing, near_copies, quality, repeated_lines,
@@ -182,6 +183,16 @@ def test_leaks_in_upper_case_are_found_in_any_script(spark):
         (i, i, 1.0) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("length", range(5, 11))
+def test_short_benchmark_texts_are_found_whichever_words_are_replaced(length):
+    text = [f"w{i}" for i in range(length)]
+    index = benchmark_leaks.BenchmarkIndex.build([0], [" ".join(text)])
+    for replaced in itertools.combinations(range(length), length // 5):
+        changed = " ".join("x" if i in replaced else w for i, w in enumerate(text))
+        block = next(benchmark_leaks._words(pa.array([changed])))
+        assert [x[:2] for x in index.search(block, 0.8)] == [(0, 0)], replaced
+
+
 def test_licences_are_found_in_lines_and_long_texts(spark, docs, nothing):
     mit = licences.NOTICES["MIT"][2]
     texts = [(1, "prose here\nReleased under the MIT License.\nmore prose"), (2, "Licensed under CC BY 4.0"), (3, mit.replace(". ", ".\n")),
