@@ -11,8 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantlens.llm import benchmark_leaks, mixing, near_copies, quality, sharding
+from plantlens.llm.shared import store
 from plantlens.session import shared_dir
 
 
@@ -23,9 +25,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, compared by runs of five words."""
-    copies = near_copies.group_near_copies(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near copies, compared by runs of five words.
+
+    Rows are told apart by their place in the files that ``docs`` is read from, so
+    an id may be null or repeated.  A document without an id stays only if no copy has one.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    groups = near_copies.group_near_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = store(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    copies = members.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from plantlens.llm import (benchmark_leaks, exact_copies, licences, mixing, near_copies, quality, repeated_lines,
                            repeated_passages, sharding, toxicity)
 
@@ -229,6 +230,15 @@ def test_licence_notices_are_found_inside_lines_and_across_them(spark):
     assert {(r["doc_id"], r["licence"]) for r in got} == {(1, "MIT"), (2, "GPL-3.0")}
 
 
+def test_one_near_copy_stays_where_ids_are_null_or_repeated(spark, tmp_path):
+    rng = random.Random(4)
+    same, unnamed, other, clean = (sentence(rng, 50) for _ in range(4))
+    rows = [(1, same), (1, same), (None, unnamed), (None, unnamed), (3, other), (7, other), (7, clean), (None, same), (8, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    got = corpus_pipeline.keep_one_of_near_copies(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    assert Counter(map(tuple, got.collect())) == Counter([(1, same), (None, unnamed), (3, other), (7, clean), (8, None)])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts: poor ones shout or stammer, toxic ones hold an invented insult."""
