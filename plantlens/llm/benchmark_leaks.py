@@ -30,9 +30,12 @@ MOST_SHIFT = 10
 #: Benchmark texts of up to so many words get seeds for every choice of replaced words.
 SHORT_TEXT = 10
 
-#: Benchmark texts are looked up in blocks of at most this many words, which bounds what a task holds.
+#: Benchmark texts are looked up in blocks, closed once they hold this many words (or 8 bytes for each), which bounds what a task holds.
 BLOCK_WORDS = 1 << 21
 
+#: A word as a regular expression: anything but ASCII characters other than letters and digits.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 FILTER_BITS = 22
 
 
@@ -156,10 +159,12 @@ class BenchmarkIndex:
 def _blocks(benchmark: DataFrame, block_words: int, least_match: float) -> Iterator[BenchmarkIndex]:
     """The benchmark's texts in bounded pieces, read one partition at a time."""
     ids, texts, words = [], [], 0
-    for row in benchmark.select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text")).toLocalIterator():
+    lowered = benchmark.select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    size = F.greatest(F.regexp_count("text", F.lit(WORD)), F.ceil(F.octet_length("text") / 8))
+    for row in lowered.withColumn("size", size).toLocalIterator():
         ids.append(row["item_id"])
         texts.append(row["text"])
-        words += row["text"].count(" ") + 1
+        words += row["size"]
         if words >= block_words:
             yield BenchmarkIndex.build(ids, texts, least_match)
             ids, texts, words = [], [], 0
@@ -181,7 +186,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: float = LEAST
     share of the benchmark text's words found.  One row per document and benchmark
     text, for the best match; clean documents have no row.
 
-    The benchmark is the query set: it goes to the tasks in blocks of at most
+    The benchmark is the query set: it goes to the tasks in blocks that are closed at
     ``block_words`` words, with one pass over the documents for each.
 
     Benchmark texts without words match nothing.  Null texts count as empty.  Rows

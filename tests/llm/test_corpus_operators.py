@@ -175,6 +175,11 @@ def test_leaks_are_found_in_quotes_and_around_words_put_in_or_left_out(spark):
     assert {tuple(r) for r in got.collect()} == {(1, 0, 1, 13 / 40), (2, 1, 0, 1.0), (3, 1, 0, 19 / 20)}
 
 
+def test_benchmark_blocks_count_words_between_any_blanks(spark):
+    benchmark = spark.createDataFrame([(i, "\n".join(["één", "two"] * 10)) for i in range(6)], "item_id long, text string").coalesce(1)
+    assert [len(block.ids) for block in benchmark_leaks._blocks(benchmark, 40, 0.8)] == [2, 2, 2]
+
+
 def test_leaks_in_upper_case_are_found_in_any_script(spark):
     texts = ["η γρήγορη αλεπού πηδά πάνω από τον τεμπέλη σκύλο στους δρόμους", "быстрая лиса прыгает через ленивую собаку у реки",
              "él comió piñas rápidas según decía también aquél señor"]
