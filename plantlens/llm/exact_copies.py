@@ -30,8 +30,8 @@ def group_copies(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     The first pass sets two bits per fingerprint and notes the bits set more than
     once.  Only rows whose two bits are both noted can have a copy; they alone are
     shuffled by fingerprint and grouped, all others pass straight through.  False
-    alarms cost a little shuffling and never change the result, so the filter's
-    size can stay fixed.
+    alarms never change the result, but cost shuffling: the filter's size is fixed,
+    so from some 5 million texts on about half of those without a copy are shuffled too.
 
     A null text counts as empty.  Rows repeating an id are one document and share
     its verdict.  An empty table gives an empty result.
