@@ -26,13 +26,13 @@ MIN_COSINE = 0.95
 BLOCK_DIMENSIONS = 16
 
 #: Vectors that one task compares with each other; more vectors in one cell are dealt to several tasks.
-CELL_ROWS = 8192
+CELL_ROWS = 32768
 
 #: A cell of a block is cut along at most so many of its dimensions.
 MOST_CUTS = 12
 
-#: Vectors compared with all others of their cell at once.
-STRIPE = 256
+#: Vectors on either side that are compared at once, few enough for the processor's cache.
+TILE = 256, 4096
 
 #: What single precision may add to a squared distance of unit vectors.
 ROUNDING = 1e-5
@@ -111,19 +111,19 @@ class _Groups:
     def __init__(self, size: int):
         self.parent = np.arange(size)
 
-    def join(self, left: np.ndarray, near: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Enough of the near pairs (one row for each of ``left``, one column for each vector) to connect all of them."""
+    def join(self, left: np.ndarray, right: np.ndarray, near: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Enough of the near pairs (one row for each of ``left``, one column for each of ``right``) to connect all of them."""
         while True:
-            new = near & (self.parent[left][:, None] != self.parent[None, :])
+            new = near & (self.parent[left][:, None] != self.parent[right])
             rows = np.flatnonzero(new.any(axis=1))
             if not len(rows):
                 return
-            for a, b in zip(left[rows].tolist(), new[rows].argmax(axis=1).tolist()):
+            for a, b in zip(left[rows].tolist(), right[new[rows].argmax(axis=1)].tolist()):
                 low, high = sorted((self._root(a), self._root(b)))
                 if low != high:
                     self.parent[high] = low
                     yield a, b
-            while (up := self.parent[self.parent]).tolist() != self.parent.tolist():
+            while ((up := self.parent[self.parent]) != self.parent).any():
                 self.parent = up
 
     def _root(self, node: int) -> int:
@@ -132,36 +132,44 @@ class _Groups:
         return int(node)
 
 
-def _compare(near: Callable[[np.ndarray, np.ndarray, int], np.ndarray], dtype: type):
-    """Compare the left members of each cell with the right ones: connecting pairs, and the number of links of each left one."""
+def _compare(sides: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, float]], dtype: type):
+    """Compare the left members of each cell with the right ones: connecting pairs, and the number of links of each left one.
+
+    ``sides`` turns vectors into a left and a right form and the least product of the two for a near pair.
+    """
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         cells, ids = table["cell"].to_numpy(), table["id"].to_numpy()
-        left, right = table["is_left"].to_numpy(), table["is_right"].to_numpy()
+        is_left, is_right = table["is_left"].to_numpy(), table["is_right"].to_numpy()
         vectors = table["vector"].to_pylist()
         order = np.argsort(cells, kind="stable")
         found: list[tuple[int, int | None, int]] = []
         for rows in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
-            both = np.frombuffer(b"".join(vectors[i] for i in rows), dtype=dtype).reshape(len(rows), -1)
             own, groups = ids[rows], _Groups(len(rows))
-            size = both.shape[1]
             # A vector may be here on both sides of a split cell; it is one node all the same.
-            first = np.unique(own, return_index=True, return_inverse=True)
-            groups.parent = first[1][first[2]]
-            lefts, rights = np.flatnonzero(left[rows]), right[rows]
-            for at in range(0, len(lefts), STRIPE):
-                some = lefts[at:at + STRIPE]
-                hits = near(both[some], both, size) & rights & (own[some][:, None] != own)
-                linked = hits.sum(axis=1)
-                if linked.any():
-                    found += [(int(own[a]), int(own[b]), 0) for a, b in groups.join(some, hits)]
-                    found += [(int(own[a]), None, n) for a, n in zip(some, linked.tolist()) if n]
+            _, first, place = np.unique(own, return_index=True, return_inverse=True)
+            groups.parent = first[place]
+            lefts, rights = np.flatnonzero(is_left[rows]), np.flatnonzero(is_right[rows])
+            one, two, least = sides(np.frombuffer(b"".join(vectors[i] for i in rows), dtype=dtype).reshape(len(rows), -1))
+            links = np.zeros(len(rows), dtype=np.int64)
+            for at in range(0, len(lefts), TILE[0]):
+                some = lefts[at:at + TILE[0]]
+                for start in range(0, len(rights), TILE[1]):
+                    others = rights[start:start + TILE[1]]
+                    hits = one[some] @ two[others].T >= least
+                    hit = np.flatnonzero(hits.any(axis=1))
+                    if len(hit):
+                        near = hits[hit] & (own[some[hit]][:, None] != own[others])
+                        links[some[hit]] += near.sum(axis=1)
+                        found += [(int(own[a]), int(own[b]), 0) for a, b in groups.join(some[hit], others, near)]
+            linked = np.flatnonzero(links)
+            found += [(i, None, n) for i, n in zip(own[linked].tolist(), links[linked].tolist())]
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64()),
                          "links": pa.array([x[2] for x in found], pa.int64())})
     return compare
 
 
-def _join_cells(members: DataFrame, near: Callable[[np.ndarray, np.ndarray, int], np.ndarray], dtype: type) -> DataFrame:
+def _join_cells(members: DataFrame, sides: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, float]], dtype: type) -> DataFrame:
     """``a, b, links`` of all cells, compared in tasks of bounded size.
 
     Small cells share a task.  A cell with more than ``CELL_ROWS`` members is cut into
@@ -177,7 +185,7 @@ def _join_cells(members: DataFrame, near: Callable[[np.ndarray, np.ndarray, int]
     dealt = (members.join(sizes, "cell").withColumn("own", F.pmod(F.xxhash64("id"), "chunks"))
              .withColumn("others", F.expr("sequence(0L, chunks - 1)")).select("cell", "id", "vector", F.explode(spread).alias("to")))
     return (dealt.select("cell", "id", "vector", "to.*").groupBy("task", "i", "j")
-            .applyInArrow(_compare(near, dtype), "a long, b long, links long"))
+            .applyInArrow(_compare(sides, dtype), "a long, b long, links long"))
 
 
 def _centres(vectors: DataFrame) -> dict[int, np.ndarray]:
@@ -219,11 +227,14 @@ def group_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     """
     good = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector")).where(F.col("vec_id").isNotNull() & usable("vector"))
     limit, centres = 2 - 2 * min_cosine, _centres(good)
-    cuts = min(MOST_CUTS, max(0, math.ceil(math.log2(max(1, good.count()) / CELL_ROWS))))
+    # A quarter of a cell's room is for its own vectors, the rest for those sent from cells nearby.
+    cuts = min(MOST_CUTS, max(0, math.ceil(math.log2(4 * max(1, good.count()) / CELL_ROWS))))
 
-    def within_block(left: np.ndarray, right: np.ndarray, block: int) -> np.ndarray:
-        apart = (left ** 2).sum(axis=1)[:, None] + (right ** 2).sum(axis=1) - 2 * left @ right.T
-        return apart <= limit * block_share[block] + ROUNDING
+    def within_block(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """The product of the two forms is minus half the squared distance."""
+        half, one = -(parts ** 2).sum(axis=1, keepdims=True) / 2, np.ones((len(parts), 1), dtype=parts.dtype)
+        reach = limit * block_share[parts.shape[1]] + ROUNDING
+        return np.hstack([parts, half, one]), np.hstack([parts, one, half]), -reach / 2
 
     # Blocks of one width may belong to vectors of several lengths: the largest share serves all, the full comparison decides.
     block_share = {}
@@ -242,7 +253,7 @@ def group_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Da
 
     together = (good.join(maybe, F.col("vec_id") == F.col("node")).groupBy("vec_id", "component").agg(F.min("vector").alias("vector"))
                 .mapInArrow(full, _MEMBERS))
-    links = store(_join_cells(store(together, "candidates"), lambda left, right, _: left @ right.T >= min_cosine, np.float64), "links")
+    links = store(_join_cells(store(together, "candidates"), lambda found: (found, found, min_cosine), np.float64), "links")
     groups = smallest_reachable(links.where("b IS NOT NULL").select("a", "b"))
     counts = links.where("b IS NULL").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
     found = groups.join(counts, "node").withColumnRenamed("node", "vec_id")
