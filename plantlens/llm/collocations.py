@@ -64,18 +64,38 @@ def _join_words(words: Words, first: np.ndarray, count: int) -> pa.Array:
     return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
-def _filter_bits(hashes: np.ndarray) -> list[np.ndarray]:
-    return [hashes % np.uint64(FILTER_BITS), mix(hashes + np.uint64(1)) % np.uint64(FILTER_BITS)]
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all words and pairs of words, with how often a block of texts holds each."""
+    for batch in batches:
+        langs = batch.column("lang").to_pylist()
+        for at, to, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
+            _, _, piece, keys = _keyed_words(data, offsets, langs[at:to])
+            for hashes in (keys, window_hashes(keys, 2)[piece[1:] == piece[:-1]]):
+                hashes, times = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times.astype(np.int64))], names=["key", "n"])
+
+
+def _frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
+    """A Bloom filter of the words and pairs of words that may occur ``min_count`` times; its size is fixed."""
+    keys = docs.mapInArrow(_count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    two_bits = F.array(*[half.bitwiseAND(F.lit(FILTER_BITS - 1)) for half in (F.col("key"), F.shiftrightunsigned("key", 32))])
+    bits = keys.select(F.explode(two_bits).alias("bit"))
+    marked = bits.groupBy(F.expr("bit div 64").alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("marks"))
+    found = marked.toArrow()
+    words = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    words[found["cell"].to_numpy()] = found["marks"].to_numpy().view(np.uint64)
+    return words
 
 
-def _stripes(size: int, frequent: np.ndarray | None):
-    """For every phrase of ``size - 1`` words in a block: the words that follow it and how often each does.
+def _stripes(most_words: int, frequent: np.ndarray):
+    """For every phrase in a block that may be frequent: the words that follow it, and how often each does.
 
-    With a filter of frequent phrases, only those are followed whose first and last
-    ``size - 1`` words are both in it: no other phrase can be frequent.
+    A single word follows the empty phrase.  A longer phrase can only be frequent if
+    each two neighbouring words are.  The number of all words comes without a phrase.
     """
     def known(hashes: np.ndarray) -> np.ndarray:
-        one, two = ((frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) for bit in _filter_bits(hashes))
+        bits = (hashes & np.uint64(FILTER_BITS - 1), (hashes >> np.uint64(32)) & np.uint64(FILTER_BITS - 1))
+        one, two = ((frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) for bit in bits)
         return (one & two).astype(bool)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,53 +103,37 @@ def _stripes(size: int, frequent: np.ndarray | None):
             langs = batch.column("lang").to_pylist()
             for at, to, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
                 words, text, piece, keys = _keyed_words(data, offsets, langs[at:to])
-                whole = window_hashes(keys, size)
-                start = np.flatnonzero(piece[:len(whole)] == piece[size - 1:])
-                part = window_hashes(keys, size - 1) if size > 1 else _lang_keys(langs[at:to])[text]
-                if frequent is not None:
-                    likely = known(part)
-                    start = start[likely[start] & likely[start + 1]]
-                _, place, times = np.unique(whole[start], return_index=True, return_counts=True)
-                order = np.argsort(part[start[place]], kind="stable")
-                first, times = start[place][order], times[order]
-                heads = np.flatnonzero(np.concatenate(([True], np.diff(part[first]) != 0))) if len(first) else first
-                ends = np.concatenate((heads, [len(first)])).astype(np.int32)
+                if not len(keys):
+                    continue
+                totals = pa.table({"lang": langs[at:to], "n": np.diff(words.first)}).group_by("lang").aggregate([("n", "sum")])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([langs[at + i] for i in text[first[heads]].tolist()], pa.string()),
-                     _join_words(words, first[heads], size - 1),
-                     pa.ListArray.from_arrays(ends, _join_words(words, first + size - 1, 1)),
-                     pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int64)))],
+                    [totals["lang"].combine_chunks().cast(pa.string()), pa.nulls(len(totals), pa.string()),
+                     pa.array([[""]] * len(totals), pa.list_(pa.string())), pa.array([[n] for n in totals["n_sum"].to_pylist()], pa.list_(pa.int64()))],
                     names=["lang", "prefix", "words", "times"])
+                likely = known(keys)
+                pair = known(window_hashes(keys, 2)) & (piece[1:] == piece[:-1])
+                for size in range(1, most_words + 1):
+                    if size > 1:
+                        likely = pair.copy() if size == 2 else likely[:-1] & pair[size - 2:]
+                    start = np.flatnonzero(likely)
+                    if not len(start):
+                        break
+                    _, place, times = np.unique(window_hashes(keys, size)[start], return_index=True, return_counts=True)
+                    first = start[place]
+                    head = window_hashes(keys, size - 1)[first] if size > 1 else _lang_keys(langs[at:to])[text[first]]
+                    order = np.argsort(head, kind="stable")
+                    first, head = first[order], head[order]
+                    heads = np.flatnonzero(np.concatenate(([True], head[1:] != head[:-1])))
+                    ends = np.concatenate((heads, [len(first)])).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([langs[at + i] for i in text[first[heads]].tolist()], pa.string()),
+                         _join_words(words, first[heads], size - 1),
+                         pa.ListArray.from_arrays(ends, _join_words(words, first + size - 1, 1)),
+                         pa.ListArray.from_arrays(ends, pa.array(times[order].astype(np.int64)))],
+                        names=["lang", "prefix", "words", "times"])
     return count
 
 
-def _count_phrases(docs: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
-    """``lang, prefix, word, f``: the stripes of all blocks, summed word by word."""
-    stripes = docs.mapInArrow(_stripes(size, frequent), "lang string, prefix string, words array<string>, times array<long>")
-    entry = stripes.select("lang", "prefix", F.explode(F.arrays_zip("words", "times")).alias("entry"))
-    return (entry.select("lang", "prefix", F.col("entry.words").alias("word"), F.col("entry.times").alias("times"))
-            .groupBy("lang", "prefix", "word").agg(F.sum("times").alias("f")))
-
-
-def _phrase_filter(phrases: DataFrame, size: int) -> np.ndarray:
-    """A Bloom filter of phrases of ``size`` words, as 64-bit words; its size is fixed."""
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, to, data, offsets in text_blocks(batch.column("phrase")):
-                keys = _keyed_words(data, offsets, batch.column("lang")[at:to].to_pylist())[3]
-                bits = np.unique(np.concatenate(_filter_bits(window_hashes(keys, size)[::size])))
-                cell = (bits >> np.uint64(6)).astype(np.int64)
-                heads = np.flatnonzero(np.concatenate(([True], np.diff(cell) != 0))) if len(cell) else cell
-                marks = np.bitwise_or.reduceat(np.uint64(1) << (bits & np.uint64(63)), heads) if len(cell) else bits
-                yield pa.RecordBatch.from_arrays([pa.array(cell[heads]), pa.array(marks.view(np.int64))], names=["cell", "marks"])
-
-    marked = phrases.select("lang", "phrase").mapInArrow(mark, "cell long, marks long").groupBy("cell").agg(F.bit_or("marks").alias("marks"))
-    found = marked.toArrow()
-    words = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    words[found["cell"].to_numpy()] = found["marks"].to_numpy().view(np.uint64)
-    return words
-
-
 def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
     """Phrases worth keeping as units: ``lang, phrase, a, l, r, n, score``.
 
@@ -140,29 +144,23 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, most_words: i
     ``1000 * a * n / (l * r)`` for the cut where that is least (the first such cut).
     A phrase found only inside one longer phrase is left out.
 
-    One pass per phrase length counts stripes: each phrase with its next words.
-    They are summed within a block of texts first, so a frequent phrase costs one
-    entry per block.  A phrase is followed up only if its first and last words, one
-    fewer, passed the filter of frequent phrases; counts are taken from the words
-    themselves, so a false alarm changes nothing.
+    Stripes are summed within a block of texts before they leave a task, so a
+    frequent phrase costs one entry per block.  A first pass counts hashes of words
+    and pairs of words; only phrases all of whose pairs may be frequent get stripes.
+    Their counts are taken from the words themselves, so a false alarm changes nothing.
 
     A null text has no words; a null language counts as ``und``.  Repeated rows
     count each time.  Other columns are ignored.  An empty table gives an empty result.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    levels, frequent = [], None
-    for size in range(1, most_words + 1):
-        counted = _count_phrases(docs, size, frequent)
-        if size == 1:
-            counted = store(counted, "words")
-            totals = counted.groupBy("lang").agg(F.sum("f").alias("n"))
-        phrase = F.concat_ws(" ", F.nullif("prefix", F.lit("")), "word").alias("phrase")
-        levels.append(store(counted.where(F.col("f") >= min_count).select("lang", phrase, F.lit(size).alias("size"), "f"), "phrases"))
-        if size < most_words:
-            frequent = _phrase_filter(levels[-1], size)
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.unionByName(level)
+    stripes = docs.mapInArrow(_stripes(most_words, _frequent_pairs(docs, min_count)),
+                              "lang string, prefix string, words array<string>, times array<long>")
+    counted = (stripes.select("lang", "prefix", F.explode(F.arrays_zip("words", "times")).alias("entry"))
+               .groupBy("lang", "prefix", F.col("entry.words").alias("word")).agg(F.sum("entry.times").alias("f")))
+    counted = store(counted.where(F.col("prefix").isNull() | (F.col("f") >= min_count)), "phrases")
+    totals = counted.where("prefix IS NULL").select("lang", F.col("f").alias("n"))
+    phrases = (counted.where("prefix IS NOT NULL").select("lang", F.concat_ws(" ", F.nullif("prefix", F.lit("")), "word").alias("phrase"), "f")
+               .withColumn("size", F.size(F.split("phrase", " "))))
 
     head = lambda words: F.expr(f"substring_index(phrase, ' ', {words})")
     tail = lambda first: F.expr(f"substr(phrase, char_length({first}) + 2)")
