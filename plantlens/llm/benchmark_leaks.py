@@ -9,10 +9,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from plantlens.llm.shared import store
+from plantlens.llm.shared import drop_keys, store
 from plantlens.llm.tokens import Words, find_words, mix, text_blocks
 
 #: Words that each seed compares (1) and ignores (0). Differently spaced seeds rarely fail together.
@@ -30,6 +31,9 @@ MOST_SHIFT = 10
 #: Benchmark texts of up to so many words get seeds for every choice of replaced words.
 SHORT_TEXT = 10
 
+#: Benchmark texts with fewer words are not looked for: they stand in clean documents by chance.
+LEAST_ITEM_WORDS = 5
+
 #: Benchmark texts are looked up in blocks, closed once they hold this many words (or 8 bytes for each), which bounds what a task holds.
 BLOCK_WORDS = 1 << 21
 
@@ -156,10 +160,19 @@ class BenchmarkIndex:
         return at
 
 
+def _benchmark_words() -> Column:
+    return F.regexp_count(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD))
+
+
+def skipped_items(benchmark: DataFrame) -> DataFrame:
+    """The benchmark's rows that are too short to be looked for."""
+    return benchmark.where(_benchmark_words() < LEAST_ITEM_WORDS)
+
+
 def _blocks(benchmark: DataFrame, block_words: int, least_match: float) -> Iterator[BenchmarkIndex]:
     """The benchmark's texts in bounded pieces, read one partition at a time."""
     ids, texts, words = [], [], 0
-    lowered = benchmark.select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    lowered = benchmark.where(_benchmark_words() >= LEAST_ITEM_WORDS).select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
     size = F.greatest(F.regexp_count("text", F.lit(WORD)), F.ceil(F.octet_length("text") / 8))
     for row in lowered.withColumn("size", size).toLocalIterator():
         ids.append(row["item_id"])
@@ -189,7 +202,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: float = LEAST
     The benchmark is the query set: it goes to the tasks in blocks that are closed at
     ``block_words`` words, with one pass over the documents for each.
 
-    Benchmark texts without words match nothing.  Null texts count as empty.  Rows
+    Benchmark texts of fewer than ``LEAST_ITEM_WORDS`` words are left out;
+    ``skipped_items`` lists them.  Null texts count as empty.  Rows
     repeating a ``doc_id`` are one document.  Empty tables give an empty result.
     """
     id_type, item_type = docs.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
@@ -207,7 +221,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: float = LEAST
                     [batch.column("doc_id").take(pa.array(taken, pa.int64())), pa.array(items, item),
                      pa.array(starts, pa.int64()), pa.array(shares, pa.float64())],
                     names=["doc_id", "item_id", "first_word", "matched"])
-        item = pa.string() if item_type.simpleString() == "string" else pa.int64()
+        item = to_arrow_type(item_type)
         return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(search, schema)
 
     found = [store(scan(index), "leaks") for index in _blocks(benchmark, block_words, least_match)]
@@ -217,9 +231,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_match: float = LEAST
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark text was found; rows with a null ``doc_id`` are judged together."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """The rows of ``docs`` in which no benchmark text was found; each is judged by its own text, whatever its ``doc_id``."""
+    whole = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]).alias("row")
+    rows = docs.select(F.xxhash64("text").alias("key"), whole)
+    leaked = find_leaks(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
+    return drop_keys(rows, store(leaked.select(F.col("doc_id").alias("key")), "leaked")).select("row.*")
 
 
 def leaked_benchmarks(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlens.llm.shared import store
+from plantlens.llm.shared import key_filter, may_hold, store
 from plantlens.llm.tokens import Words, find_words, mix, text_blocks, window_hashes
 
 #: Phrases count from so many occurrences, and have at most so many words.
@@ -29,9 +29,6 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Stripes are summed within blocks of so many bytes before they leave a task.
 BLOCK_BYTES = 4 << 20
 
-#: Bits of the filter of frequent phrases: 8 MB at most, however large the corpus is.
-FILTER_BITS = 1 << 26
-
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(BREAKS)] = True
 _PARTED = np.arange(256, dtype=np.uint8)
@@ -76,15 +73,9 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """A Bloom filter of the words and pairs of words that may occur ``min_count`` times; its size is fixed."""
-    keys = docs.mapInArrow(_count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    two_bits = F.array(*[half.bitwiseAND(F.lit(FILTER_BITS - 1)) for half in (F.col("key"), F.shiftrightunsigned("key", 32))])
-    bits = keys.select(F.explode(two_bits).alias("bit"))
-    marked = bits.groupBy(F.expr("bit div 64").alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("marks"))
-    found = marked.toArrow()
-    words = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    words[found["cell"].to_numpy()] = found["marks"].to_numpy().view(np.uint64)
-    return words
+    """A filter of the words and pairs of words that may occur ``min_count`` times."""
+    counted = docs.mapInArrow(_count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return key_filter(counted.where(F.col("n") >= min_count))
 
 
 def _stripes(most_words: int, frequent: np.ndarray):
@@ -93,11 +84,6 @@ def _stripes(most_words: int, frequent: np.ndarray):
     A single word follows the empty phrase.  A longer phrase can only be frequent if
     each two neighbouring words are.  The number of all words comes without a phrase.
     """
-    def known(hashes: np.ndarray) -> np.ndarray:
-        bits = (hashes & np.uint64(FILTER_BITS - 1), (hashes >> np.uint64(32)) & np.uint64(FILTER_BITS - 1))
-        one, two = ((frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) for bit in bits)
-        return (one & two).astype(bool)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang").to_pylist()
@@ -110,8 +96,8 @@ def _stripes(most_words: int, frequent: np.ndarray):
                     [totals["lang"].combine_chunks().cast(pa.string()), pa.nulls(len(totals), pa.string()),
                      pa.array([[""]] * len(totals), pa.list_(pa.string())), pa.array([[n] for n in totals["n_sum"].to_pylist()], pa.list_(pa.int64()))],
                     names=["lang", "prefix", "words", "times"])
-                likely = known(keys)
-                pair = known(window_hashes(keys, 2)) & (piece[1:] == piece[:-1])
+                likely = may_hold(frequent, keys)
+                pair = may_hold(frequent, window_hashes(keys, 2)) & (piece[1:] == piece[:-1])
                 for size in range(1, most_words + 1):
                     if size > 1:
                         likely = pair.copy() if size == 2 else likely[:-1] & pair[size - 2:]

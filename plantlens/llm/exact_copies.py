@@ -16,9 +16,9 @@ FILTER_BITS = 1 << 23
 def fold_ascii(text: Column) -> Column:
     """The text with A to Z lower-cased and every other character unchanged.
 
-    Where no other character has a lower case of its own, ``lower`` does the same and is much faster.
+    For texts that are ASCII throughout, ``lower`` does the same and is faster.
     """
-    return F.when(text.rlike(r"[\p{IsUppercase}\p{Lt}&&[^A-Z]]"), F.translate(text, UPPER, UPPER.lower())).otherwise(F.lower(text))
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, UPPER, UPPER.lower())).otherwise(F.lower(text))
 
 
 def group_copies(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:

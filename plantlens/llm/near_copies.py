@@ -103,31 +103,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 
 def _rare_first_prefixes(min_percent: int, rarity: np.ndarray):
-    """The shingles of which a partner must hold at least one, for every size class of partners.
+    """The shingles of which a partner must hold at least one, each with the size classes of partners it counts for.
 
     With all sets in one order (rare shingles first), two sets with ``o`` shingles
-    in common share one among the first ``size - o + 1`` of each.
+    in common share one among the first ``size - o + 1`` of each.  The larger the
+    partner, the fewer are needed, so a shingle counts from the smallest class up to one.
     """
     ratio = min_percent / 100
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, own, other, keys = [], [], [], []
+            ids, own, low, high, keys = [], [], [], [], []
             for doc, raw in zip(batch.column("doc_id").to_pylist(), batch.column("shingles")):
                 found = np.frombuffer(raw.as_buffer(), dtype=np.uint64)
                 found = found[np.lexsort((found, rarity[found % np.uint64(RARITY_CELLS)]))].view(np.int64)
-                size, mine = len(found), int(math.log(len(found), SIZE_STEP))
-                for partner in range(int(math.log(max(1, size * ratio), SIZE_STEP)) - 1, int(math.log(size / ratio, SIZE_STEP)) + 2):
-                    least = max(SIZE_STEP ** partner * 0.999, size * ratio)
-                    common = math.ceil(ratio / (1 + ratio) * (size + least) - 1e-6)
-                    taken = found[:max(0, size - common + 1)]
-                    ids += [doc] * len(taken)
-                    own += [mine] * len(taken)
-                    other += [partner] * len(taken)
-                    keys.append(taken)
+                size, smallest = len(found), int(math.log(max(1, len(found) * ratio), SIZE_STEP)) - 1
+                partners = np.arange(smallest, int(math.log(size / ratio, SIZE_STEP)) + 2)
+                least = np.maximum(SIZE_STEP ** partners * 0.999, size * ratio)
+                taken = np.maximum(0, size - np.ceil(ratio / (1 + ratio) * (size + least) - 1e-6).astype(int) + 1)
+                first = found[:taken[0]]
+                ids.append(np.full(len(first), doc))
+                own.append(np.full(len(first), int(math.log(size, SIZE_STEP))))
+                low.append(np.full(len(first), smallest))
+                high.append(smallest - 1 + np.searchsorted(-taken, -np.arange(len(first)), side="left"))
+                keys.append(first)
+            none = np.zeros(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(own, pa.int32()), pa.array(other, pa.int32()),
-                 pa.array(np.concatenate([*keys, np.zeros(0, dtype=np.int64)]))], names=["id", "own", "other", "shingle"])
+                [pa.array(np.concatenate([*ids, none])), *[pa.array(np.concatenate([*x, none]).astype(np.int32)) for x in (own, low, high)],
+                 pa.array(np.concatenate([*keys, none]))], names=["id", "own", "low", "high", "shingle"])
     return prefixes
 
 
@@ -202,13 +205,13 @@ def _links_past_hubs(members: DataFrame, central: DataFrame, links: DataFrame, s
     counted = open_sets.mapInArrow(cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     rarity = np.zeros(RARITY_CELLS, dtype=np.int64)
     rarity[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-    prefixes = (open_sets.mapInArrow(_rare_first_prefixes(min_percent, rarity), "id long, own int, other int, shingle long")
+    prefixes = (open_sets.mapInArrow(_rare_first_prefixes(min_percent, rarity), "id long, own int, low int, high int, shingle long")
                 .join(open_docs, F.col("id") == F.col("rep")).drop("rep"))
     prefixes = store(prefixes, "prefixes")
     # The larger group of a pair is only looked up, so its members are never compared with each other.
     a, b = prefixes.alias("a"), prefixes.alias("b")
-    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.own") == F.col("b.other"))
-                    & (F.col("a.other") == F.col("b.own"))
+    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & F.col("a.own").between(F.col("b.low"), F.col("b.high"))
+                    & F.col("b.own").between(F.col("a.low"), F.col("a.high"))
                     & (F.struct("a.size", "a.hub") < F.struct("b.size", "b.hub")))
              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
     return _confirmed(pairs, sets, min_percent)

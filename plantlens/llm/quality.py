@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from plantlens.llm.labelled import held_out, training_texts
 from plantlens.llm.tokens import blank_bytes, find_words, text_blocks
@@ -109,8 +110,7 @@ def score_texts(docs: DataFrame, model, keep: tuple[str, ...] = ("doc_id",)) ->
                                              names=[*keep, "score"])
 
     columns = docs.select(*keep, F.col("text").alias("_text"))
-    schema = ", ".join(f"`{c}` {columns.schema[c].dataType.simpleString()}" for c in keep)
-    return columns.mapInArrow(scored, f"{schema}, score double")
+    return columns.mapInArrow(scored, StructType([*columns.schema.fields[:len(keep)], StructField("score", DoubleType())]))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> QualityModel:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plantlens.llm.labelled import held_out, training_texts
 from plantlens.llm.quality import score_texts
+from plantlens.llm.shared import store
 from plantlens.llm.tokens import find_words, text_blocks
 
 BUCKETS = 1 << 22
@@ -177,7 +178,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Null and empty texts get the score of a text without words.  Repeated rows are
     scored one by one; an empty table gives an empty result.
     """
-    scored = score_texts(docs, fit_on_labels(docs, labels), keep=("doc_id", "lang"))
+    scored = store(score_texts(docs, fit_on_labels(docs, labels), keep=("doc_id", "lang")), "toxicity")
     thresholds = language_thresholds(scored.join(labels.select("doc_id"), "doc_id", "left_semi"), labels.dropDuplicates(["doc_id"]))
     own = F.coalesce("threshold", F.lit(TOXIC_FROM))
     return (scored.join(thresholds.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")), "left")

@@ -103,6 +103,13 @@ def test_exact_copies_match_brute_force(docs, rows, nothing, filter_bits):
     assert exact_copies.group_copies(nothing).count() == 0
 
 
+def test_only_a_to_z_are_folded(spark):
+    letters = [*"AZÉİΣ", "\u2c2f", "\ua7c0", "\ua7cb", "\ua7d0", "\U00010570"]
+    docs = spark.createDataFrame([(i, f"Same {c}{lower}") for i, c in enumerate(letters) for lower in ("", c.lower())], "doc_id long, text string")
+    folded = {r["text"]: r["f"] for r in docs.select("text", exact_copies.fold_ascii(docs["text"]).alias("f")).collect()}
+    assert folded == {t: "".join(c.lower() if "A" <= c <= "Z" else c for c in t) for t in folded}
+
+
 def test_shared_lines_match_brute_force(docs, rows, nothing):
     key = lambda x: fold(x.strip(" \t\n\x0b\x0c\r"))
     holders = {}
