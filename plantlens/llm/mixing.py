@@ -47,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float = 1
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: int = MAX_EPOCHS,
                 seed: int = 0) -> DataFrame:
-    """How often each document enters the mix: ``doc_id, size, source_size, target, copies, taken``.
+    """How often each document enters the mix: ``doc_id, size, source_size, target, copies, taken, from_source, position``.
 
     Every source sends its documents in a shuffled order, again and again up to
     ``max_epochs`` times.  A document's virtual finish time is the number of words
@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget_share: float = 1.0,
         sizes.join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
         .withColumn("position", shuffled_position("doc_id", seed=seed)),
         "source_no", "position", "doc_id", F.col("size"), chunks)
-    queue = store(sent.select("doc_id", "source_no", "size", "source_size", "target", "running"), "queue")
+    queue = store(sent.select("doc_id", F.col("source").alias("from_source"), "position", "source_no", "size", "source_size", "target", "running"), "queue")
 
     finish = lambda epoch: (epoch * F.col("source_size") + F.col("running")) / F.col("target")
     last = _last_admitted(queue, finish, targets, chunks, max_epochs)
@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget_share: float = 1.0,
         <= F.struct(F.lit(last[0]).alias("t"), F.lit(last[1]).alias("s"))), 1).otherwise(0)
     copies = sum((admitted(e) for e in range(max_epochs)), F.lit(0))
     return (queue.withColumn("copies", copies)
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "from_source", "position"))
 
 
 def _last_admitted(queue: DataFrame, finish, targets: DataFrame, chunks: int, max_epochs: int) -> tuple[float, int]:
@@ -103,13 +103,19 @@ def _last_admitted(queue: DataFrame, finish, targets: DataFrame, chunks: int, ma
     return (inside["finish"], inside["source_no"]) if inside else (split["range"] / chunks, 0)
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def repeat_documents(docs: DataFrame, mix: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``mix`` says, and none that it leaves out.
 
-    Rows that repeat a ``doc_id`` count as one document and are repeated alike.
+    A source's documents enter in shuffled order, so it is enough to know the last one
+    sent once, twice and so on: whole texts are not shuffled for it.  ``seed`` is that
+    of the mix.  Rows of one source that repeat a ``doc_id`` are repeated alike.
     """
-    copies = mix.where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    last = lambda times: F.max(F.when(F.col("copies") >= times, F.struct("position", "doc_id"))).alias(f"last_{times}")
+    ends = store(mix.groupBy(F.col("from_source").alias("_source")).agg(*[last(e + 1) for e in range(max_epochs)]), "ends")
+    here = F.struct(shuffled_position("doc_id", seed=seed).alias("position"), "doc_id")
+    copies = sum((F.when(here <= F.col(f"last_{e + 1}"), 1).otherwise(0) for e in range(max_epochs)), F.lit(0))
+    return (docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(ends, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_copies", copies).where("_copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
 
 

@@ -72,6 +72,13 @@ def test_mixing_meets_targets(spark, docs, rows, nothing):
     assert mixing.mix_sources(nothing, weights).count() == 0
 
 
+def test_mixed_corpus_holds_each_document_as_often_as_the_mix_says(docs):
+    mix = mixing.mix_sources(docs, mixing.rotating_weights(docs))
+    want = {r["doc_id"]: r["copies"] for r in mix.where("copies > 0").collect()}
+    assert Counter(r["doc_id"] for r in mixing.repeat_documents(docs, mix).collect()) == want
+    assert max(want.values()) > 1
+
+
 def test_mixing_takes_near_the_target_of_each_source(spark):
     many = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', int(1 + id % 7)) AS text",
                                         "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('s', id % 5) END AS source")
