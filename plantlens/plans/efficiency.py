@@ -9,7 +9,6 @@ from plantlens.config import ANALYSIS_PERIOD, MICROS_PER_HOUR, Period
 from plantlens.functions.numeric import div_round_half_up, exact, ratio
 from plantlens.functions.text import code_upper
 from plantlens.functions.time import add_micros, iso_weekday, month_of, shift_label
-from plantlens.operators.cleaning import clean_readings
 from plantlens.operators.intervals import cut_intervals, downtime_episodes, state_intervals
 from plantlens.operators.joins import range_join
 from plantlens.operators.oee import oee_sums, state_time, with_oee_ratios
@@ -26,6 +25,7 @@ from plantlens.plans.reference_sql import (
     oee_cte,
     with_ctes,
 )
+from plantlens.sources.clean import readings
 from plantlens.sources.readers import PlantTables
 
 MICRO_STOP_US = 300 * 1_000_000
@@ -225,7 +225,7 @@ def idle_energy_waste(spark: SparkSession, root: str, period: Period = ANALYSIS_
     idle = (cut_intervals(_intervals(t, period).where(F.col("state") == "IDLE"), "month")
             .select("machine_id", "month", "start_ts", "end_ts", "dur_us"))
     hours = idle.groupBy("machine_id", "month").agg(_hours(F.sum("dur_us")).alias("idle_hours"))
-    power = clean_readings(t.telemetry(), ("power_kw",)).select("machine_id", "ts", "value")
+    power = readings(spark, root, ("power_kw",), period).select("machine_id", "ts", "value")
     inside = range_join(power, idle, ["machine_id"], "ts", "start_ts", "end_ts")
     drawn = inside.groupBy("machine_id", "month").agg(
         F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("mean_kw"))

@@ -19,6 +19,7 @@ from plantlens.operators.cleaning import (
 )
 from plantlens.plans.quality import rejected_declarations
 from plantlens.plans.reference_sql import CLEAN_DECL_CTE, CLEAN_READINGS_CTE, with_ctes
+from plantlens.sources.clean import TELEMETRY_CLEAN
 from plantlens.sources.readers import PlantTables
 from plantlens.sources.writers import overwrite_table, table_path
 
@@ -83,7 +84,7 @@ def load_telemetry(spark: SparkSession, root: str, out: str | None = None,
                    quarantine: str | None = None) -> DataFrame:
     """Drop repeated readings, quarantine NULL and sentinel values, harmonise units, write by day of ``ts``."""
     t = PlantTables(spark, root)
-    out = out or table_path(spark, root, "telemetry_clean")
+    out = out or table_path(spark, root, TELEMETRY_CLEAN)
     quarantine = quarantine or table_path(spark, root, "telemetry_quarantine")
     clean = clean_readings(t.telemetry()).withColumn("day", F.to_date("ts"))
     cols = ["reading_id", "machine_id", "signal", "ts", "value", "unit", "received_at"]

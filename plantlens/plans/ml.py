@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from plantlens.config import ANALYSIS_PERIOD, Period
 from plantlens.functions.numeric import ratio
 from plantlens.functions.time import iso_weekday
-from plantlens.operators.cleaning import clean_readings
 from plantlens.operators.intervals import downtime_episodes, state_intervals
 from plantlens.operators.oee import state_time
 from plantlens.operators.stats import confusion_counts, regression_errors
 from plantlens.plans.common import clean_decl, with_line
 from plantlens.plans.efficiency import machine_oee
 from plantlens.session import materialize
+from plantlens.sources.clean import readings
 from plantlens.sources.readers import PlantTables
 from plantlens.sources.writers import overwrite_table, table_path
 
@@ -45,7 +45,7 @@ def feature_table(t: PlantTables, cutoff: str = CUTOFF, period: Period = ANALYSI
              .agg(F.sum("total_qty").alias("_total"), F.sum("scrap_qty").alias("_scrap"))
              .select("machine_id", "day", (F.col("_total") - F.col("_scrap")).alias("good"),
                      ratio("_scrap", "_total").alias("scrap_rate")))
-    temp = (clean_readings(t.telemetry(), ("temp_c",)).groupBy("machine_id", F.to_date("ts").alias("day"))
+    temp = (readings(t.spark, t.root, ("temp_c",)).groupBy("machine_id", F.to_date("ts").alias("day"))
             .agg(F.avg("value").alias("temp")))
     fault = state_time(state_intervals(t.state_events(), period)).select("machine_id", "day", "fault_us")
     keys = ["machine_id", "day"]
@@ -220,8 +220,8 @@ def fault_features(t: PlantTables, cutoff: str = CUTOFF, period: Period = ANALYS
     days = days.where(F.col("day") < F.date_sub(period.end_date(), 1))
     starts = (downtime_episodes(iv, ("FAULT",)).groupBy("machine_id", F.to_date("start_ts").alias("day"))
               .agg(F.count(F.lit(1)).alias("n_start")))
-    readings = clean_readings(t.telemetry(), ("temp_c", "vibration_mm_s"))
-    sensors = (readings.groupBy("machine_id", F.to_date("ts").alias("day"))
+    found = readings(t.spark, t.root, ("temp_c", "vibration_mm_s"))
+    sensors = (found.groupBy("machine_id", F.to_date("ts").alias("day"))
                .agg(F.avg(F.when(F.col("signal") == "temp_c", F.col("value"))).alias("temp_d"),
                     F.avg(F.when(F.col("signal") == "vibration_mm_s", F.col("value"))).alias("vibration_d")))
     maint = (t.maintenance().groupBy("machine_id", F.to_date("opened_at").alias("day"))

@@ -81,6 +81,28 @@ def changeover_times(spark: SparkSession, root: str) -> DataFrame:
                     micros_between(F.col("_prev.end"), F.col("start_ts")).alias("gap_us")))
 
 
+def schedule_adherence(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """How far each run started and ended from its plan, and whether it was made on another machine.
+
+    The plan in force is the last one issued by the time the run started; later ones
+    only record what had happened.  Runs without a plan stay, with nulls.  Delays are
+    in microseconds, negative when early.
+    """
+    t = PlantTables(spark, root)
+    runs = t.runs().where(period.contains("start_ts")).select("run_id", "machine_id", "start_ts", "end_ts")
+    plans = t.run_plans().where("run_id IS NOT NULL").withColumnRenamed("machine_id", "planned_machine")
+    in_force = (runs.select("run_id", "start_ts").join(plans, "run_id").where("issued_at <= start_ts").groupBy("run_id")
+                .agg(F.count(F.lit(1)).alias("n_plans"),
+                     F.max(F.struct("issued_at", "plan_id", "planned_machine", "planned_start", "planned_end")).alias("plan")))
+    ended = F.when(F.col("end_ts") > F.col("start_ts"), F.col("end_ts"))
+    return runs.join(in_force, "run_id", "left").select(
+        "run_id", "machine_id", "plan.plan_id", "plan.planned_start", "plan.planned_end",
+        F.coalesce("n_plans", F.lit(0)).cast("long").alias("n_plans"),
+        micros_between(F.col("plan.planned_start"), F.col("start_ts")).alias("start_delay_us"),
+        micros_between(F.col("plan.planned_end"), ended).alias("end_delay_us"),
+        (F.col("plan.planned_machine") != F.col("machine_id")).alias("moved"))
+
+
 def cycle_time_by_product(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Actual seconds per piece, pieces per hour and actual over ideal time per product."""
     t = PlantTables(spark, root)
@@ -148,3 +170,14 @@ SELECT o.order_id, coalesce(total, 0)::BIGINT AS total_qty, coalesce(total - scr
        coalesce(rework, 0)::BIGINT AS rework_qty, coalesce(scrap - rework, 0)::BIGINT AS discard_qty,
        (total - scrap)::DOUBLE / nullif(total, 0) AS first_pass_yield
 FROM work_orders o LEFT JOIN q USING (order_id)"""
+
+SCHEDULE_ADHERENCE_SQL = f"""
+SELECT r.run_id, r.machine_id, p.plan_id, p.planned_start, p.planned_end,
+       (SELECT count(*) FROM run_plans q WHERE q.run_id = r.run_id AND q.issued_at <= r.start_ts) AS n_plans,
+       epoch_us(r.start_ts) - epoch_us(p.planned_start) AS start_delay_us,
+       CASE WHEN r.end_ts > r.start_ts THEN epoch_us(r.end_ts) - epoch_us(p.planned_end) END AS end_delay_us,
+       p.machine_id <> r.machine_id AS moved
+FROM runs r LEFT JOIN run_plans p ON p.plan_id = (
+    SELECT q.plan_id FROM run_plans q WHERE q.run_id = r.run_id AND q.issued_at <= r.start_ts
+    ORDER BY q.issued_at DESC, q.plan_id DESC LIMIT 1)
+WHERE {in_period('r.start_ts')}"""

@@ -55,6 +55,9 @@ class PlantTables:
     def runs(self) -> DataFrame:
         return self._read("runs")
 
+    def run_plans(self) -> DataFrame:
+        return self._read("run_plans")
+
     def declarations(self) -> DataFrame:
         return self._read("declarations")
 

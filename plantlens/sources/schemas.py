@@ -71,6 +71,10 @@ MAINTENANCE = _schema(
     ("labor_minutes", LongType()), ("parts_cost_cents", LongType()), ("note", StringType()),
 )
 
+RUN_PLANS = _schema(
+    ("plan_id", LongType()), ("run_id", LongType()), ("machine_id", LongType()), ("issued_at", TimestampNTZType()),
+    ("planned_start", TimestampNTZType()), ("planned_end", TimestampNTZType()),
+)
 SCHEMAS: dict[str, StructType] = {
     "machines": MACHINES,
     "products": PRODUCTS,
@@ -78,6 +82,7 @@ SCHEMAS: dict[str, StructType] = {
     "action_rules": ACTION_RULES,
     "work_orders": WORK_ORDERS,
     "runs": RUNS,
+    "run_plans": RUN_PLANS,
     "declarations": DECLARATIONS,
     "state_events": STATE_EVENTS,
     "telemetry": TELEMETRY,

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("machines", "products", "scrap_reasons", "action_rules", "work_orders", "runs", "declarations",
+TABLES = ("machines", "products", "scrap_reasons", "action_rules", "work_orders", "runs", "run_plans", "declarations",
           "state_events", "telemetry", "maintenance")
 
 

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, duck
 CASES = {
     "work_order_fulfilment": (orders.work_order_fulfilment, orders.WORK_ORDER_FULFILMENT_SQL),
     "work_order_lateness": (orders.work_order_lateness, orders.WORK_ORDER_LATENESS_SQL),
+    "schedule_adherence": (orders.schedule_adherence, orders.SCHEDULE_ADHERENCE_SQL),
     "changeover_times": (orders.changeover_times, orders.CHANGEOVER_TIMES_SQL),
     "cycle_time_by_product": (orders.cycle_time_by_product, orders.CYCLE_TIME_BY_PRODUCT_SQL),
     "declaration_rejects": (quality.declaration_rejects, quality.DECLARATION_REJECTS_SQL),
