@@ -65,24 +65,39 @@ def minute_start(ts: Column | str) -> Column:
     return F.timestamp_add("MINUTE", F.hour(t) * 60 + F.minute(t), date_start(F.to_date(t)))
 
 
-def shift_label(ts: Column | str) -> Column:
-    """Shift of an instant: 'A' from 06:00, 'B' from 14:00, 'C' from 22:00 to 06:00."""
-    h = F.hour(_col(ts))
+def local_time(ts: Column | str, zone: str | None) -> Column:
+    """The wall clock of ``zone`` (e.g. ``Europe/Madrid``) at a UTC instant; the instant itself without a zone."""
+    return _col(ts) if zone is None else F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts))
+
+
+def utc_time(wall: Column | str, zone: str | None) -> Column:
+    """The UTC instant at which the wall clock of ``zone`` shows ``wall``."""
+    return _col(wall) if zone is None else F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(wall))
+
+
+def shift_label(ts: Column | str, zone: str | None = None) -> Column:
+    """Shift of an instant: 'A' from 06:00, 'B' from 14:00, 'C' from 22:00 to 06:00, in UTC or ``zone``."""
+    h = F.hour(local_time(ts, zone))
     (a_start, a), (b_start, b), (c_start, c) = SHIFT_STARTS
     return (F.when((h >= a_start) & (h < b_start), F.lit(a))
             .when((h >= b_start) & (h < c_start), F.lit(b))
             .otherwise(F.lit(c)))
 
 
-def shift_start(ts: Column | str) -> Column:
-    """The instant at which an instant's shift starts; all shifts are equally long."""
+def shift_start(ts: Column | str, zone: str | None = None) -> Column:
+    """The UTC instant at which an instant's shift starts.
+
+    Shifts are equally long on the wall clock.  In a ``zone`` with daylight
+    saving, the night shift of a change day lasts an hour less or more.
+    """
     first, length = SHIFT_STARTS[0][0], 24 // len(SHIFT_STARTS)
-    t = F.timestamp_add("HOUR", F.lit(-first), _col(ts))
-    return F.timestamp_add("HOUR", F.floor(F.hour(t) / length).cast("int") * length + first, date_start(F.to_date(t)))
+    t = F.timestamp_add("HOUR", F.lit(-first), local_time(ts, zone))
+    wall = F.timestamp_add("HOUR", F.floor(F.hour(t) / length).cast("int") * length + first, date_start(F.to_date(t)))
+    return utc_time(wall, zone)
 
 
-def production_day(ts: Column | str) -> Column:
+def production_day(ts: Column | str, zone: str | None = None) -> Column:
     """The day the instant's shift starts: the night shift before 06:00 belongs to the previous day."""
-    t = _col(ts)
+    t = local_time(ts, zone)
     first_shift = SHIFT_STARTS[0][0]
     return F.when(F.hour(t) < first_shift, F.date_sub(F.to_date(t), 1)).otherwise(F.to_date(t))

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from plantlens.config import ANALYSIS_PERIOD, DOWNTIME_STATES, MACHINE_STATES, SHIFT_STARTS, Period, ntz
 from plantlens.functions.text import code_upper
-from plantlens.functions.time import add_micros, date_start, hour_start, micros_between, month_of, shift_start
+from plantlens.functions.time import (
+    add_micros,
+    date_start,
+    hour_start,
+    local_time,
+    micros_between,
+    month_of,
+    shift_start,
+    utc_time,
+)
 from plantlens.operators.sequence import carry_forward, with_next, with_previous
 
 INTERVAL_COLUMNS = ("event_id", "machine_id", "state", "reason_code", "start_ts", "end_ts", "dur_us")
@@ -23,8 +32,8 @@ def state_intervals(state_events: DataFrame, period: Period = ANALYSIS_PERIOD,
     default).  Intervals are built before clipping, so the state in force when
     the period opens is kept.  Empty intervals are dropped.
 
-    Events are shuffled once, by machine and month: de-duplication, the
-    next-event scan and its chunk repair all reuse that partitioning.
+    Events are read and shuffled once, by machine and month: de-duplication,
+    the next-event scan and its chunk repair all use that exchange.
     """
     until_ts = ntz(until or period.end)
     ev = (state_events
@@ -49,11 +58,12 @@ def _last_instant(end: Column) -> Column:
     return add_micros(end, -1)
 
 
-def calendar_buckets(unit: str, start: Column, end: Column) -> tuple[Column, Column, Column]:
+def calendar_buckets(unit: str, start: Column, end: Column, zone: str | None = None) -> tuple[Column, Column, Column]:
     """The buckets that ``[start, end)`` touches, as an array, and the bounds of the one in column ``unit``.
 
     A bucket is a UTC ``day`` or ``month`` (a date), or an ``hour`` or ``shift``
-    (the timestamp at which it starts).
+    (the timestamp at which it starts).  Shifts follow the wall clock of
+    ``zone`` if one is given.
     """
     if unit == "day":
         buckets = F.sequence(F.to_date(start), F.to_date(_last_instant(end)), F.expr("INTERVAL 1 DAY"))
@@ -69,22 +79,23 @@ def calendar_buckets(unit: str, start: Column, end: Column) -> tuple[Column, Col
         hi = F.timestamp_add("HOUR", F.lit(1), F.col(unit))
     elif unit == "shift":
         hours = 24 // len(SHIFT_STARTS)
-        buckets = F.sequence(shift_start(start), shift_start(_last_instant(end)), F.expr(f"INTERVAL {hours} HOUR"))
+        first, last = (local_time(shift_start(t, zone), zone) for t in (start, _last_instant(end)))
+        buckets = F.transform(F.sequence(first, last, F.expr(f"INTERVAL {hours} HOUR")), lambda wall: utc_time(wall, zone))
         lo = F.col(unit)
-        hi = F.timestamp_add("HOUR", F.lit(hours), F.col(unit))
+        hi = utc_time(F.timestamp_add("HOUR", F.lit(hours), local_time(unit, zone)), zone)
     else:
         raise ValueError(f"unknown unit {unit!r}")
     return buckets, lo, hi
 
 
-def cut_intervals(intervals: DataFrame, unit: str) -> DataFrame:
+def cut_intervals(intervals: DataFrame, unit: str, zone: str | None = None) -> DataFrame:
     """Cut intervals at every boundary of a :func:`calendar_buckets` unit inside them.
 
     Adds the bucket column and replaces ``start_ts``, ``end_ts`` and ``dur_us``
     with the piece's own; piece durations of an interval sum to its duration.
     """
     start, end = F.col("start_ts"), F.col("end_ts")
-    buckets, lo, hi = calendar_buckets(unit, start, end)
+    buckets, lo, hi = calendar_buckets(unit, start, end, zone)
     pieces = intervals.withColumn(unit, F.explode(buckets))
     return (pieces.withColumn("start_ts", F.greatest(start, lo))
                   .withColumn("end_ts", F.least(end, hi))

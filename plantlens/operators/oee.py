@@ -25,9 +25,9 @@ from plantlens.operators.cleaning import run_pieces, runs_with_cycle, valid_runs
 from plantlens.operators.intervals import calendar_buckets, cut_intervals
 
 
-def state_time(intervals: DataFrame, unit: str = "day") -> DataFrame:
+def state_time(intervals: DataFrame, unit: str = "day", zone: str | None = None) -> DataFrame:
     """Microseconds per machine, UTC ``unit`` and state, as columns ``run_us .. off_us`` and ``planned_us``."""
-    pieces = cut_intervals(intervals, unit)
+    pieces = cut_intervals(intervals, unit, zone)
     s = F.col("state")
 
     def state_us(name: str) -> F.Column:
@@ -44,7 +44,7 @@ def _share(q: str, elapsed: F.Column) -> F.Column:
 
 
 def spread_run_pieces(runs: DataFrame, products: DataFrame, clean_decl: DataFrame,
-                      period: Period = ANALYSIS_PERIOD, unit: str = "day") -> DataFrame:
+                      period: Period = ANALYSIS_PERIOD, unit: str = "day", zone: str | None = None) -> DataFrame:
     """Each run's clean pieces spread over the UTC days or shifts it spans, clipped to ``period``, with ideal times.
 
     Returns ``machine_id, <unit>, total_qty, scrap_qty, good_qty, ideal_total_us,
@@ -55,7 +55,7 @@ def spread_run_pieces(runs: DataFrame, products: DataFrame, clean_decl: DataFram
          .where(F.col("cycle_us").isNotNull())
          .select("run_id", "machine_id", "start_ts", "end_ts", "cycle_us"))
     r = r.join(run_pieces(clean_decl), "run_id")
-    buckets, lo, hi = calendar_buckets(unit, F.col("start_ts"), F.col("end_ts"))
+    buckets, lo, hi = calendar_buckets(unit, F.col("start_ts"), F.col("end_ts"), zone)
     lo, hi = F.greatest(lo, period.start_ts()), F.least(hi, period.end_ts())
     r = (r.withColumn("_dur", micros_between("start_ts", "end_ts"))
           .withColumn(unit, F.explode(buckets)).where(lo < hi))
@@ -74,16 +74,17 @@ def spread_run_pieces(runs: DataFrame, products: DataFrame, clean_decl: DataFram
 
 
 def machine_sums(intervals: DataFrame, runs: DataFrame, products: DataFrame, clean_decl: DataFrame,
-                 period: Period = ANALYSIS_PERIOD, unit: str = "day") -> DataFrame:
+                 period: Period = ANALYSIS_PERIOD, unit: str = "day", zone: str | None = None) -> DataFrame:
     """Per machine and UTC day or shift with any state time: the time and ideal-time sums behind OEE.
 
     ``intervals`` are state intervals clipped to ``period``.  Columns:
     ``machine_id, <unit>, planned_us, run_us, idle_us, setup_us, fault_us,
     off_us, total_qty, scrap_qty, good_qty, ideal_total_us, ideal_good_us``
     (missing sums are 0).  Run pieces without state time are not counted.
+    Shifts follow the wall clock of ``zone`` if one is given.
     """
-    time = state_time(intervals, unit)
-    pieces = spread_run_pieces(runs, products, clean_decl, period, unit)
+    time = state_time(intervals, unit, zone)
+    pieces = spread_run_pieces(runs, products, clean_decl, period, unit, zone)
     filled = [F.coalesce(F.col(c), F.lit(0)).alias(c)
               for c in ("total_qty", "scrap_qty", "good_qty", "ideal_total_us", "ideal_good_us")]
     return (time.join(pieces, ["machine_id", unit], "left")
@@ -92,9 +93,9 @@ def machine_sums(intervals: DataFrame, runs: DataFrame, products: DataFrame, cle
 
 
 def oee_sums(intervals: DataFrame, runs: DataFrame, products: DataFrame, clean_decl: DataFrame,
-             period: Period = ANALYSIS_PERIOD, unit: str = "day") -> DataFrame:
+             period: Period = ANALYSIS_PERIOD, unit: str = "day", zone: str | None = None) -> DataFrame:
     """:func:`machine_sums` for the days or shifts with planned time."""
-    return machine_sums(intervals, runs, products, clean_decl, period, unit).where(F.col("planned_us") > 0)
+    return machine_sums(intervals, runs, products, clean_decl, period, unit, zone).where(F.col("planned_us") > 0)
 
 
 def with_oee_ratios(sums: DataFrame) -> DataFrame:

@@ -151,8 +151,8 @@ def utilization_heatmap(spark: SparkSession, root: str, period: Period = ANALYSI
     return per.withColumn("utilization", ratio("run_us", "planned_us"))
 
 
-def _oee_parts(t: PlantTables, period: Period, unit: str = "day") -> DataFrame:
-    return oee_sums(_intervals(t, period), t.runs(), t.products(), clean_decl(t), period, unit)
+def _oee_parts(t: PlantTables, period: Period, unit: str = "day", zone: str | None = None) -> DataFrame:
+    return oee_sums(_intervals(t, period), t.runs(), t.products(), clean_decl(t), period, unit, zone)
 
 
 def oee_by_machine_day(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
@@ -176,11 +176,15 @@ def oee_by_line_month(spark: SparkSession, root: str, period: Period = ANALYSIS_
                     "oee"))
 
 
-def oee_by_shift(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
-    """OEE per production line and shift, from the sums of each machine's single shifts with planned time."""
+def oee_by_shift(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD,
+                 zone: str | None = None) -> DataFrame:
+    """OEE per production line and shift, from the sums of each machine's single shifts with planned time.
+
+    Shifts start at fixed UTC hours, or on the wall clock of ``zone`` (e.g. ``Europe/Madrid``).
+    """
     t = PlantTables(spark, root)
-    shifts = _oee_parts(t, period, "shift").join(t.machines().select("machine_id", "line_code"), "machine_id", "left")
-    sums = shifts.groupBy("line_code", shift_label("shift").alias("shift")).agg(
+    shifts = _oee_parts(t, period, "shift", zone).join(t.machines().select("machine_id", "line_code"), "machine_id", "left")
+    sums = shifts.groupBy("line_code", shift_label("shift", zone).alias("shift")).agg(
         *[F.sum(c).alias(c) for c in _OEE_SUMS])
     return with_oee_ratios(sums).select("line_code", "shift", "planned_us", "run_us", "availability", "performance",
                                         "quality", "oee")

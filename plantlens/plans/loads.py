@@ -19,9 +19,10 @@ from plantlens.operators.cleaning import (
 )
 from plantlens.plans.quality import rejected_declarations
 from plantlens.plans.reference_sql import CLEAN_DECL_CTE, CLEAN_READINGS_CTE, with_ctes
+from plantlens.session import materialize
 from plantlens.sources.clean import TELEMETRY_CLEAN
 from plantlens.sources.readers import PlantTables
-from plantlens.sources.writers import overwrite_table, table_path
+from plantlens.sources.writers import overwrite_table, replace_partitions, table_path
 
 CLEAN_DECLARATION_COLUMNS = ("decl_id", "version", "run_id", "machine_id", "product_id", "ts", "total_qty",
                              "scrap_qty", "good_qty", "scrap_reason", "source", "received_at", "month")
@@ -101,12 +102,40 @@ MERGE_COLUMNS = ("decl_id", "version", "machine_id", "run_id", "product_id", "ts
                  "received_at")
 
 
-def upsert_declarations(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into ``stored`` by ``decl_id``: a row replaces the stored one only with a higher version.
+HOME = "home"
 
-    Repeats and older versions change nothing, so merging a batch twice is a no-op.
+
+def _with_home(declarations: DataFrame) -> DataFrame:
+    """Add the month a declaration is stored under: that of its time, or of its arrival when the time is missing."""
+    return declarations.withColumn(HOME, month_of(F.coalesce("ts", "received_at")))
+
+
+def create_store(declarations: DataFrame, store: str) -> None:
+    """Write the latest version of each declaration to a new store, partitioned by home month."""
+    overwrite_table(_with_home(latest_versions(declarations)), store, [HOME], order=["decl_id"])
+
+
+def upsert_declarations(spark: SparkSession, store: str, batch: DataFrame) -> None:
+    """Merge ``batch`` into the store by ``decl_id``: a row replaces the stored one only with a higher version.
+
+    A declaration stays in the month it was first stored under, even when a
+    correction moves its time, so no partition has to give rows away.  The
+    store's ids, versions and months serve as the map from keys to partitions:
+    only these columns are read to find the months that change, and only those
+    months are read in full and rewritten.  Repeats and older versions change
+    nothing, so merging a batch twice rewrites nothing.
     """
-    return latest_versions(stored.unionByName(batch))
+    stored = spark.read.parquet(store)
+    places = stored.select("decl_id", F.col("version").alias("_stored"), F.col(HOME).alias("_home"))
+    news = _with_home(latest_versions(batch)).join(places, "decl_id", "left")
+    news = (news.where(F.col("_stored").isNull() | (F.col("version") > F.col("_stored")))
+            .withColumn(HOME, F.coalesce("_home", HOME)).select(*stored.columns))
+    news = materialize(news)
+    months = {r[HOME] for r in news.select(HOME).distinct().collect()}  # one row per calendar month at most
+    if months:
+        changed = F.col(HOME).isin(months - {None})
+        touched = stored.where(changed | F.col(HOME).isNull() if None in months else changed)
+        replace_partitions(latest_versions(touched.unionByName(news)), store, [HOME], order=["decl_id"])
 
 
 def merge_late_declarations(spark: SparkSession, root: str, cutoff: str = "2023-01-01 00:00:00",
@@ -114,20 +143,17 @@ def merge_late_declarations(spark: SparkSession, root: str, cutoff: str = "2023-
     """Load declarations received before ``cutoff``, then upsert the later batch; return the clean table.
 
     The store keeps the latest raw version of every declaration (valid or
-    not, since a later correction may fix it) and is rewritten as a new
-    snapshot on each merge, so a merge reads one snapshot and writes the
-    next.  Clean rules apply to the merged store.
+    not, since a later correction may fix it).  Clean rules apply to the merged
+    store.
     """
     t = PlantTables(spark, root)
     store = store or table_path(spark, root, "declarations_store")
-    raw = t.declarations().select(*[c for c in t.declarations().columns])
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    first = latest_versions(raw.where(F.col("received_at") < cut))
-    overwrite_table(first, f"{store}/v1")
-    merged = upsert_declarations(spark.read.parquet(f"{store}/v1"), raw.where(F.col("received_at") >= cut))
-    overwrite_table(merged, f"{store}/v2")
-    final = spark.read.parquet(f"{store}/v2")
-    clean = final.where(is_valid_declaration()).join(t.machines().select("machine_id"), "machine_id", "left_semi")
+    raw = t.declarations()
+    late = F.coalesce(F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    create_store(raw.where(~late), store)
+    upsert_declarations(spark, store, raw.where(late))
+    clean = (spark.read.parquet(store).where(is_valid_declaration())
+             .join(t.machines().select("machine_id"), "machine_id", "left_semi"))
     return clean.select(*MERGE_COLUMNS)
 
 

@@ -7,6 +7,9 @@ Features for a day use only data known before that day starts.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -15,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from plantlens.config import ANALYSIS_PERIOD, Period
 from plantlens.functions.numeric import ratio
@@ -25,9 +29,10 @@ from plantlens.operators.stats import confusion_counts, regression_errors
 from plantlens.plans.common import clean_decl, with_line
 from plantlens.plans.efficiency import machine_oee
 from plantlens.session import materialize
-from plantlens.sources.clean import readings
+from plantlens.sources.clean import readings, readings_feed
 from plantlens.sources.readers import PlantTables
 from plantlens.sources.writers import overwrite_table, table_path
+from plantlens.streaming.sinks import read_table
 
 CUTOFF = "2023-01-01"
 SCRAP_FEATURES = ("good_lag1", "good_lag7", "scrap_rate_lag1", "temp_lag1", "fault_us_lag1", "weekday")
@@ -97,22 +102,41 @@ def fit_scrap_risk(t: PlantTables, seed: int = 7) -> tuple[PipelineModel, DataFr
     return _scrap_pipeline(SCRAP_FEATURES, seed).fit(train), rows
 
 
-def scrap_risk_model(spark: SparkSession, root: str, model_path: str | None = None,
-                     scored_path: str | None = None) -> DataFrame:
-    """Probability that a test day's scrap rate exceeds 5%, from a model fitted on earlier days.
+def _inputs_stamp(t: PlantTables, *settings: object) -> str:
+    """A name for the present state of the files a model is fitted on, and its settings.
 
-    The fitted pipeline is saved for reuse and the scored test rows are written
-    as a table, which is what is returned.
+    Only the files' paths, sizes and times of change are read, not their rows.
     """
-    t = PlantTables(spark, root)
-    model, rows = fit_scrap_risk(t)
-    model.write().overwrite().save(model_path or table_path(spark, root, "models/scrap_risk"))
-    scored = (model.transform(rows.where(~F.col("is_train")))
-              .select("machine_id", "day", F.col("label_high_scrap").alias("label"),
-                      vector_to_array("probability")[1].alias("probability")))
-    path = scored_path or table_path(spark, root, "scrap_risk_scores")
-    overwrite_table(scored, path)
-    return spark.read.parquet(path)
+    info = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    feeds = [t.declarations(), t.state_events(), t.machines(), readings_feed(t.spark, t.root)]
+    files = reduce(DataFrame.union, [f.select(F.xxhash64(*info).alias("file")).distinct() for f in feeds])
+    state = files.agg(F.count("file"), F.bit_xor("file")).first()
+    return hashlib.sha1(repr((*state, *settings)).encode()).hexdigest()[:16]
+
+
+def scored_scrap_risk(t: PlantTables, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
+    """The scrap-risk model for the present input and its scores of the test days.
+
+    The model is fitted once and saved with its scores; jobs on the same input
+    read them.  When a feed's files change, the next job fits a new model.  A
+    marker is written last, so a fit that was stopped is not taken for a whole one.
+    """
+    spark = t.spark
+    base = table_path(spark, t.root, f"models/scrap_risk/{_inputs_stamp(t, SCRAP_FEATURES, CUTOFF, ANALYSIS_PERIOD, seed)}")
+    if not read_table(spark, f"{base}/complete", StructType([StructField("id", LongType())])).head(1):
+        model, rows = fit_scrap_risk(t, seed)
+        model.write().overwrite().save(f"{base}/model")
+        scored = (model.transform(rows.where(~F.col("is_train")))
+                  .select("machine_id", "day", F.col("label_high_scrap").alias("label"),
+                          vector_to_array("probability")[1].alias("probability")))
+        overwrite_table(scored, f"{base}/scores")
+        overwrite_table(spark.range(1), f"{base}/complete")
+    return PipelineModel.load(f"{base}/model"), spark.read.parquet(f"{base}/scores")
+
+
+def scrap_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a test day's scrap rate exceeds 5%, from a model fitted on earlier days."""
+    return scored_scrap_risk(PlantTables(spark, root))[1]
 
 
 def scrap_risk_importances(spark: SparkSession, root: str) -> DataFrame:
@@ -120,8 +144,7 @@ def scrap_risk_importances(spark: SparkSession, root: str) -> DataFrame:
 
     A feature's importance adds up its value and its missing-value indicator.
     """
-    t = PlantTables(spark, root)
-    model, _ = fit_scrap_risk(t)
+    model, _ = scored_scrap_risk(PlantTables(spark, root))
     weights = model.stages[-1].featureImportances.toArray().tolist()
     n = len(SCRAP_FEATURES)
     names = list(SCRAP_FEATURES) + list(SCRAP_FEATURES) + ["machine_type"]

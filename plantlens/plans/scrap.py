@@ -79,11 +79,12 @@ def operator_scrap_rate(spark: SparkSession, root: str, min_pieces: int = 1000,
                     "ratio"))
 
 
-def scrap_by_shift(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
-    """Scrap rate per line and shift against the line's overall rate."""
+def scrap_by_shift(spark: SparkSession, root: str, period: Period = ANALYSIS_PERIOD,
+                   zone: str | None = None) -> DataFrame:
+    """Scrap rate per line and shift (in UTC or on the wall clock of ``zone``) against the line's overall rate."""
     t = PlantTables(spark, root)
     d = with_line(clean_decl(t, period), t)
-    per_shift = _rates(d.groupBy("line_code", shift_label("ts").alias("shift")).agg(*_piece_sums()))
+    per_shift = _rates(d.groupBy("line_code", shift_label("ts", zone).alias("shift")).agg(*_piece_sums()))
     line = Window.partitionBy("line_code")
     return (per_shift.withColumn("line_rate", ratio(F.sum("scrap_qty").over(line),
                                                     F.sum("total_qty").over(line)))

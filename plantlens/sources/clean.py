@@ -16,6 +16,13 @@ READ_CLEAN = "plantlens.read_clean_tables"
 TELEMETRY_CLEAN = "telemetry_clean"
 
 
+def readings_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`readings` reads: the clean one where the session asks for it, else the raw feed."""
+    if spark.conf.get(READ_CLEAN, "false") == "true":
+        return spark.read.parquet(table_path(spark, root, TELEMETRY_CLEAN))
+    return PlantTables(spark, root).telemetry()
+
+
 def readings(spark: SparkSession, root: str, signals: tuple[str, ...] | None = None, period: Period | None = None) -> DataFrame:
     """Usable sensor readings under ``root``, one per ``reading_id``, of some signals and days if given.
 
@@ -23,11 +30,11 @@ def readings(spark: SparkSession, root: str, signals: tuple[str, ...] | None = N
     clean table needs no shuffle, and only the days asked for are read from it.
     """
     if spark.conf.get(READ_CLEAN, "false") == "true":
-        found = spark.read.parquet(table_path(spark, root, TELEMETRY_CLEAN))
+        found = readings_feed(spark, root)
         if signals is not None:
             found = found.where(F.col("signal").isin(*signals))
         if period is not None:
             found = found.where(F.col("day").between(period.start_date(), period.end_date()) & period.contains("ts"))
         return found.drop("day")
-    raw = PlantTables(spark, root).telemetry()
+    raw = readings_feed(spark, root)
     return clean_readings(raw if period is None else raw.where(period.contains("ts")), signals)

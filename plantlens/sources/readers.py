@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlens.sources.schemas import SCHEMAS
+from plantlens.sources.text_feeds import BAD_FIELDS, read_text_feed
 
 
 def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
@@ -12,18 +13,13 @@ def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
     """Read ``{root}/{table}.{fmt}`` with the table's declared schema.
 
     Parquet is the default; CSV and JSON feeds use the same schema, and a field
-    that does not parse becomes NULL (permissive mode) so validation rules can
-    report it instead of the read failing.
+    that does not parse becomes NULL so validation rules can report it instead
+    of the read failing.  ``text_feeds.read_text_feed`` also keeps its text.
     """
-    schema = SCHEMAS[table]
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
-    elif fmt == "json":
-        reader = reader.option("mode", "PERMISSIVE")
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.format(fmt).load(f"{root.rstrip('/')}/{table}.{fmt}")
+    path = f"{root.rstrip('/')}/{table}.{fmt}"
+    if fmt in ("csv", "json"):
+        return read_text_feed(spark, path, SCHEMAS[table], fmt, options).drop(BAD_FIELDS)
+    return spark.read.schema(SCHEMAS[table]).options(**(options or {})).format(fmt).load(path)
 
 
 class PlantTables:
