@@ -19,16 +19,16 @@ from plantlens.functions.numeric import ratio
 from plantlens.functions.time import hour_start
 from plantlens.operators.cleaning import declaration_rule, latest_versions, machine_flags
 from plantlens.sources.schemas import SCHEMAS
-from plantlens.streaming.feeds import read_feed, run_to_end, start
+from plantlens.streaming.feeds import BATCH_BYTES, read_feed, run_to_end, start
 from plantlens.streaming.sinks import read_table
 
 CHECKED_SCHEMA = StructType([*SCHEMAS["declarations"].fields, StructField("rule", StringType())])
 
 
 def declarations_stream(spark: SparkSession, landing: str, machines: DataFrame, out: str, checkpoint: str,
-                        trigger: str = "available", max_files_per_trigger: int = 1):
+                        trigger: str = "available", max_bytes_per_trigger: int = BATCH_BYTES):
     """Append everything that lands, with the ``rule`` a row breaks (NULL when valid), to the table at ``out``."""
-    raw = read_feed(spark, landing, "declarations", max_files_per_trigger)
+    raw = read_feed(spark, landing, "declarations", max_bytes_per_trigger)
     checked = (raw.join(machine_flags(machines), "machine_id", "left")
                .withColumn("rule", declaration_rule(F.col("_known")))
                .select(*CHECKED_SCHEMA.fieldNames()))

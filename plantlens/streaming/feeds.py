@@ -11,13 +11,17 @@ from plantlens.sources.schemas import SCHEMAS
 
 _EPOCH = "1970-01-01 00:00:00"
 
+#: A micro-batch takes so much of a backlog: enough to outweigh its fixed cost, and the state it adds still fits in memory.
+BATCH_BYTES = 64 << 20
 
-def read_feed(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def read_feed(spark: SparkSession, landing: str, table: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Read a landing folder of Parquet feed files as a stream, with the feed's declared schema.
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.
+    Files are taken oldest first, up to ``max_bytes_per_trigger`` per micro-batch but at least one,
+    so the number of batches follows the size of a backlog and not its number of files.
     """
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
+    return (spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_trigger)
             .option("latestFirst", "false").parquet(landing))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from plantlens.config import ALERT_THRESHOLDS, MICROS_PER_DAY
 from plantlens.functions.time import micros_between
 from plantlens.operators.cleaning import clean_readings
-from plantlens.streaming.feeds import event_time, read_feed, run_to_end, start, zoneless
+from plantlens.streaming.feeds import BATCH_BYTES, event_time, read_feed, run_to_end, start, zoneless
 from plantlens.streaming.sinks import newest_rows, read_log, read_table, write_batch
 
 # Sensors deliver up to ten days late; minutes stay open a day longer.
@@ -33,7 +33,7 @@ def _overdue(lateness_days: int) -> Column:
 
 def telemetry_minute_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                             lateness_days: int = LATENESS_DAYS, trigger: str = "available",
-                            max_files_per_trigger: int = 1):
+                            max_bytes_per_trigger: int = BATCH_BYTES):
     """Continuously aggregate readings into one-minute count, sum, min and max per machine and signal.
 
     Readings are cleaned as in the batch jobs, and repeated deliveries of a
@@ -42,7 +42,7 @@ def telemetry_minute_stream(spark: SparkSession, landing: str, out: str, checkpo
     newest values count.  Readings delivered later than that would find their
     minute closed; :func:`overdue_readings_stream` keeps them.
     """
-    readings = clean_readings(read_feed(spark, landing, "telemetry", max_files_per_trigger), dedupe=False)
+    readings = clean_readings(read_feed(spark, landing, "telemetry", max_bytes_per_trigger), dedupe=False)
     readings = (readings.where(~_overdue(lateness_days)).withColumn("event_time", event_time("ts"))
                 .withWatermark("event_time", f"{lateness_days} days")
                 .dropDuplicatesWithinWatermark(["reading_id"]))
@@ -61,9 +61,9 @@ def telemetry_minute_stream(spark: SparkSession, landing: str, out: str, checkpo
 
 def overdue_readings_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                             lateness_days: int = LATENESS_DAYS, trigger: str = "available",
-                            max_files_per_trigger: int = 1):
+                            max_bytes_per_trigger: int = BATCH_BYTES):
     """Append the readings that arrive too late for their minute, so that none is lost unseen."""
-    readings = clean_readings(read_feed(spark, landing, "telemetry", max_files_per_trigger), dedupe=False)
+    readings = clean_readings(read_feed(spark, landing, "telemetry", max_bytes_per_trigger), dedupe=False)
     writer = (readings.where(_overdue(lateness_days)).select(*OVERDUE_SCHEMA.fieldNames())
               .writeStream.outputMode("append").format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint))

@@ -98,3 +98,16 @@ def test_corrections_move_pieces_between_hours_and_out_of_quarantine(spark, tmp_
         at(60): (8, 2, 0.25), at(0): (10, 5, 0.5)}
     rejected = declarations.quarantine_table(spark, out).collect()
     assert [(r["decl_id"], r["rule"]) for r in rejected] == [(3, "negative_quantity")]
+
+
+def batches(tmp_path):
+    return sum(f.name.isdigit() for f in (tmp_path / "checkpoint" / "commits").iterdir())
+
+
+def test_minutes_take_a_backlog_of_small_files_together(spark, tmp_path):
+    landing, out, checkpoint = (f"file://{tmp_path}/{n}" for n in ("landing", "out", "checkpoint"))
+    for i in range(5):
+        land(spark, landing, "telemetry", [reading(i, i, 10.0 + i)])
+    table = telemetry.stream_telemetry_minute(spark, landing, out, checkpoint)
+    assert {r["minute"]: (r["n"], r["mean"]) for r in table.collect()} == {at(i): (1, 10.0 + i) for i in range(5)}
+    assert batches(tmp_path) <= 2
