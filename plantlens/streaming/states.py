@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from plantlens.operators.cleaning import clean_state_events
-from plantlens.streaming.feeds import read_feed, run_to_end, start
+from plantlens.streaming.feeds import BATCH_BYTES, read_feed, run_to_end, start
 from plantlens.streaming.sinks import read_log, write_batch
 
 CURRENT_STATE_SCHEMA = StructType([
@@ -24,7 +24,7 @@ def _latest(df: DataFrame) -> DataFrame:
 
 
 def current_state_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         trigger: str = "available", max_files_per_trigger: int = 1):
+                         trigger: str = "available", max_bytes_per_trigger: int = BATCH_BYTES):
     """Keep each machine's latest state event by ``(ts, event_id)``.
 
     The latest event is a maximum, so it is the same whatever the arrival
@@ -32,7 +32,7 @@ def current_state_stream(spark: SparkSession, landing: str, out: str, checkpoint
     time never replaces it.  The streaming state holds one row per machine,
     and each batch writes the machines it heard from.
     """
-    events = clean_state_events(read_feed(spark, landing, "state_events", max_files_per_trigger), dedupe=False)
+    events = clean_state_events(read_feed(spark, landing, "state_events", max_bytes_per_trigger), dedupe=False)
     latest = _latest(events.withColumnRenamed("ts", "since"))
     writer = (latest.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, out, batch_id))

@@ -111,3 +111,12 @@ def test_minutes_take_a_backlog_of_small_files_together(spark, tmp_path):
     table = telemetry.stream_telemetry_minute(spark, landing, out, checkpoint)
     assert {r["minute"]: (r["n"], r["mean"]) for r in table.collect()} == {at(i): (1, 10.0 + i) for i in range(5)}
     assert batches(tmp_path) <= 2
+
+
+def test_current_state_takes_a_backlog_of_small_files_together(spark, tmp_path):
+    landing, out, checkpoint = (f"file://{tmp_path}/{n}" for n in ("landing", "out", "checkpoint"))
+    for i in range(5):
+        land(spark, landing, "state_events", [{"event_id": i, "machine_id": 1, "ts": at(-i), "state": "RUN", "received_at": at(i)}])
+    table = states.stream_machine_current_state(spark, landing, out, checkpoint)
+    assert [(r["event_id"], r["since"]) for r in table.collect()] == [(0, at(0))]
+    assert batches(tmp_path) <= 2
