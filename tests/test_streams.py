@@ -120,3 +120,13 @@ def test_current_state_takes_a_backlog_of_small_files_together(spark, tmp_path):
     table = states.stream_machine_current_state(spark, landing, out, checkpoint)
     assert [(r["event_id"], r["since"]) for r in table.collect()] == [(0, at(0))]
     assert batches(tmp_path) <= 2
+
+
+def test_alerts_take_a_backlog_of_small_files_together(spark, tmp_path):
+    landing, out, checkpoint = (f"file://{tmp_path}/{n}" for n in ("landing", "out", "checkpoint"))
+    machines = spark.createDataFrame([(1, "L1")], "machine_id long, line_code string")
+    for i in (0, 1, 2, 3, 3):
+        land(spark, landing, "telemetry", [reading(i, i, 93.0 + i)])
+    table = telemetry.stream_threshold_alerts(spark, landing, machines, out, checkpoint)
+    assert [(r["reading_id"], r["line_code"], r["value"]) for r in table.collect()] == [(3, "L1", 96.0)]
+    assert batches(tmp_path) <= 2
