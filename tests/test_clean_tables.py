@@ -1,10 +1,12 @@
 """Jobs give the same rows from the clean telemetry table as from the raw feed, without cleaning it again; patterns on made-up sensors."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from plantlens.plans import efficiency, loads, patterns, telemetry
+from plantlens.sources import clean
 from plantlens.sources.clean import READ_CLEAN
 from tests.compare import assert_same_rows
 
@@ -58,3 +60,14 @@ def test_jump_of_a_constant_sensor_is_an_anomaly(spark, sensors):
     scored = patterns.telemetry_anomaly_scores(spark, sensors).where("machine_id = 2")
     assert [(r.hour, r.mean) for r in scored.where("is_anomaly").collect()] == [(dt.datetime(2023, 6, 1, 3), 60.0)]
     assert scored.where("score = 0").count() == 64
+
+
+@pytest.mark.parametrize("job", [telemetry.signal_pivot_hourly])
+def test_a_larger_feed_makes_more_tasks_not_larger_ones(spark, odd, monkeypatch, job):
+    usual = job(spark, odd).count()
+    monkeypatch.setattr(clean, "READINGS_PER_TASK", 100)
+    result = job(spark, odd)
+    rows = spark.read.parquet(f"{odd}/telemetry.parquet").count()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(machine_id#\w+, hour#\w+, {-(-rows // 100)}\)", plan)
+    assert result.count() == usual
