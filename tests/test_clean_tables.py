@@ -62,7 +62,7 @@ def test_jump_of_a_constant_sensor_is_an_anomaly(spark, sensors):
     assert scored.where("score = 0").count() == 64
 
 
-@pytest.mark.parametrize("job", [telemetry.signal_pivot_hourly])
+@pytest.mark.parametrize("job", [telemetry.signal_pivot_hourly, telemetry.signal_correlations])
 def test_a_larger_feed_makes_more_tasks_not_larger_ones(spark, odd, monkeypatch, job):
     usual = job(spark, odd).count()
     monkeypatch.setattr(clean, "READINGS_PER_TASK", 100)
