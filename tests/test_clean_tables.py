@@ -62,12 +62,14 @@ def test_jump_of_a_constant_sensor_is_an_anomaly(spark, sensors):
     assert scored.where("score = 0").count() == 64
 
 
-@pytest.mark.parametrize("job", [telemetry.signal_pivot_hourly, telemetry.signal_correlations])
-def test_a_larger_feed_makes_more_tasks_not_larger_ones(spark, odd, monkeypatch, job):
-    usual = job(spark, odd).count()
-    monkeypatch.setattr(clean, "READINGS_PER_TASK", 100)
-    result = job(spark, odd)
-    rows = spark.read.parquet(f"{odd}/telemetry.parquet").count()
+@pytest.mark.parametrize("job, expected", [(telemetry.signal_pivot_hourly, 150), (telemetry.signal_correlations, 1)])
+def test_a_larger_feed_makes_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, job, expected):
+    start = dt.datetime(2022, 4, 16)
+    rows = [(2 * hour + i, 1, signal, start + dt.timedelta(hours=hour), float(hour % 7 + i), unit, start + dt.timedelta(hours=hour + 1))
+            for hour in range(150) for i, (signal, unit) in enumerate([("temp_c", "degC"), ("power_kw", "kW")])]
+    spark.createDataFrame(rows + rows[:20], SCHEMA).write.parquet(f"file://{tmp_path}/telemetry.parquet")
+    monkeypatch.setattr(clean, "READINGS_PER_TASK", 10)
+    result = job(spark, f"file://{tmp_path}")
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert re.search(rf"hashpartitioning\(machine_id#\w+, hour#\w+, {-(-rows // 100)}\)", plan)
-    assert result.count() == usual
+    assert re.search(r"hashpartitioning\(machine_id#\w+, hour#\w+, 32\)", plan)
+    assert result.count() == expected
