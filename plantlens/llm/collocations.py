@@ -26,8 +26,16 @@ TOP = 2000
 #: No phrase runs across these bytes: full stop, comma, semicolon, colon, exclamation and question mark, line breaks.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 
-#: Stripes are summed within blocks of so many bytes before they leave a task.
-BLOCK_BYTES = 4 << 20
+#: Texts are counted in blocks of so many bytes.
+BLOCK_BYTES = 2 << 20
+
+#: Phrases of up to so many words are counted by hash first.
+SHORT = 3
+
+#: A task sums its counts until it holds so many different ones.
+HELD = 1 << 18
+
+ENTRY = ["lang", "prefix", "word", "n"]
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(BREAKS)] = True
@@ -61,62 +69,91 @@ def _join_words(words: Words, first: np.ndarray, count: int) -> pa.Array:
     return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of all words and pairs of words, with how often a block of texts holds each."""
-    for batch in batches:
-        langs = batch.column("lang").to_pylist()
-        for at, to, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
-            _, _, piece, keys = _keyed_words(data, offsets, langs[at:to])
-            for hashes in (keys, window_hashes(keys, 2)[piece[1:] == piece[:-1]]):
-                hashes, times = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times.astype(np.int64))], names=["key", "n"])
+def _phrases(keys: np.ndarray, piece: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``size`` words in a row, and which of these phrases lie within one piece."""
+    hashes = window_hashes(keys, size) if size > 1 else keys
+    return hashes, piece[size - 1:] == piece[:len(hashes)]
+
+
+def _count_short(sizes: range):
+    """Upper halves of the hashes of all short phrases, with how often a block of texts holds each."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column("lang").to_pylist()
+            for at, to, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
+                _, _, piece, keys = _keyed_words(data, offsets, langs[at:to])
+                for size in sizes:
+                    hashes, whole = _phrases(keys, piece, size)
+                    half, times = np.unique((hashes[whole] >> np.uint64(32)).astype(np.uint32), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(half.view(np.int32)), pa.array(times.astype(np.int32))], names=["half", "n"])
+    return count
 
 
-def _frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """A filter of the words and pairs of words that may occur ``min_count`` times."""
-    counted = docs.mapInArrow(_count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return key_filter(counted.where(F.col("n") >= min_count))
+def _filter_keys(hashes: np.ndarray) -> np.ndarray:
+    """The upper halves of hashes, spread over the bits that a key filter reads."""
+    half = hashes >> np.uint64(32)
+    return half | (half >> np.uint64(6)) << np.uint64(32)
+
+
+def _frequent_short(docs: DataFrame, min_count: int, most_words: int) -> np.ndarray:
+    """A filter of the phrases of up to ``SHORT`` words that may occur ``min_count`` times."""
+    counts = docs.mapInArrow(_count_short(range(1, min(SHORT, most_words) + 1)), "half int, n int")
+    # Most phrases occur once in a task: summing them there again, before the shuffle, would cost more than it saves.
+    counted = counts.repartition("half").groupBy("half").agg(F.sum("n").alias("n"))
+    half = F.col("half").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    return key_filter(counted.where(F.col("n") >= min_count).select(half.bitwiseOR(F.shiftleft(F.shiftright(half, 6), 32)).alias("key")))
+
+
+def _sum_entries(tables: list[pa.Table]) -> pa.Table:
+    summed = pa.concat_tables(tables).group_by(ENTRY[:3], use_threads=False).aggregate([("n", "sum")])
+    return summed.select([*ENTRY[:3], "n_sum"]).rename_columns(ENTRY)
+
+
+def _as_stripes(entries: pa.Table) -> Iterator[pa.RecordBatch]:
+    stripes = entries.group_by(["lang", "prefix"], use_threads=False).aggregate([("word", "list"), ("n", "list")])
+    yield from stripes.select(["lang", "prefix", "word_list", "n_list"]).rename_columns(["lang", "prefix", "words", "times"]).to_batches()
 
 
 def _stripes(most_words: int, frequent: np.ndarray):
-    """For every phrase in a block that may be frequent: the words that follow it, and how often each does.
+    """For every phrase that may be frequent: the words that follow it, and how often each does.
 
     A single word follows the empty phrase.  A longer phrase can only be frequent if
-    each two neighbouring words are.  The number of all words comes without a phrase.
+    all short phrases in it are.  The number of all words comes without a phrase.
     """
+    def entries(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        langs = batch.column("lang").to_pylist()
+        for at, to, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
+            words, text, piece, keys = _keyed_words(data, offsets, langs[at:to])
+            if not len(keys):
+                continue
+            yield pa.table([pa.array(langs[at:to], pa.string()), pa.nulls(to - at, pa.string()), pa.array([""] * (to - at), pa.string()),
+                            pa.array(np.diff(words.first), pa.int64())], names=ENTRY)
+            for size in range(1, most_words + 1):
+                hashes, whole = _phrases(keys, piece, size)
+                likely = whole if size == 1 else likely[:-1] & likely[1:] & whole
+                if size <= SHORT:
+                    likely &= may_hold(frequent, _filter_keys(hashes))
+                start = np.flatnonzero(likely)
+                if not len(start):
+                    break
+                _, place, times = np.unique(hashes[start], return_index=True, return_counts=True)
+                first = start[place]
+                yield pa.table([pa.array(langs[at:to], pa.string()).take(pa.array(text[first])), _join_words(words, first, size - 1),
+                                _join_words(words, first + size - 1, 1), pa.array(times.astype(np.int64))], names=ENTRY)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, fresh = [], 0
         for batch in batches:
-            langs = batch.column("lang").to_pylist()
-            for at, to, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
-                words, text, piece, keys = _keyed_words(data, offsets, langs[at:to])
-                if not len(keys):
-                    continue
-                totals = pa.table({"lang": langs[at:to], "n": np.diff(words.first)}).group_by("lang").aggregate([("n", "sum")])
-                yield pa.RecordBatch.from_arrays(
-                    [totals["lang"].combine_chunks().cast(pa.string()), pa.nulls(len(totals), pa.string()),
-                     pa.array([[""]] * len(totals), pa.list_(pa.string())), pa.array([[n] for n in totals["n_sum"].to_pylist()], pa.list_(pa.int64()))],
-                    names=["lang", "prefix", "words", "times"])
-                likely = may_hold(frequent, keys)
-                pair = may_hold(frequent, window_hashes(keys, 2)) & (piece[1:] == piece[:-1])
-                for size in range(1, most_words + 1):
-                    if size > 1:
-                        likely = pair.copy() if size == 2 else likely[:-1] & pair[size - 2:]
-                    start = np.flatnonzero(likely)
-                    if not len(start):
-                        break
-                    _, place, times = np.unique(window_hashes(keys, size)[start], return_index=True, return_counts=True)
-                    first = start[place]
-                    head = window_hashes(keys, size - 1)[first] if size > 1 else _lang_keys(langs[at:to])[text[first]]
-                    order = np.argsort(head, kind="stable")
-                    first, head = first[order], head[order]
-                    heads = np.flatnonzero(np.concatenate(([True], head[1:] != head[:-1])))
-                    ends = np.concatenate((heads, [len(first)])).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([langs[at + i] for i in text[first[heads]].tolist()], pa.string()),
-                         _join_words(words, first[heads], size - 1),
-                         pa.ListArray.from_arrays(ends, _join_words(words, first + size - 1, 1)),
-                         pa.ListArray.from_arrays(ends, pa.array(times[order].astype(np.int64)))],
-                        names=["lang", "prefix", "words", "times"])
+            for table in entries(batch):
+                held.append(table)
+                fresh += len(table)
+                if fresh > HELD:
+                    held = [_sum_entries(held)]
+                    fresh = 0
+                    if len(held[0]) > HELD:
+                        yield from _as_stripes(held.pop())
+        if held:
+            yield from _as_stripes(_sum_entries(held))
     return count
 
 
@@ -130,16 +167,16 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, most_words: i
     ``1000 * a * n / (l * r)`` for the cut where that is least (the first such cut).
     A phrase found only inside one longer phrase is left out.
 
-    Stripes are summed within a block of texts before they leave a task, so a
-    frequent phrase costs one entry per block.  A first pass counts hashes of words
-    and pairs of words; only phrases all of whose pairs may be frequent get stripes.
-    Their counts are taken from the words themselves, so a false alarm changes nothing.
+    Stripes are summed before they leave a task, so a frequent phrase costs one entry
+    per task.  A first pass counts all phrases of up to three words by half a hash; only
+    phrases all of whose short parts may be frequent get stripes.  Their counts are
+    taken from the words themselves, so a false alarm changes nothing.
 
     A null text has no words; a null language counts as ``und``.  Repeated rows
     count each time.  Other columns are ignored.  An empty table gives an empty result.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    stripes = docs.mapInArrow(_stripes(most_words, _frequent_pairs(docs, min_count)),
+    stripes = docs.mapInArrow(_stripes(most_words, _frequent_short(docs, min_count, most_words)),
                               "lang string, prefix string, words array<string>, times array<long>")
     counted = (stripes.select("lang", "prefix", F.explode(F.arrays_zip("words", "times")).alias("entry"))
                .groupBy("lang", "prefix", F.col("entry.words").alias("word")).agg(F.sum("entry.times").alias("f")))

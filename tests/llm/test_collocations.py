@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from plantlens.llm import collocations
 from plantlens.llm.collocations import mine_collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase string"
@@ -51,3 +54,22 @@ def test_collocations_equal_a_full_count(spark):
 
 def test_empty_table_has_no_collocations(spark):
     assert mine_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_task_sends_each_frequent_phrase_once(spark, monkeypatch):
+    texts = ["one two. two three"] * 20 + ["one two three"]
+    rows = [(i, text, "en", None) for i, text in enumerate(texts)]
+    frequent = collocations._frequent_short(spark.createDataFrame(rows, SCHEMA), 20, 5)
+    batches = [pa.RecordBatch.from_pydict({"lang": ["en"] * 7, "text": texts[at:at + 7]}) for at in (0, 7, 14)]
+
+    def sent():
+        return [(r["prefix"], dict(zip(r["words"], r["times"]))) for b in collocations._stripes(5, frequent)(iter(batches)) for r in b.to_pylist()]
+
+    # "one two three" occurs once, though both its pairs are frequent
+    once = sent()
+    assert sorted(once, key=str) == sorted([(None, {"": 83}), ("", {"one": 21, "two": 41, "three": 21}), ("one", {"two": 21}), ("two", {"three": 21})], key=str)
+    monkeypatch.setattr(collocations, "HELD", 2)
+    parts = Counter()
+    for prefix, words in sent():
+        parts.update({(prefix, word): n for word, n in words.items()})
+    assert parts == {(prefix, word): n for prefix, words in once for word, n in words.items()}
