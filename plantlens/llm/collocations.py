@@ -26,7 +26,7 @@ TOP = 2000
 #: No phrase runs across these bytes: full stop, comma, semicolon, colon, exclamation and question mark, line breaks.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 
-#: Texts are counted in blocks of so many bytes.
+#: Short phrases are counted by hash in blocks of so many bytes.
 BLOCK_BYTES = 2 << 20
 
 #: Phrases of up to so many words are counted by hash first.
@@ -35,6 +35,9 @@ SHORT = 3
 #: A task sums its counts until it holds so many different ones.
 HELD = 1 << 18
 
+#: Once all cores are busy, a task takes the texts of so many input splits.
+SPLITS = 8
+
 ENTRY = ["lang", "prefix", "word", "n"]
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -122,7 +125,7 @@ def _stripes(most_words: int, frequent: np.ndarray):
     """
     def entries(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         langs = batch.column("lang").to_pylist()
-        for at, to, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
+        for at, to, data, offsets in text_blocks(batch.column("text")):
             words, text, piece, keys = _keyed_words(data, offsets, langs[at:to])
             if not len(keys):
                 continue
@@ -157,6 +160,18 @@ def _stripes(most_words: int, frequent: np.ndarray):
     return count
 
 
+def _sent_stripes(docs: DataFrame, min_count: int, most_words: int) -> DataFrame:
+    """The stripes of all texts, summed within each task.
+
+    Every task sends every frequent phrase it meets.  With a task for each input split, a
+    larger corpus would multiply more frequent phrases by more tasks, so a task takes several
+    splits.  It streams their texts and holds a bounded number of counts.
+    """
+    frequent = _frequent_short(docs, min_count, most_words)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.rdd.getNumPartitions() // SPLITS)
+    return docs.coalesce(tasks).mapInArrow(_stripes(most_words, frequent), "lang string, prefix string, words array<string>, times array<long>")
+
+
 def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
     """Phrases worth keeping as units: ``lang, phrase, a, l, r, n, score``.
 
@@ -168,16 +183,15 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, most_words: i
     A phrase found only inside one longer phrase is left out.
 
     Stripes are summed before they leave a task, so a frequent phrase costs one entry
-    per task.  A first pass counts all phrases of up to three words by half a hash; only
-    phrases all of whose short parts may be frequent get stripes.  Their counts are
-    taken from the words themselves, so a false alarm changes nothing.
+    per task, and tasks are few.  A first pass counts all phrases of up to three words by
+    half a hash; only phrases all of whose short parts may be frequent get stripes.  Their
+    counts are taken from the words themselves, so a false alarm changes nothing.
 
     A null text has no words; a null language counts as ``und``.  Repeated rows
     count each time.  Other columns are ignored.  An empty table gives an empty result.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    stripes = docs.mapInArrow(_stripes(most_words, _frequent_short(docs, min_count, most_words)),
-                              "lang string, prefix string, words array<string>, times array<long>")
+    stripes = _sent_stripes(docs, min_count, most_words)
     counted = (stripes.select("lang", "prefix", F.explode(F.arrays_zip("words", "times")).alias("entry"))
                .groupBy("lang", "prefix", F.col("entry.words").alias("word")).agg(F.sum("entry.times").alias("f")))
     counted = store(counted.where(F.col("prefix").isNull() | (F.col("f") >= min_count)), "phrases")

@@ -73,3 +73,9 @@ def test_a_task_sends_each_frequent_phrase_once(spark, monkeypatch):
     for prefix, words in sent():
         parts.update({(prefix, word): n for word, n in words.items()})
     assert parts == {(prefix, word): n for prefix, words in once for word, n in words.items()}
+
+
+def test_more_input_splits_send_no_more_stripes(spark):
+    docs = spark.createDataFrame([("en", "one two three. two four")] * 320, "lang string, text string")
+    few, many = (collocations._sent_stripes(docs.repartition(splits), 100, 5).count() for splits in (4, 32))
+    assert few == many
